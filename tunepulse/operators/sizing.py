@@ -1,0 +1,20 @@
+"""Broadcasting small sides only after their size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension may have and still be broadcast to every task.
+BROADCAST_ROWS = 200_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast when the side has at most ``max_rows`` rows.
+
+    Larger sides are returned unhinted, so the join falls back to a shuffle
+    join (and adaptive execution may still broadcast it from runtime sizes).
+    The check reads at most ``max_rows + 1`` rows.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
