@@ -46,14 +46,14 @@ def dictionary_terms(artist_lines: DataFrame, limit: int = MATCH_LINES) -> DataF
 def term_list(terms: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
     """Terms in priority order, for matching inside a plan.
 
-    The dictionary is a small dimension; it is counted first and rejected when
-    it exceeds ``max_terms`` so that an unexpectedly large input cannot bloat
-    every task's plan.
+    The dictionary is a small dimension; at most ``max_terms + 1`` terms are
+    fetched and a larger dictionary is rejected, so an unexpectedly large
+    input cannot bloat every task's plan.
     """
-    n = terms.count()
-    if n > max_terms:
-        raise DictionaryTooLarge(f"dictionary has {n} terms, more than the limit of {max_terms}")
-    return [r["term"] for r in terms.orderBy("priority", "term").select("term").collect()]
+    rows = terms.orderBy("priority", "term").select("term").limit(max_terms + 1).collect()
+    if len(rows) > max_terms:
+        raise DictionaryTooLarge(f"dictionary has more than {max_terms} terms")
+    return [r["term"] for r in rows]
 
 
 def genre_members(genre_lists: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunepulse.operators.dictionary import (MATCH_LINES, MAX_TERMS, DictionaryTooLarge,
+from tunepulse.operators.dictionary import (MATCH_LINES, MAX_TERMS, term_list,
                                             chart_names, chart_names_positional,
                                             chart_records, clean_chart_names,
                                             dictionary_terms, genre_members,
@@ -50,9 +50,7 @@ def dictionary_load(spark: SparkSession, folder: str, limit: int = MATCH_LINES,
     Raises :class:`DictionaryTooLarge` when the terms exceed ``max_terms``.
     """
     terms = dictionary_terms(table(spark, folder, ARTIST_LINES), limit)
-    n = terms.count()
-    if n > max_terms:
-        raise DictionaryTooLarge(f"dictionary has {n} terms, more than the limit of {max_terms}")
+    term_list(terms, max_terms)
     return terms
 
 

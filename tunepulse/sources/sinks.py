@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "batch_id"
 
@@ -29,8 +30,29 @@ def keyed_batch_writer(path: str, extra_partitions: Sequence[str] = ()):
     return write
 
 
-def read_keyed(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Current contents of a keyed table: the newest batch's row per key."""
+def _has_files(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if name.endswith(".parquet"):
+            return True
+    return False
+
+
+def read_keyed(spark: SparkSession, path: str, keys: Sequence[str],
+               schema: StructType | None = None) -> DataFrame:
+    """Current contents of a keyed table: the newest batch's row per key.
+
+    ``schema`` (the rows' schema, without the batch column) gives the empty
+    table its columns when no batch has written a row yet.
+    """
+    if schema is not None and not _has_files(spark, path):
+        return spark.createDataFrame([], schema)
     table = spark.read.parquet(path)
     values = [c for c in table.columns if c not in keys and c != BATCH_COLUMN]
     # A batch writes each key at most once, so taking every value column from

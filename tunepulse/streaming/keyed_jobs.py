@@ -25,7 +25,7 @@ def _run(spark: SparkSession, label: str, stream: DataFrame, keys: list[str],
          workdir: str | None) -> DataFrame:
     base = workdir or run_folder(spark, label)
     LAST_REPORTS[label] = run_keyed(stream, f"{base}/table", f"{base}/checkpoint")
-    return read_keyed(spark, f"{base}/table", keys)
+    return read_keyed(spark, f"{base}/table", keys, stream.schema)
 
 
 def mention_counts_stream(spark: SparkSession, folder: str, width: str = "10 minutes",
