@@ -92,11 +92,12 @@ def shadowed_terms(terms: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
 # --------------------------------------------------------------------------
 
 # CSV reading of one chart line: comma-separated, double quotes enclose a
-# field and a doubled quote inside stands for one quote.  An empty field reads
-# as an empty string; only a missing field is NULL.
-_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "nullValue": "\u0000",
-                "emptyValue": "", "ignoreLeadingWhiteSpace": "false",
+# field and a doubled quote inside stands for one quote.
+_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
                 "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
+# A first field (quoted, possibly with text after the closing quote, or
+# unquoted) followed by the comma that starts a second field.
+_SECOND_FIELD = r'^(?:"(?:[^"]|"")*"[^,]*|(?:[^",][^,]*)?),'
 
 
 def chart_records(chart_lines: DataFrame) -> DataFrame:
@@ -104,15 +105,17 @@ def chart_records(chart_lines: DataFrame) -> DataFrame:
 
     The header (line 1) is skipped, a trailing carriage return is not part of
     any field, and ``fields_ok`` is false for lines with fewer than two
-    fields (blank lines included).
+    fields (blank lines included).  Spark's CSV parser reads an empty field as
+    NULL, so whether a second field exists is decided by the line's shape and
+    an empty second field is returned as the empty string.
     """
     data = chart_lines.where(F.col("line_no") > 1).select(
         "line_no", F.regexp_replace("line", "\r$", "").alias("line"))
-    parsed = data.select("line_no", "line",
+    parsed = data.select("line_no", F.col("line").rlike(_SECOND_FIELD).alias("fields_ok"),
                          F.from_csv(F.col("line"), "c0 string, c1 string", _CSV_OPTIONS).alias("rec"))
     return parsed.select(
-        "line_no", F.col("rec.c1").alias("name"),
-        (F.col("rec.c1").isNotNull() & (F.length("line") > 0)).alias("fields_ok"))
+        "line_no", F.when(F.col("fields_ok"), F.coalesce(F.col("rec.c1"), F.lit(""))).alias("name"),
+        "fields_ok")
 
 
 def chart_names(chart_lines: DataFrame) -> DataFrame:
