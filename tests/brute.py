@@ -48,9 +48,6 @@ def json_object(text):
         return None
     if not isinstance(pairs, list):
         return None
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        return None
     return dict(pairs)
 
 

@@ -8,7 +8,7 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
-from tunepulse.functions.json_members import integer_member, parse_object, string_member
+from tunepulse.functions.json_members import integer_value, parse_members, string_value
 from tunepulse.functions.matching import first_term, mentions_any, terms_found
 from tunepulse.functions.text import ascii_fold, name_key, strip_quotes
 from tunepulse.functions.times import (format_time, parse_archive_time, parse_live_time,
@@ -69,14 +69,17 @@ def test_name_key_and_quotes(spark):
 
 def test_json_members_check_types(spark):
     rows = ['{"text":"x","time":"2026-03-14 00:00:01","n":5,"s":"5","f":5.0}',
-            '{"text":123}', '[1,2]', '{bad', '', '  {"text":"ok"}', None]
-    df = spark.createDataFrame([(v,) for v in rows], "v string").withColumn("o", parse_object(F.col("v")))
-    got = df.select(string_member(F.col("o"), "text"), integer_member(F.col("o"), "n"),
-                    integer_member(F.col("o"), "s"), integer_member(F.col("o"), "f")).collect()
-    assert [tuple(r) for r in got] == [("x", 5, None, None), (None, None, None, None),
-                                       (None, None, None, None), (None, None, None, None),
-                                       (None, None, None, None), ("ok", None, None, None),
-                                       (None, None, None, None)]
+            '{"text":123}', '[1,2]', '{bad', '', '  {"text":"ok"} ', None, '{"text":"a","text":"b"}',
+            '{"text":"ok"} trailing', '{"text":null,"n":null}']
+    df = spark.createDataFrame([(v,) for v in rows], "v string").withColumn(
+        "o", parse_members(F.col("v"), ["text", "n", "s", "f"]))
+    got = df.select(F.col("o").isNull(), string_value(F.col("o.text")), integer_value(F.col("o.n")),
+                    integer_value(F.col("o.s")), integer_value(F.col("o.f"))).collect()
+    assert [tuple(r) for r in got] == [(False, "x", 5, None, None), (False, None, None, None, None),
+                                       (True, None, None, None, None), (True, None, None, None, None),
+                                       (True, None, None, None, None), (False, "ok", None, None, None),
+                                       (True, None, None, None, None), (False, "b", None, None, None),
+                                       (True, None, None, None, None), (False, None, None, None, None)]
 
 
 def test_time_forms(spark):

@@ -1,55 +1,58 @@
 """Typed access to members of JSON text, with exact type checks.
 
 Spark's ``from_json`` turns a number into its text when the schema asks for a
-string, which would let ``{"text": 123}`` pass as a post.  These helpers parse
-to a VARIANT instead and return a member only when its JSON type is the one
-asked for, so malformed, truncated or mistyped records can be set aside with a
-reason.
+string, which would let ``{"text": 123}`` pass as a post.  The members a job
+needs are therefore parsed as VARIANT values: only those members are
+materialised (the rest of a tweet is skipped by the parser), and a member is
+returned only when its JSON type is the one asked for.  Malformed, truncated
+and non-object text gives NULL, so it can be set aside with a reason.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Variant type names that stand for a JSON integer.
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
-# An object starts with '{' after optional JSON white space.
+# An object starts with '{' and ends with '}', apart from JSON white space.
 _OBJECT_START = r"^[ \t\r\n]*\{"
+_OBJECT_END = r"\}[ \t\r\n]*$"
+_CORRUPT = "_corrupt_record"
 
 
-def parse_object(text: Column) -> Column:
-    """VARIANT of a JSON object, or NULL for anything else.
+def parse_members(text: Column, names: Sequence[str]) -> Column:
+    """Struct of the named top-level members (each a VARIANT, NULL if absent).
 
-    Empty, truncated and malformed text, arrays and scalars all give NULL.
+    NULL when the text is not one well-formed JSON object.  Duplicate member
+    names keep the last value, as JSON parsers commonly do.
     """
-    return F.when(text.rlike(_OBJECT_START), F.try_parse_json(text))
-
-
-def _path(name: str) -> str:
-    return "$['" + name.replace("'", "\\'") + "']"
+    fields = ", ".join(f"`{n}` variant" for n in names)
+    parsed = F.from_json(text, f"{fields}, {_CORRUPT} string",
+                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    shaped = text.rlike(_OBJECT_START) & text.rlike(_OBJECT_END)
+    return F.when(shaped & parsed[_CORRUPT].isNull(), parsed)
 
 
-def member_type(obj: Column, name: str) -> Column:
-    """The JSON type of a top-level member ('STRING', 'BIGINT', 'VOID', ...),
-    NULL when the member is absent."""
-    return F.schema_of_variant(F.try_variant_get(obj, _path(name), "variant"))
+def member_type(member: Column) -> Column:
+    """JSON type of a parsed member ('STRING', 'BIGINT', 'VOID' for null, ...)."""
+    return F.schema_of_variant(member)
 
 
-def string_member(obj: Column, name: str) -> Column:
+def string_value(member: Column) -> Column:
     """The member's value when it is a JSON string, else NULL."""
-    return F.when(member_type(obj, name) == "STRING",
-                  F.try_variant_get(obj, _path(name), "string"))
+    return F.when(member_type(member) == "STRING", F.variant_get(member, "$", "string"))
 
 
-def integer_member(obj: Column, name: str, spark_type: str = "bigint") -> Column:
+def integer_value(member: Column, spark_type: str = "bigint") -> Column:
     """The member's value when it is a JSON integer, else NULL.
 
     A number written as a string, a fraction or JSON null all give NULL.
     """
-    return F.when(member_type(obj, name).isin(INTEGER_TYPES),
-                  F.try_variant_get(obj, _path(name), spark_type))
+    return F.when(member_type(member).isin(INTEGER_TYPES), F.try_variant_get(member, "$", spark_type))
 
 
 def to_json_message(*cols: Column) -> Column:

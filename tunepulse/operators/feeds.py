@@ -19,8 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunepulse.functions.json_members import (integer_member, parse_object,
-                                              string_member)
+from tunepulse.functions.json_members import integer_value, parse_members, string_value
 from tunepulse.functions.text import ascii_fold, name_key
 from tunepulse.functions.times import (parse_archive_time, parse_live_time)
 from tunepulse.operators.dedupe import earliest_per, once_per
@@ -28,6 +27,8 @@ from tunepulse.operators.dedupe import earliest_per, once_per
 POSTS_TOPIC = "twitter"
 SNAPSHOTS_TOPIC = "spotify"
 MESSAGE_KEY = ["topic", "partition", "offset"]
+# Members of a snapshot message: the coded ones and the documented ones.
+SNAPSHOT_MEMBERS = ["name", "followers", "popularity", "url", "genre", "timestamp"]
 
 
 # --------------------------------------------------------------------------
@@ -50,12 +51,12 @@ def decode_posts(messages: DataFrame) -> DataFrame:
     m = (messages.where(F.col("topic") == POSTS_TOPIC)
          .select("partition", "offset", "timestamp",
                  F.col("value").cast("string").alias("_raw"))
-         .withColumn("_obj", parse_object(F.col("_raw"))))
+         .withColumn("_obj", parse_members(F.col("_raw"), ["text", "time"])))
     decoded = m.select(
         "partition", "offset", "timestamp", "_raw",
         F.col("_obj").isNull().alias("_bad"),
-        string_member(F.col("_obj"), "text").alias("text"),
-        parse_live_time(string_member(F.col("_obj"), "time")).alias("time"),
+        string_value(F.col("_obj.text")).alias("text"),
+        parse_live_time(string_value(F.col("_obj.time"))).alias("time"),
     )
     return decoded.select(
         "partition", "offset", "timestamp",
@@ -85,17 +86,17 @@ def decode_snapshots(messages: DataFrame) -> DataFrame:
     m = (messages.where(F.col("topic") == SNAPSHOTS_TOPIC)
          .select("partition", "offset", "timestamp",
                  F.col("value").cast("string").alias("_raw"))
-         .withColumn("_obj", parse_object(F.col("_raw"))))
+         .withColumn("_obj", parse_members(F.col("_raw"), SNAPSHOT_MEMBERS)))
     o = F.col("_obj")
     decoded = m.select(
         "partition", "offset", "timestamp", "_raw",
         o.isNull().alias("_bad"),
-        string_member(o, "name").alias("name"),
-        integer_member(o, "followers", "bigint").alias("followers"),
-        integer_member(o, "popularity", "int").alias("popularity"),
-        string_member(o, "url").alias("url"),
-        string_member(o, "genre").alias("genre"),
-        parse_live_time(string_member(o, "timestamp")).alias("event_time"),
+        string_value(o["name"]).alias("name"),
+        integer_value(o["followers"], "bigint").alias("followers"),
+        integer_value(o["popularity"], "int").alias("popularity"),
+        string_value(o["url"]).alias("url"),
+        string_value(o["genre"]).alias("genre"),
+        parse_live_time(string_value(o["timestamp"])).alias("event_time"),
     )
     return decoded.select(
         "partition", "offset", "timestamp", "name", "followers", "popularity",
@@ -133,12 +134,12 @@ def decode_archive(archive: DataFrame) -> DataFrame:
     """
     lines = once_per(archive.select("source_file", "line_no", "value"),
                      ["source_file", "line_no"])
-    m = lines.withColumn("_obj", parse_object(F.col("value")))
+    m = lines.withColumn("_obj", parse_members(F.col("value"), ["created_at", "text"]))
     o = F.col("_obj")
     decoded = m.select(
         "source_file", "line_no", o.isNull().alias("_bad"),
-        string_member(o, "created_at").alias("created_at"),
-        string_member(o, "text").alias("text"),
+        string_value(o["created_at"]).alias("created_at"),
+        string_value(o["text"]).alias("text"),
     ).withColumn("time", parse_archive_time(F.col("created_at")))
     return decoded.select(
         "source_file", "line_no", "created_at", "text", "time",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunepulse.functions.json_members import parse_object, string_member, to_json_message
+from tunepulse.functions.json_members import parse_members, string_value, to_json_message
 from tunepulse.functions.matching import mentions_any
 from tunepulse.functions.text import ascii_fold, name_key
 from tunepulse.functions.times import format_time, parse_post_time, shift_hours
@@ -36,15 +36,14 @@ def _archive_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_text(spark: SparkSession, folder: str) -> DataFrame:
     """The text member of every archive line parsed as JSON (NULL if absent)."""
-    lines = _archive_lines(spark, folder).withColumn("_obj", parse_object(F.col("value")))
-    return lines.select("source_file", "line_no", string_member(F.col("_obj"), "text").alias("text"))
+    lines = _archive_lines(spark, folder).withColumn("_obj", parse_members(F.col("value"), ["text"]))
+    return lines.select("source_file", "line_no", string_value(F.col("_obj.text")).alias("text"))
 
 
 def extract_created_at(spark: SparkSession, folder: str) -> DataFrame:
     """The created_at member of every archive line parsed as JSON, unparsed."""
-    lines = _archive_lines(spark, folder).withColumn("_obj", parse_object(F.col("value")))
-    return lines.select("source_file", "line_no",
-                        string_member(F.col("_obj"), "created_at").alias("created_at"))
+    lines = _archive_lines(spark, folder).withColumn("_obj", parse_members(F.col("value"), ["created_at"]))
+    return lines.select("source_file", "line_no", string_value(F.col("_obj.created_at")).alias("created_at"))
 
 
 def extract_text_positional(spark: SparkSession, folder: str) -> DataFrame:
