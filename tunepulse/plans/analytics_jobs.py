@@ -129,48 +129,48 @@ def _dense_hours(names: DataFrame, hourly: DataFrame, first: str, last: str) ->
 
 def mention_forecast_next_hour(spark: SparkSession, folder: str,
                                start: str = "2026-03-15 18:00:00", horizon: int = 6,
-                               history_hours: int = 48) -> DataFrame:
+                               backtests: int = 4, history_hours: int = 72) -> DataFrame:
     """Forecast each artist's hourly mentions for ``horizon`` hours from ``start``.
 
-    Candidate forecasts use only hours before ``start``: the last hour, the
-    same hour one day earlier, and the mean of the last 3, 6 and 24 hours.
-    Each candidate is backtested on the ``horizon`` hours just before
-    ``start`` (forecasting them from the hours before those), and the
-    candidate with the smallest total absolute error is used.  The
-    ``history_hours`` grid bounds how far back the series is read.
+    Hourly counts are made dense (hours without posts count 0 for every
+    artist with any count).  The candidates use only hours before their
+    origin: the last hour, the same hour a day earlier, and the medians of the
+    last 3, 6, 12 and 24 hours (medians, because accuracy is judged by
+    absolute error).  Each candidate is backtested from ``backtests`` earlier
+    origins, ``horizon`` hours apart, and the one with the smallest total
+    absolute error forecasts from ``start``.  Only sums of errors reach the
+    driver.
     """
-    hourly = mention_counts_batch(spark, folder, "1 hour")
-    t0 = instant(start)
-    first = F.expr(f"timestamp'{start}' - INTERVAL {history_hours} HOURS")
-    series = hourly.where((F.col("time") >= first) & (F.col("time") < t0))
     import datetime as _dt
+    hourly = mention_counts_batch(spark, folder, "1 hour")
     s0 = _dt.datetime.fromisoformat(start)
     grid_first = (s0 - _dt.timedelta(hours=history_hours)).isoformat(sep=" ")
     grid_last = (s0 + _dt.timedelta(hours=horizon - 1)).isoformat(sep=" ")
     names = hourly.select("name").distinct()
-    dense = _dense_hours(names, series, grid_first, grid_last)
+    history = hourly.where(F.col("time") < instant(start))
+    dense = _dense_hours(names, history, grid_first, grid_last)
+    t0 = instant(start)
+    windows = {"last": 1, "med3": 3, "med6": 6, "med12": 12, "med24": 24}
 
-    def candidates(origin_offset: int) -> DataFrame:
-        """Forecasts of each name for the horizon after origin (start - offset hours)."""
-        origin = t0 - F.expr(f"INTERVAL {origin_offset} HOURS")
+    def candidates(offset: int) -> DataFrame:
+        origin = t0 - F.make_dt_interval(F.lit(0), F.lit(offset))
         hist = dense.where(F.col("time") < origin)
-        h = (F.unix_seconds(origin) - F.unix_seconds("time")) / 3600  # hours before origin
-        agg = hist.groupBy("name").agg(
-            F.sum(F.when(h == 1, F.col("count"))).alias("last"),
-            F.avg(F.when(h <= 3, F.col("count"))).alias("mean3"),
-            F.avg(F.when(h <= 6, F.col("count"))).alias("mean6"),
-            F.avg(F.when(h <= 24, F.col("count"))).alias("mean24"))
-        day = hist.select("name", (F.col("time") + F.expr("INTERVAL 24 HOURS")).alias("time"),
-                          F.col("count").alias("daily"))
+        back = (F.unix_seconds(origin) - F.unix_seconds("time")) / 3600
+        agg = hist.groupBy("name").agg(*[
+            F.percentile(F.when(back <= k, F.col("count")), 0.5).alias(m) for m, k in windows.items()])
         steps = agg.select("*", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("step"))
         steps = steps.withColumn("time", origin + F.make_dt_interval(F.lit(0), F.col("step")))
-        return steps.join(day, ["name", "time"], "left")
-
-    methods = ["last", "mean3", "mean6", "mean24", "daily"]
-    back = candidates(horizon).join(dense.select("name", "time", F.col("count").alias("actual")),
-                                    ["name", "time"])
-    errors = back.agg(*[F.sum(F.abs(F.coalesce(F.col(m), F.lit(0.0)) - F.col("actual"))).alias(m)
-                        for m in methods]).collect()[0]
+        day = dense.select("name", (F.col("time") + F.expr("INTERVAL 24 HOURS")).alias("time"),
+                           F.col("count").cast("double").alias("daily"))
+        return steps.join(day, ["name", "time"], "left").withColumn("origin_offset", F.lit(offset))
+
+    methods = list(windows) + ["daily"]
+    tests = candidates(horizon)
+    for k in range(2, backtests + 1):
+        tests = tests.unionByName(candidates(k * horizon))
+    scored = tests.join(dense.select("name", "time", F.col("count").alias("actual")), ["name", "time"])
+    errors = scored.agg(*[F.sum(F.abs(F.coalesce(F.col(m), F.lit(0.0)) - F.col("actual"))).alias(m)
+                          for m in methods]).collect()[0]
     best = min(methods, key=lambda m: (errors[m] if errors[m] is not None else float("inf"), methods.index(m)))
     ahead = candidates(0)
     return ahead.select("name", "time",

@@ -121,7 +121,7 @@ def status_counts(spark: SparkSession, folder: str) -> DataFrame:
     s = decode_statuses(table(spark, folder, STATUS_RECORDS))
     outcome = F.when(F.col("reason").isNotNull(), F.col("reason")).when(
         mentions_any(F.col("text"), keywords), F.lit("kept")).otherwise(F.lit("unmatched"))
-    return s.groupBy(outcome.alias("outcome")).count()
+    return s.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("statuses"))
 
 
 def _first_statuses(spark: SparkSession, folder: str) -> DataFrame:
