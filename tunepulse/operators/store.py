@@ -52,17 +52,20 @@ def resolve_store(writes: DataFrame, tables: Sequence[str] | None = None) -> Dat
 
 
 def stored_table(writes: DataFrame, table: str, lower: Column | None = None,
-                 upper: Column | None = None) -> DataFrame:
-    """One resolved table (name, time, count, followers), optionally bounded in time.
+                 upper: Column | None = None, names: DataFrame | None = None) -> DataFrame:
+    """One resolved table (name, time, count, followers), optionally bounded.
 
     The time bounds are applied before the resolution so that they reach the
-    Parquet scan.
+    Parquet scan; ``names`` (a DataFrame with a ``name`` column) restricts the
+    writes to those artists before they are shuffled for the resolution.
     """
     rows = keyed_writes(writes, [table])
     if lower is not None:
         rows = rows.where(F.col("time") >= lower)
     if upper is not None:
         rows = rows.where(F.col("time") < upper)
+    if names is not None:
+        rows = rows.join(names, "name", "left_semi")
     resolved = latest_by(rows, ["name", "time"], write_order(),
                          ["count", "followers"])
     return resolved

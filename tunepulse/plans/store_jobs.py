@@ -23,11 +23,11 @@ from tunepulse.plans.common import (LIVE_ARTIST_LINE, REPORT_AS_OF, REPORT_GENRE
 from tunepulse.sources.tables import GENRE_LISTS, STORE_WRITES
 
 
-def _window_rows(spark: SparkSession, folder: str, store: str, as_of: str, span: str) -> DataFrame:
+def _window_rows(spark: SparkSession, folder: str, store: str, as_of: str, span: str,
+                 names: DataFrame | None = None) -> DataFrame:
     at = instant(as_of)
-    rows = stored_table(table(spark, folder, STORE_WRITES), store,
-                        lower=at - F.expr(f"INTERVAL {span}"), upper=at)
-    return rows
+    return stored_table(table(spark, folder, STORE_WRITES), store,
+                        lower=at - F.expr(f"INTERVAL {span}"), upper=at, names=names)
 
 
 def store_compaction(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -76,11 +76,11 @@ def top_artists_by_genre(spark: SparkSession, folder: str, genre: str = REPORT_G
     """The ``k`` most mentioned artists of one genre over the span, with followers.
 
     The genre filter is a semi-join against the genre's (size-checked,
-    broadcast) member list and runs before the per-artist totals, so only the
-    genre's rows are aggregated.
+    broadcast) member list and runs on the write log before it is resolved,
+    so only the genre's writes are shuffled and aggregated.
     """
     members = checked_broadcast(members_of(table(spark, folder, GENRE_LISTS), genre))
-    rows = _window_rows(spark, folder, RESULT, as_of, span).join(members, "name", "left_semi")
+    rows = _window_rows(spark, folder, RESULT, as_of, span, names=members)
     return top_k(totals_with_latest_followers(rows), k).select("rank", "name", "count", "followers")
 
 
@@ -127,8 +127,7 @@ def top_artists_by_genre_sliding(spark: SparkSession, folder: str, genre: str =
     lo, hi = instant(first), instant(last)
     members = checked_broadcast(members_of(table(spark, folder, GENRE_LISTS), genre))
     rows = stored_table(table(spark, folder, STORE_WRITES), RESULT,
-                        lower=lo - F.expr(f"INTERVAL {span_minutes} MINUTES"), upper=hi)
-    rows = rows.join(members, "name", "left_semi")
+                        lower=lo - F.expr(f"INTERVAL {span_minutes} MINUTES"), upper=hi, names=members)
     t = F.unix_seconds("time")
     first_step = (F.floor(t / step) + 1) * step
     last_step = F.floor((t + span) / step) * step
