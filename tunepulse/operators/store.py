@@ -1,6 +1,6 @@
 """The keyed result store, rebuilt from its write log.
 
-The original store kept five keyed tables; its write log lists every write
+The result store keeps five keyed tables; its write log lists every write
 with its time.  Resolving the log keeps, per key, the write with the latest
 ``written_at``; equal write times go to the larger count, then the larger
 followers, NULL lowest.  Names are keyed trimmed and lower-cased.  The

@@ -27,7 +27,7 @@ def chart_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chart_name_scan_positional(spark: SparkSession, folder: str) -> DataFrame:
-    """The original naive split: text between the first and second comma."""
+    """The naive split: text between the first and second comma, quotes ignored."""
     return chart_names_positional(table(spark, folder, CHART_LINES))
 
 

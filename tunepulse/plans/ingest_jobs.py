@@ -47,14 +47,14 @@ def extract_created_at(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_text_positional(spark: SparkSession, folder: str) -> DataFrame:
-    """The original positional extraction: piece 7 of the line split on quotes."""
+    """Positional extraction: piece 7 of the line split on double quotes."""
     lines = _archive_lines(spark, folder)
     return lines.select("source_file", "line_no",
                         F.get(F.split(F.col("value"), '"', -1), 7).alias("text"))
 
 
 def extract_created_at_positional(spark: SparkSession, folder: str) -> DataFrame:
-    """The original positional creation time: piece 2, split on quotes, of the
+    """Positional creation time: piece 2, split on double quotes, of the
     part between the first and any later 'created_at'."""
     lines = _archive_lines(spark, folder)
     after = F.get(F.split(F.col("value"), "created_at", -1), 1)

@@ -45,7 +45,7 @@ def store_compaction(spark: SparkSession, folder: str, output: str | None = None
 
 
 def result_upsert_by_count(spark: SparkSession, folder: str) -> DataFrame:
-    """The result table as the original store keyed it, by (name, count)."""
+    """The result table as a store keyed by (name, count) holds it."""
     return upsert_by_count(table(spark, folder, STORE_WRITES), RESULT).select(
         "name", "count", "time", "followers")
 
@@ -163,7 +163,7 @@ def trend_compare(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF,
 
 def series_align_positional(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF,
                             hours: int = 5, points: int = 5) -> DataFrame:
-    """The original trend pairing: points paired by list position, newest first.
+    """Trend pairing by list position: points paired newest first.
 
     Both series are numbered from their newest point; the mention list's
     positions drive the rows and the follower value at the same position is

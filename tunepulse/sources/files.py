@@ -1,7 +1,7 @@
 """Readers for the raw file forms of the inputs.
 
 The jobs work on DataFrames of lines; these readers produce the same columns
-from the original files: a chart CSV, the dictionary text file, the genre map
+from the raw files: a chart CSV, the dictionary text file, the genre map
 JSON and archive files of one tweet per line.
 """
 

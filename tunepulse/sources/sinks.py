@@ -1,6 +1,6 @@
 """Sinks: keyed tables, topics, reject sets and dictionary lists.
 
-Keyed tables replace the original key-value store.  A streaming job hands
+Keyed tables hold the results of the jobs.  A streaming job hands
 each micro-batch to :func:`keyed_batch_writer`, which overwrites that batch's
 own partition; a retried batch therefore rewrites the same files and changes
 nothing.  Readers resolve the newest value per key with :func:`read_keyed`.
@@ -88,7 +88,7 @@ def write_rejects(rejects: DataFrame, target: str) -> None:
 
 
 def write_name_lists(names: DataFrame, target: str) -> None:
-    """Write the original, lower-case and upper-case name lists.
+    """Write the as-written, lower-case and upper-case name lists.
 
     One text folder per variant under ``target`` (``variant=name``,
     ``variant=name_lower``, ``variant=name_upper``), one name per line, each
