@@ -126,3 +126,27 @@ def test_volume_is_observed(spark, medium, scratch_dir):
     rep = run_keyed(stream, os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "c"))
     total = sum(m["volume"]["messages"] for m in rep.observed)
     assert total == spark.read.parquet(f"{medium}/topic_messages.parquet").count()
+
+
+def test_archive_file_stream_resumes_without_republishing(spark, scratch_dir):
+    from tunepulse.streaming.archive import stream_archive_backfill
+    archive = os.path.join(scratch_dir, "archive")
+    os.makedirs(archive)
+    # Made-up archive lines for the test: two tweets, a delete notice and a truncated line.
+    tweet = lambda text, minute: json.dumps(
+        {"created_at": f"Sat Mar 14 00:{minute:02d}:00 +0000 2026", "id": minute, "text": text})
+    with open(os.path.join(archive, "a.json"), "w") as f:
+        f.write("\n".join([tweet("Café nova", 1), '{"delete":{"status":{"id":1}}}', '{"created_at":"Sat']) + "\n")
+    out, rej, ck = (os.path.join(scratch_dir, x) for x in ("out", "rejects", "ck"))
+    stream_archive_backfill(spark, archive, out, rej, ck)
+    first = spark.read.parquet(out).select("source_file", "line_no", "value", "batch_id").collect()
+    assert [(r["line_no"], json.loads(r["value"])) for r in first] == [
+        (1, {"text": "Cafe nova", "time": "2026-03-14 00:01:00"})]
+    reasons = sorted((r["line_no"], r["reason"]) for r in spark.read.parquet(rej).collect())
+    assert reasons == [(2, "no_created_at"), (3, "not_json")]
+    with open(os.path.join(archive, "b.json"), "w") as f:
+        f.write(tweet("ash", 2) + "\n")
+    stream_archive_backfill(spark, archive, out, rej, ck)
+    rows = spark.read.parquet(out).collect()
+    assert sorted((r["source_file"].rsplit("/", 1)[-1], r["line_no"]) for r in rows) == [("a.json", 1), ("b.json", 1)]
+    assert len({r["batch_id"] for r in rows}) == 2

@@ -18,7 +18,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     chart and dictionary files, which are kilobytes.  Columns: source_file,
     line_no, line.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("source_file"), "value")
     return files.select(
         "source_file",
@@ -31,7 +31,7 @@ def read_genre_map(spark: SparkSession, path: str) -> DataFrame:
 
     Columns: genre, members (as in the genre_lists table).
     """
-    text = spark.read.option("wholetext", True).text(path)
+    text = spark.read.text(path, wholetext=True)
     parsed = text.select(F.from_json("value", "map<string,array<string>>").alias("m"))
     return parsed.select(F.explode("m").alias("genre", "members"))
 
