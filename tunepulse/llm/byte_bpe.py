@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 #: Encoded words a Python worker remembers before it starts afresh.
-REMEMBERED = 700_000
+REMEMBERED = 1_200_000
+#: Texts whose new words are contracted together.
+TEXTS_AT_ONCE = 1024
 #: Words, and bytes of one word, that a recursive query contracts at once.
 WORDS_AT_ONCE = 100_000
 LONG_WORD = 256
@@ -29,22 +31,18 @@ CONTRACT = """
 WITH RECURSIVE rounds AS (
     SELECT 0 AS round, word, pos, token FROM positions
     UNION ALL
-    (WITH pairs AS (
-        SELECT round, word, pos, token,
-               lead(token) OVER (PARTITION BY word ORDER BY pos) AS next_token,
-               lag(pos) OVER (PARTITION BY word ORDER BY pos) AS previous_pos
-        FROM rounds),
-     best AS (
-        SELECT word, min(merged * 4294967296 + pos) AS pick
-        FROM pairs JOIN merges ON token = left_token AND next_token = right_token
-        GROUP BY word)
-     SELECT round + 1, word, pos,
-            CASE WHEN pos = pick % 4294967296 THEN pick // 4294967296 ELSE token END
-     FROM pairs JOIN best USING (word)
-     WHERE previous_pos IS NULL OR previous_pos <> pick % 4294967296))
+    (WITH best AS (
+        SELECT a.word, min((merged << 32) + a.pos) AS pick
+        FROM rounds a JOIN rounds b ON a.word = b.word AND b.pos = a.pos + 1
+        JOIN merges ON a.token = left_token AND b.token = right_token
+        GROUP BY a.word)
+     SELECT round + 1, word, CASE WHEN pos > (pick & 4294967295) THEN pos - 1 ELSE pos END,
+            CASE WHEN pos = (pick & 4294967295) THEN pick >> 32 ELSE token END
+     FROM rounds JOIN best USING (word)
+     WHERE pos <> (pick & 4294967295) + 1))
 SELECT word, list(token ORDER BY pos) AS tokens
-FROM (SELECT *, max(round) OVER (PARTITION BY word) AS last_round FROM rounds)
-WHERE round = last_round GROUP BY word
+FROM rounds JOIN (SELECT word, max(round) AS round FROM rounds GROUP BY word) USING (word, round)
+GROUP BY word
 """
 
 #: Joins token ids to their bytes and puts them together in order.
@@ -183,8 +181,8 @@ def encoded(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id",
         own = codec(ranks)
         for texts in batches:
             rows = []
-            for at in range(0, len(texts), 256):
-                for words in own.encode([x or "" for x in texts.iloc[at:at + 256]]):
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                for words in own.encode([x or "" for x in texts.iloc[at:at + TEXTS_AT_ONCE]]):
                     ids = b"".join(words)
                     rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(),
                                  hashlib.sha256(own.decode(words)).hexdigest()))
