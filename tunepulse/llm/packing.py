@@ -17,7 +17,9 @@ from tunepulse.llm.frames import numbered, saved
 #: Lengths are planned in steps of this many tokens.
 STEP = 8
 #: Encoded words a Python worker remembers before it starts afresh.
-REMEMBERED = 700_000
+REMEMBERED = 1_500_000
+#: A control character that the tokenizer encodes as one id of its own.
+MARK = "\x01"
 
 
 class WordTokenizer:
@@ -33,10 +35,20 @@ class WordTokenizer:
         self.ids: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), 20_000):
-            part = words[at:at + 20_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.ids[word] = np.array(found.ids, "<u4").tobytes()
+        """Encode new words: many as one text, with a mark between them that none of them holds."""
+        plain = [word for word in words if MARK not in word]
+        for word in set(words).difference(plain):
+            self.ids[word] = self._encode(word).tobytes()
+        mark = self._encode(MARK)
+        assert len(mark) == 1
+        for at in range(0, len(plain), 20_000):
+            part = plain[at:at + 20_000]
+            ids = self._encode(f" {MARK} ".join(part))
+            raw, ends = ids.tobytes(), (4 * np.flatnonzero(ids == mark[0])).tolist()
+            self.ids.update(zip(part, (raw[a:b] for a, b in zip([0, *(e + 4 for e in ends)], [*ends, len(raw)]))))
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
@@ -71,8 +83,8 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, key: str
         own, end = word_tokenizer(tokenizer), np.array([end_id], "<u4").tobytes()
         for texts in batches:
             rows = []
-            for at in range(0, len(texts), 512):
-                for ids in own.encode([x or "" for x in texts.iloc[at:at + 512]]):
+            for at in range(0, len(texts), 1024):
+                for ids in own.encode([x or "" for x in texts.iloc[at:at + 1024]]):
                     ids += end
                     parts = [ids[i:i + 4 * capacity] for i in range(0, len(ids), 4 * capacity)]
                     rows.append((len(ids) // 4, [len(p) // 4 for p in parts], list(map(zlib.crc32, parts))))
