@@ -153,7 +153,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
              .select("mask", "shared", F.least("own", "other").alias("low_slice"),
                      F.greatest("own", "other").alias("high_slice"), "id", "fingerprint"))
     block = ["mask", "shared", "low_slice", "high_slice"]
-    links = (dealt.repartition(*block).sortWithinPartitions(*block)
+    # A fixed number of partitions: these rows are few bytes but much work, so they are not coalesced.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = (dealt.repartition(parts, *block).sortWithinPartitions(*block)
              .mapInPandas(lambda batches: _links(batches, bits), "a long, b long"))
     joined = components(links, "a", "b")
     groups = saved(nodes.join(joined, "id", "left").select(
