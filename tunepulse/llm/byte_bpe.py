@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import heapq
 from collections.abc import Iterator
 
 import duckdb
@@ -14,11 +15,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunepulse.llm.words import WordTable
+
 #: Split pattern published with the rank files.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 #: Encoded words a Python worker remembers before it starts afresh.
-REMEMBERED = 1_200_000
+REMEMBERED = 1_000_000
 #: Texts whose new words are contracted together.
 TEXTS_AT_ONCE = 1024
 #: Words, and bytes of one word, that a recursive query contracts at once.
@@ -59,8 +62,6 @@ def read_ranks(lines: list[bytes]) -> dict[bytes, int]:
 
 def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The same contraction for one very long word, over a heap of its pairs."""
-    import heapq
-
     size = len(word)
     end = list(range(1, size + 1))
     before = list(range(-1, size - 1))
@@ -106,8 +107,7 @@ class Codec:
             self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
             self.db.unregister("given")
         self.byte_ids = np.array([ranks.get(bytes([b]), -1) for b in range(256)], np.int64)
-        self.ids: dict[str, bytes] = {}
-        self.bytes: dict[bytes, bytes] = {}
+        self.words = WordTable(self._learn, REMEMBERED)
 
     def _positions(self, lengths: np.ndarray, tokens: np.ndarray) -> None:
         starts = np.repeat(np.cumsum(lengths) - lengths, lengths)
@@ -115,44 +115,31 @@ class Codec:
                           "pos": np.arange(len(tokens)) - starts, "token": tokens})
         self.db.register("positions", table)
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words and decode their ids again."""
-        raw = [w.encode() for w in words]
-        found = [[self.ranks[w]] if w in self.ranks
-                 else merge_long(w, self.ranks) if len(w) > LONG_WORD else None for w in raw]
-        open_words = [i for i, ids in enumerate(found) if ids is None]
-        if open_words:
-            joined = np.frombuffer(b"".join(raw[i] for i in open_words), np.uint8)
-            self._positions(np.array([len(raw[i]) for i in open_words]), self.byte_ids[joined])
-            for at, ids in self.db.execute(CONTRACT).fetchall():
-                found[open_words[at]] = ids
-        self._positions(np.array([len(ids) for ids in found]),
-                        np.array([i for ids in found for i in ids], np.int64))
-        decoded = dict(self.db.execute(DECODE).fetchall())
-        for at, (word, ids) in enumerate(zip(words, found)):
-            key = np.array(ids, "<u4").tobytes()
-            self.ids[word] = key
-            self.bytes[key] = bytes.fromhex(decoded[at])
-
-    def encode(self, texts: list[str]) -> list[list[bytes]]:
-        """Per text, the little-endian 32-bit ids of each of its words."""
-        split = [self.split.findall(text) for text in texts]
-        found = [list(map(self.ids.get, words)) for words in split]
-        partly = [i for i, ids in enumerate(found) if None in ids]
-        new = list(set().union(*(split[i] for i in partly)) - self.ids.keys())
-        if new and len(self.ids) + len(new) > REMEMBERED:
-            self.ids.clear()
-            self.bytes.clear()
-            partly, new = range(len(texts)), list(set().union(*split))
-        for at in range(0, len(new), WORDS_AT_ONCE):
-            self._learn(new[at:at + WORDS_AT_ONCE])
-        for i in partly:
-            found[i] = list(map(self.ids.__getitem__, split[i]))
-        return found
-
-    def decode(self, words: list[bytes]) -> bytes:
-        """The bytes of encoded words."""
-        return b"".join(map(self.bytes.__getitem__, words))
+    def _learn(self, words: list[str]) -> tuple[list[bytes], list[bytes]]:
+        """Little-endian 32-bit ids of new words, and the bytes that those ids decode to."""
+        encoded, decoded = [], []
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            raw = [word.encode() for word in words[at:at + WORDS_AT_ONCE]]
+            found = [[self.ranks[w]] if w in self.ranks
+                     else merge_long(w, self.ranks) if len(w) > LONG_WORD else None for w in raw]
+            short = [i for i, ids in enumerate(found) if ids is None]
+            if short:
+                joined = np.frombuffer(b"".join(raw[i] for i in short), np.uint8)
+                self._positions(np.array([len(raw[i]) for i in short]), self.byte_ids[joined])
+                for i, ids in self.db.execute(CONTRACT).fetchall():
+                    found[short[i]] = ids
+            self._positions(np.array([len(ids) for ids in found]),
+                            np.array([i for ids in found for i in ids], np.int64))
+            pieces = dict(self.db.execute(DECODE).fetchall())
+            encoded += [np.array(ids, "<u4").tobytes() for ids in found]
+            decoded += [bytes.fromhex(pieces[i]) for i in range(len(found))]
+        return encoded, decoded
+
+    def code(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
+        """Per text, its ids (little-endian, 32 bits each) and the bytes they decode to."""
+        found = self.words.numbers([self.split.findall(text) for text in texts])
+        ids, pieces = (column.__getitem__ for column in self.words.columns)
+        return [(b"".join(map(ids, numbers)), b"".join(map(pieces, numbers))) for numbers in found]
 
 
 _codecs: dict[int, Codec] = {}
@@ -182,10 +169,9 @@ def encoded(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id",
         for texts in batches:
             rows = []
             for at in range(0, len(texts), TEXTS_AT_ONCE):
-                for words in own.encode([x or "" for x in texts.iloc[at:at + TEXTS_AT_ONCE]]):
-                    ids = b"".join(words)
+                for ids, decoded in own.code([x or "" for x in texts.iloc[at:at + TEXTS_AT_ONCE]]):
                     rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(),
-                                 hashlib.sha256(own.decode(words)).hexdigest()))
+                                 hashlib.sha256(decoded).hexdigest()))
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select(F.col(key), coded(F.col(text)).alias("_coded")).select(key, "_coded.*")

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from tunepulse.llm.cutting_stock import cut_patterns
 from tunepulse.llm.frames import numbered, saved
+from tunepulse.llm.words import WordTable
 
 #: Lengths are planned in steps of this many tokens.
 STEP = 8
 #: Encoded words a Python worker remembers before it starts afresh.
-REMEMBERED = 1_500_000
+REMEMBERED = 1_000_000
 #: A control character that the tokenizer encodes as one id of its own.
 MARK = "\x01"
 
@@ -32,37 +33,31 @@ class WordTokenizer:
         self.path = path
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.ids: dict[str, bytes] = {}
+        self.words = WordTable(self._learn, REMEMBERED)
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[str]) -> tuple[list[bytes]]:
         """Encode new words: many as one text, with a mark between them that none of them holds."""
-        plain = [word for word in words if MARK not in word]
-        for word in set(words).difference(plain):
-            self.ids[word] = self._encode(word).tobytes()
         mark = self._encode(MARK)
         assert len(mark) == 1
+        found = [self._encode(word).tobytes() if MARK in word else b"" for word in words]
+        plain = [i for i, word in enumerate(words) if MARK not in word]
         for at in range(0, len(plain), 20_000):
             part = plain[at:at + 20_000]
-            ids = self._encode(f" {MARK} ".join(part))
-            raw, ends = ids.tobytes(), (4 * np.flatnonzero(ids == mark[0])).tolist()
-            self.ids.update(zip(part, (raw[a:b] for a, b in zip([0, *(e + 4 for e in ends)], [*ends, len(raw)]))))
+            ids = self._encode(f" {MARK} ".join(map(words.__getitem__, part)))
+            raw, start = ids.tobytes(), 0
+            for i, end in zip(part, [*(4 * np.flatnonzero(ids == mark[0])).tolist(), len(raw)], strict=True):
+                found[i] = raw[start:end]
+                start = end + 4
+        return (found,)
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        found = [list(map(self.ids.get, words)) for words in split]
-        partly = [i for i, ids in enumerate(found) if None in ids]
-        new = list(set().union(*(split[i] for i in partly)) - self.ids.keys())
-        if new and len(self.ids) + len(new) > REMEMBERED:
-            self.ids.clear()
-            partly, new = range(len(texts)), list(set().union(*split))
-        self._learn(new)
-        for i in partly:
-            found[i] = list(map(self.ids.__getitem__, split[i]))
-        return list(map(b"".join, found))
+        found = self.words.numbers([text.replace("\n", " ").split(" ") for text in texts])
+        ids = self.words.columns[0].__getitem__
+        return [b"".join(map(ids, numbers)) for numbers in found]
 
 
 _tokenizers: list[WordTokenizer] = []

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunepulse.llm.byte_bpe import SPLIT
+from tunepulse.llm.words import WordTable
 
 #: Word counts a Python worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
@@ -66,19 +67,19 @@ def token_counts(docs: DataFrame, scores: dict[bytes, float], key: str = "doc_id
     @F.pandas_udf("n_words long, n_tokens long")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         split, longest = regex.compile(SPLIT), max(map(len, scores))
-        known: dict[str, int] = {}
+
+        def learn(words: list[str]) -> tuple[list[int]]:
+            raw = [word.encode() for word in words]
+            order = sorted(range(len(raw)), key=raw.__getitem__)
+            counts = dict(zip(order, count_words([raw[i] for i in order], scores, longest)))
+            return ([counts[i] for i in range(len(raw))],)
+
+        table = WordTable(learn, REMEMBERED)
         for texts in batches:
             rows = []
             for at in range(0, len(texts), 1024):
-                docs_words = [split.findall(x or "") for x in texts.iloc[at:at + 1024]]
-                new = set().union(*docs_words) - known.keys()
-                if len(known) + len(new) > REMEMBERED:
-                    known.clear()
-                    new = set().union(*docs_words)
-                ordered = sorted((word.encode(), word) for word in new)
-                counts = count_words([raw for raw, _ in ordered], scores, longest)
-                known.update(zip((word for _, word in ordered), counts))
-                rows += [(len(words), sum(map(known.__getitem__, words))) for words in docs_words]
+                found = table.numbers([split.findall(x or "") for x in texts.iloc[at:at + 1024]])
+                rows += [(len(numbers), sum(map(table.columns[0].__getitem__, numbers))) for numbers in found]
             yield pd.DataFrame(rows, columns=["n_words", "n_tokens"], dtype="int64")
 
     return docs.select(F.col(key), counted(F.col(text)).alias("_counted")).select(key, "_counted.*")
