@@ -22,6 +22,11 @@ INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _OBJECT_START = r"^[ \t\r\n]*\{"
 _OBJECT_END = r"\}[ \t\r\n]*$"
 _CORRUPT = "_corrupt_record"
+# The parser stops at the end of the first value.  The text is therefore parsed as
+# one member of an object whose last member must still be found after it.
+_MEMBER, _REST = "_value", "_nothing_between"
+_STRICT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+           "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_members(text: Column, names: Sequence[str]) -> Column:
@@ -30,11 +35,11 @@ def parse_members(text: Column, names: Sequence[str]) -> Column:
     NULL when the text is not one well-formed JSON object.  Duplicate member
     names keep the last value, as JSON parsers commonly do.
     """
-    fields = ", ".join(f"`{n}` variant" for n in names)
-    parsed = F.from_json(text, f"{fields}, {_CORRUPT} string",
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    fields = ", ".join(f"`{n}`: variant" for n in names)
+    whole = F.concat(F.lit(f'{{"{_MEMBER}":'), text, F.lit(f',"{_REST}":1}}'))
+    parsed = F.from_json(whole, f"{_MEMBER} struct<{fields}>, {_REST} int, {_CORRUPT} string", _STRICT)
     shaped = text.rlike(_OBJECT_START) & text.rlike(_OBJECT_END)
-    return F.when(shaped & parsed[_CORRUPT].isNull(), parsed)
+    return F.when(shaped & parsed[_CORRUPT].isNull() & (parsed[_REST] == 1), parsed[_MEMBER])
 
 
 def member_type(member: Column) -> Column:

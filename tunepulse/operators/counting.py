@@ -38,7 +38,8 @@ def tagged_posts(messages: DataFrame, terms: Sequence[str], keep_text: bool = Fa
 
 def mention_posts(messages: DataFrame, terms: Sequence[str]) -> DataFrame:
     """Tagged posts only (untagged ones dropped): partition, offset, timestamp, time, name."""
-    return tagged_posts(messages, terms).where(F.col("name").isNotNull())
+    posts = tag_first_mention(valid_posts(messages), terms).where(F.col("name").isNotNull())
+    return once_per(posts.select("partition", "offset", "timestamp", "time", "name"), ["partition", "offset"])
 
 
 def multi_mentions(messages: DataFrame, terms: Sequence[str]) -> DataFrame:

@@ -16,7 +16,9 @@ search polls    landed artist-search responses of the follower poller
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunepulse.functions.json_members import integer_value, parse_members, string_value
@@ -27,6 +29,7 @@ from tunepulse.operators.dedupe import earliest_per, once_per
 POSTS_TOPIC = "twitter"
 SNAPSHOTS_TOPIC = "spotify"
 MESSAGE_KEY = ["topic", "partition", "offset"]
+LINE_KEY = ["source_file", "line_no"]
 # Members of a snapshot message: the coded ones and the documented ones.
 SNAPSHOT_MEMBERS = ["name", "followers", "popularity", "url", "genre", "timestamp"]
 
@@ -69,10 +72,29 @@ def decode_posts(messages: DataFrame) -> DataFrame:
     )
 
 
+def _select_where(decoded: DataFrame, keep: Callable[[Column], Column], columns: Sequence[str]) -> DataFrame:
+    """The columns of the rows whose reason ``keep`` accepts.
+
+    Each record becomes an array of one row, which is filtered and unpacked:
+    a plain filter would be pushed below the decoding and parse the record again.
+    """
+    row = F.array(F.struct("reason", *(c for c in columns if c != "reason")))
+    return decoded.select(F.inline(F.filter(row, lambda r: keep(r["reason"])))).select(*columns)
+
+
+def accepted(decoded: DataFrame, *columns: str) -> DataFrame:
+    """Decoded records without a reject reason."""
+    return _select_where(decoded, lambda reason: reason.isNull(), columns)
+
+
+def rejected(decoded: DataFrame, *columns: str) -> DataFrame:
+    """Decoded records that were set aside."""
+    return _select_where(decoded, lambda reason: reason.isNotNull(), columns)
+
+
 def valid_posts(messages: DataFrame) -> DataFrame:
     """Valid posts (copies not yet removed): partition, offset, timestamp, text, time."""
-    return (decode_posts(messages).where(F.col("reason").isNull())
-            .select("partition", "offset", "timestamp", "text", "time"))
+    return accepted(decode_posts(messages), "partition", "offset", "timestamp", "text", "time")
 
 
 def decode_snapshots(messages: DataFrame) -> DataFrame:
@@ -115,8 +137,9 @@ def snapshot_readings(messages: DataFrame) -> DataFrame:
     reading's time is its own ``timestamp`` member when present, else the
     broker time.
     """
-    return (decode_snapshots(messages).where(F.col("reason").isNull())
-            .select("partition", "offset", name_key(F.col("name")).alias("name"),
+    valid = accepted(decode_snapshots(messages), "partition", "offset", "name", "followers", "popularity",
+                     "event_time", "timestamp")
+    return (valid.select("partition", "offset", name_key(F.col("name")).alias("name"),
                     "followers", "popularity",
                     F.coalesce("event_time", "timestamp").alias("time")))
 
@@ -126,15 +149,13 @@ def snapshot_readings(messages: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def decode_archive(archive: DataFrame) -> DataFrame:
-    """Archive lines decoded by JSON member, each (source_file, line_no) once.
+    """Archive lines decoded by JSON member; copies are not removed here.
 
     Columns: source_file, line_no, created_at, text (raw, unfolded), time,
     reason (``not_json``, ``no_created_at``, ``no_text``, ``bad_time`` or
     NULL).  Member order inside the line does not matter.
     """
-    lines = once_per(archive.select("source_file", "line_no", "value"),
-                     ["source_file", "line_no"])
-    m = lines.withColumn("_obj", parse_members(F.col("value"), ["created_at", "text"]))
+    m = archive.select("source_file", "line_no", "value").withColumn("_obj", parse_members(F.col("value"), ["created_at", "text"]))
     o = F.col("_obj")
     decoded = m.select(
         "source_file", "line_no", o.isNull().alias("_bad"),
@@ -150,10 +171,23 @@ def decode_archive(archive: DataFrame) -> DataFrame:
     )
 
 
+def read_posts(archive: DataFrame) -> DataFrame:
+    """Posts of the archive, copies not yet removed.
+
+    Columns: source_file, line_no, text (ASCII-folded), time (UTC).
+    """
+    return accepted(decode_archive(archive), "source_file", "line_no", "text", "time").withColumn(
+        "text", ascii_fold(F.col("text")))
+
+
 def archive_posts(archive: DataFrame) -> DataFrame:
-    """Posts of the archive: source_file, line_no, text (ASCII-folded), time (UTC)."""
-    return (decode_archive(archive).where(F.col("reason").isNull())
-            .select("source_file", "line_no", ascii_fold(F.col("text")).alias("text"), "time"))
+    """Posts of the archive, each (source_file, line_no) once."""
+    return once_per(read_posts(archive), LINE_KEY)
+
+
+def archive_rejects(archive: DataFrame) -> DataFrame:
+    """Archive lines that are not posts, each once: source_file, line_no, reason."""
+    return once_per(rejected(decode_archive(archive), "source_file", "line_no", "reason"), LINE_KEY)
 
 
 # --------------------------------------------------------------------------
@@ -188,15 +222,16 @@ def decode_statuses(statuses: DataFrame) -> DataFrame:
 def decode_polls(responses: DataFrame) -> DataFrame:
     """Search polls once per (query, polled_at) with their first hit.
 
-    Columns: query, polled_at, http_status, items, name, followers,
-    popularity, url, reason (``http_error``, ``no_items`` or NULL).  The first
-    hit is taken even when it is another artist than the one searched for.
+    Columns: query, polled_at, http_status, hits (the keys of all artists
+    found), name, followers, popularity, url, reason (``http_error``,
+    ``no_items`` or NULL).  The first hit is taken even when it is another
+    artist than the one searched for.  Copies are removed after the nested
+    response has been shortened to these columns.
     """
-    polls = once_per(responses, ["query", "polled_at"])
     items = F.col("response.artists.items")
     first = F.get(items, 0)
-    return polls.select(
-        "query", "polled_at", "http_status", items.alias("items"),
+    polls = responses.select(
+        "query", "polled_at", "http_status", F.transform(items, lambda x: name_key(x["name"])).alias("hits"),
         first["name"].alias("name"),
         first["followers"]["total"].cast("bigint").alias("followers"),
         first["popularity"].cast("int").alias("popularity"),
@@ -204,6 +239,7 @@ def decode_polls(responses: DataFrame) -> DataFrame:
         F.when(F.col("http_status") != 200, F.lit("http_error"))
          .when(F.coalesce(F.size(items), F.lit(-1)) < 1, F.lit("no_items")).alias("reason"),
     )
+    return once_per(polls, ["query", "polled_at"])
 
 
 def poll_snapshots(responses: DataFrame) -> DataFrame:

@@ -30,9 +30,9 @@ def _nulls_lowest(col: str) -> list[Column]:
     return [F.col(col).isNotNull(), F.col(col)]
 
 
-def write_order() -> Column:
-    """Order of competing writes: written_at, then count, then followers."""
-    return F.struct(F.col("written_at"), *_nulls_lowest("count"), *_nulls_lowest("followers"))
+def write_order(first: str = "count", second: str = "followers") -> Column:
+    """Order of competing writes: written_at, then the two values, NULL lowest."""
+    return F.struct(F.col("written_at"), *_nulls_lowest(first), *_nulls_lowest(second))
 
 
 def keyed_writes(writes: DataFrame, tables: Sequence[str] | None = None) -> DataFrame:
@@ -66,9 +66,9 @@ def stored_table(writes: DataFrame, table: str, lower: Column | None = None,
         rows = rows.where(F.col("time") < upper)
     if names is not None:
         rows = rows.join(names, "name", "left_semi")
-    resolved = latest_by(rows, ["name", "time"], write_order(),
-                         ["count", "followers"])
-    return resolved
+    # The follower series is about followers, so they decide between its equal write times.
+    order = write_order("followers", "count") if table == AUDIENCE_TREND else write_order()
+    return latest_by(rows, ["name", "time"], order, ["count", "followers"])
 
 
 def upsert_by_count(writes: DataFrame, table: str = RESULT) -> DataFrame:

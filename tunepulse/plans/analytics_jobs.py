@@ -129,7 +129,7 @@ def _dense_hours(names: DataFrame, hourly: DataFrame, first: str, last: str) ->
 
 def mention_forecast_next_hour(spark: SparkSession, folder: str,
                                start: str = "2026-03-15 18:00:00", horizon: int = 6,
-                               backtests: int = 4, history_hours: int = 72) -> DataFrame:
+                               backtests: int = 4) -> DataFrame:
     """Forecast each artist's hourly mentions for ``horizon`` hours from ``start``.
 
     Hourly counts are made dense (hours without posts count 0 for every
@@ -144,7 +144,8 @@ def mention_forecast_next_hour(spark: SparkSession, folder: str,
     import datetime as _dt
     hourly = mention_counts_batch(spark, folder, "1 hour")
     s0 = _dt.datetime.fromisoformat(start)
-    grid_first = (s0 - _dt.timedelta(hours=history_hours)).isoformat(sep=" ")
+    # The earliest origin looks back over the longest window, a day.
+    grid_first = (s0 - _dt.timedelta(hours=24 + backtests * horizon)).isoformat(sep=" ")
     grid_last = (s0 + _dt.timedelta(hours=horizon - 1)).isoformat(sep=" ")
     names = hourly.select("name").distinct()
     history = hourly.where(F.col("time") < instant(start))

@@ -7,7 +7,7 @@ publish and land both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunepulse.functions.json_members import parse_members, string_value, to_json_message
@@ -15,12 +15,12 @@ from tunepulse.functions.matching import mentions_any
 from tunepulse.functions.text import ascii_fold, name_key
 from tunepulse.functions.times import format_time, parse_post_time, shift_hours
 from tunepulse.operators.dedupe import once_per
-from tunepulse.operators.feeds import (archive_posts, decode_archive, decode_polls,
+from tunepulse.operators.feeds import (LINE_KEY, archive_posts, archive_rejects, decode_polls,
                                        decode_posts, decode_snapshots, decode_statuses,
-                                       first_statuses, poll_snapshots)
+                                       first_statuses, poll_snapshots, read_posts, rejected)
 from tunepulse.operators.counting import audience_rollup
 from tunepulse.plans.common import keyword_terms, table
-from tunepulse.sources.sinks import publish, write_rejects
+from tunepulse.sources.sinks import feed_id, publish, write_rejects
 from tunepulse.sources.tables import (SEARCH_RESPONSES, STATUS_RECORDS, TOPIC_MESSAGES,
                                       TWEET_ARCHIVE)
 
@@ -29,37 +29,33 @@ from tunepulse.sources.tables import (SEARCH_RESPONSES, STATUS_RECORDS, TOPIC_ME
 # Archive
 # --------------------------------------------------------------------------
 
-def _archive_lines(spark: SparkSession, folder: str) -> DataFrame:
-    lines = table(spark, folder, TWEET_ARCHIVE)
-    return once_per(lines.select("source_file", "line_no", "value"), ["source_file", "line_no"])
+def _per_line(spark: SparkSession, folder: str, name: str, value: Column) -> DataFrame:
+    """One value of every archive line, taken before the copies are removed."""
+    lines = table(spark, folder, TWEET_ARCHIVE).select(*LINE_KEY, value.alias(name))
+    return once_per(lines, LINE_KEY)
 
 
 def extract_text(spark: SparkSession, folder: str) -> DataFrame:
     """The text member of every archive line parsed as JSON (NULL if absent)."""
-    lines = _archive_lines(spark, folder).withColumn("_obj", parse_members(F.col("value"), ["text"]))
-    return lines.select("source_file", "line_no", string_value(F.col("_obj.text")).alias("text"))
+    return _per_line(spark, folder, "text", string_value(parse_members(F.col("value"), ["text"])["text"]))
 
 
 def extract_created_at(spark: SparkSession, folder: str) -> DataFrame:
     """The created_at member of every archive line parsed as JSON, unparsed."""
-    lines = _archive_lines(spark, folder).withColumn("_obj", parse_members(F.col("value"), ["created_at"]))
-    return lines.select("source_file", "line_no", string_value(F.col("_obj.created_at")).alias("created_at"))
+    member = parse_members(F.col("value"), ["created_at"])["created_at"]
+    return _per_line(spark, folder, "created_at", string_value(member))
 
 
 def extract_text_positional(spark: SparkSession, folder: str) -> DataFrame:
     """Positional extraction: piece 7 of the line split on double quotes."""
-    lines = _archive_lines(spark, folder)
-    return lines.select("source_file", "line_no",
-                        F.get(F.split(F.col("value"), '"', -1), 7).alias("text"))
+    return _per_line(spark, folder, "text", F.get(F.split(F.col("value"), '"', -1), 7))
 
 
 def extract_created_at_positional(spark: SparkSession, folder: str) -> DataFrame:
     """Positional creation time: piece 2, split on double quotes, of the
     part between the first and any later 'created_at'."""
-    lines = _archive_lines(spark, folder)
     after = F.get(F.split(F.col("value"), "created_at", -1), 1)
-    return lines.select("source_file", "line_no",
-                        F.get(F.split(after, '"', -1), 2).alias("created_at"))
+    return _per_line(spark, folder, "created_at", F.get(F.split(after, '"', -1), 2))
 
 
 def archive_backfill(spark: SparkSession, folder: str, publish_to: str | None = None,
@@ -69,15 +65,15 @@ def archive_backfill(spark: SparkSession, folder: str, publish_to: str | None =
     Text is ASCII-folded, time is UTC.  With ``publish_to`` the posts are
     published as JSON messages ``{text, time}``; with ``rejects_to`` the
     lines that are not tweets are landed with file, line number and reason.
-    The streaming form in :mod:`tunepulse.streaming.jobs` runs the same plan
+    A rerun over the same folder replaces what it has published.  The
+    streaming form in :mod:`tunepulse.streaming.archive` runs the same plan
     over archive files and resumes without publishing a finished file twice.
     """
     posts = archive_posts(table(spark, folder, TWEET_ARCHIVE))
     if publish_to:
-        publish(encode_posts(posts), publish_to, fmt)
+        publish(encode_posts(posts), publish_to, fmt, feed=f"archive {folder}")
     if rejects_to:
-        rejected = decode_archive(table(spark, folder, TWEET_ARCHIVE)).where(F.col("reason").isNotNull())
-        write_rejects(rejected.select("source_file", "line_no", "reason"), rejects_to)
+        write_rejects(archive_rejects(table(spark, folder, TWEET_ARCHIVE)), rejects_to)
     return posts
 
 
@@ -104,7 +100,7 @@ def live_status_ingest(spark: SparkSession, folder: str, publish_to: str | None
     """
     statuses = kept_statuses(spark, folder).select("status_id", "text", "time")
     if publish_to:
-        publish(encode_posts(statuses), publish_to, fmt)
+        publish(encode_posts(statuses), publish_to, fmt, feed=f"live {folder}")
     return statuses
 
 
@@ -174,7 +170,7 @@ def audience_snapshot_ingest(spark: SparkSession, folder: str, publish_to: str |
     if publish_to:
         msgs = snaps.withColumn("value", to_json_message(
             F.col("name"), F.col("followers"), F.col("popularity"), F.col("url")))
-        publish(msgs, publish_to, fmt)
+        publish(msgs, publish_to, fmt, feed=f"polls {folder}")
     if rejects_to:
         bad = decode_polls(table(spark, folder, SEARCH_RESPONSES)).where(F.col("reason").isNotNull())
         write_rejects(bad.select("query", "polled_at", "http_status", "reason"), rejects_to)
@@ -214,7 +210,7 @@ def search_hit_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     wanted = name_key(F.col("query"))
     first_key = name_key(F.col("name"))
     mismatched = polls.where(first_key.isNull() | (first_key != wanted))
-    position = F.array_position(F.transform("items", lambda x: name_key(x["name"])), wanted)
+    position = F.array_position("hits", wanted)
     return mismatched.select("query", "polled_at", F.col("name").alias("first_name"),
                              F.when(position > 0, position.cast("int")).alias("match_position"))
 
@@ -225,13 +221,16 @@ def search_hit_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected records per feed and reason."""
-    archive = decode_archive(table(spark, folder, TWEET_ARCHIVE)).select(
+    archive = archive_rejects(table(spark, folder, TWEET_ARCHIVE)).select(
         F.lit("archive").alias("feed"), "reason")
     live = decode_statuses(table(spark, folder, STATUS_RECORDS)).select(
         F.lit("live").alias("feed"), "reason")
-    messages = once_per(table(spark, folder, TOPIC_MESSAGES), ["topic", "partition", "offset"])
-    posts = decode_posts(messages).select(F.lit("posts").alias("feed"), "reason")
-    snaps = decode_snapshots(messages).select(F.lit("snapshots").alias("feed"), "reason")
+    messages = table(spark, folder, TOPIC_MESSAGES)
+    offsets = ["partition", "offset"]
+    posts = once_per(rejected(decode_posts(messages), *offsets, "reason"), offsets).select(
+        F.lit("posts").alias("feed"), "reason")
+    snaps = once_per(rejected(decode_snapshots(messages), *offsets, "reason"), offsets).select(
+        F.lit("snapshots").alias("feed"), "reason")
     polls = decode_polls(table(spark, folder, SEARCH_RESPONSES)).select(
         F.lit("polls").alias("feed"), "reason")
     every = archive.unionByName(live).unionByName(posts).unionByName(snaps).unionByName(polls)
@@ -239,25 +238,35 @@ def ingest_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
             .groupBy("feed", "reason").agg(F.count(F.lit(1)).alias("records")))
 
 
+def read_backfill(spark: SparkSession, output: str) -> DataFrame:
+    """The mention table that backfills have filled: the sum over all archives."""
+    return spark.read.parquet(output).groupBy("name", "time").agg(F.sum("count").alias("count"))
+
+
 def archive_mention_backfill(spark: SparkSession, folder: str, output: str | None = None,
-                             width: str = "10 minutes") -> DataFrame:
+                             width: str = "10 minutes", rejects_to: str | None = None) -> DataFrame:
     """Archive posts parsed, tagged and counted per artist and bucket in one batch.
 
     Fills the mention table for past days: name, time (bucket start), count.
     Archived posts are old, so they are counted as a batch rather than merged
     into a live stream where a watermark would drop them.  With ``output``
-    the counts are written partitioned by date, replacing only the dates they
-    cover, so a rerun over the same files leaves the table unchanged.
+    the counts are written partitioned by archive folder and date.  A rerun
+    over one folder replaces that folder's counts only, and
+    :func:`read_backfill` adds up the folders, so archives may share dates.
+    With ``rejects_to`` the lines that are not tweets are landed with their reason.
     """
     from tunepulse.functions.matching import first_term
     from tunepulse.operators.counting import mention_counts
     from tunepulse.plans.common import match_terms
     terms = match_terms(spark, folder)
-    posts = archive_posts(table(spark, folder, TWEET_ARCHIVE))
-    tagged = posts.select("time", first_term(F.col("text"), terms).alias("name")).where(
-        F.col("name").isNotNull())
+    lines = table(spark, folder, TWEET_ARCHIVE)
+    posts = read_posts(lines).select(*LINE_KEY, "time", first_term(F.col("text"), terms).alias("name"))
+    tagged = once_per(posts.where(F.col("name").isNotNull()), LINE_KEY)
     counts = mention_counts(tagged, width).select("name", "time", "count")
     if output:
-        (counts.withColumn("date", F.to_date("time")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(output))
+        (counts.withColumns({"archive": F.lit(feed_id(folder)), "date": F.to_date("time")})
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("archive", "date").parquet(output))
+    if rejects_to:
+        write_rejects(archive_rejects(lines), rejects_to)
     return counts

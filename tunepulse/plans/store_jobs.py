@@ -15,7 +15,6 @@ from tunepulse.operators.ranking import (count_order, top_k, top_k_per,
                                          totals_with_latest_followers,
                                          totals_with_lowest_count_followers)
 from tunepulse.operators.series import hour_labels, l2_normalize, latest_points
-from tunepulse.operators.sizing import checked_broadcast
 from tunepulse.operators.store import (AUDIENCE_TREND, LIVE, MENTION_TREND, RESULT,
                                        resolve_store, stored_table, upsert_by_count)
 from tunepulse.plans.common import (LIVE_ARTIST_LINE, REPORT_AS_OF, REPORT_GENRE,
@@ -79,7 +78,7 @@ def top_artists_by_genre(spark: SparkSession, folder: str, genre: str = REPORT_G
     broadcast) member list and runs on the write log before it is resolved,
     so only the genre's writes are shuffled and aggregated.
     """
-    members = checked_broadcast(members_of(table(spark, folder, GENRE_LISTS), genre))
+    members = members_of(table(spark, folder, GENRE_LISTS), genre)
     rows = _window_rows(spark, folder, RESULT, as_of, span, names=members)
     return top_k(totals_with_latest_followers(rows), k).select("rank", "name", "count", "followers")
 
@@ -104,7 +103,7 @@ def top_artists_every_genre(spark: SparkSession, folder: str, as_of: str = REPOR
     membership, so an artist in many genres is aggregated once.
     """
     totals = totals_with_latest_followers(_window_rows(spark, folder, RESULT, as_of, span))
-    members = checked_broadcast(genre_members(table(spark, folder, GENRE_LISTS)))
+    members = genre_members(table(spark, folder, GENRE_LISTS))
     ranked = top_k_per(totals.join(members, "name"), ["genre"], k)
     return ranked.select("genre", "rank", "name", "count", "followers")
 
@@ -125,7 +124,7 @@ def top_artists_by_genre_sliding(spark: SparkSession, folder: str, genre: str =
     step = step_minutes * 60
     span = span_minutes * 60
     lo, hi = instant(first), instant(last)
-    members = checked_broadcast(members_of(table(spark, folder, GENRE_LISTS), genre))
+    members = members_of(table(spark, folder, GENRE_LISTS), genre)
     rows = stored_table(table(spark, folder, STORE_WRITES), RESULT,
                         lower=lo - F.expr(f"INTERVAL {span_minutes} MINUTES"), upper=hi, names=members)
     t = F.unix_seconds("time")

@@ -21,7 +21,6 @@ from tunepulse.operators.feeds import (MESSAGE_KEY, SNAPSHOTS_TOPIC, decode_post
 from tunepulse.operators.ranking import (count_order, lookback, top_k, top_k_per,
                                          totals_with_latest_followers)
 from tunepulse.operators.series import l2_normalize
-from tunepulse.operators.sizing import checked_broadcast
 from tunepulse.plans.common import (LIVE_ARTIST_LINE, REPORT_AS_OF, REPORT_GENRE,
                                     dictionary_line, instant, match_terms, table)
 from tunepulse.sources.tables import GENRE_LISTS, TOPIC_MESSAGES
@@ -180,7 +179,7 @@ def top_artists_by_genre_from_topic(spark: SparkSession, folder: str, genre: str
     before counting.
     """
     at = instant(as_of)
-    members = checked_broadcast(members_of(table(spark, folder, GENRE_LISTS), genre))
+    members = members_of(table(spark, folder, GENRE_LISTS), genre)
     minutes = mention_audience_join_batch(spark, folder)
     rows = lookback(minutes, at, span).join(members, "name", "left_semi")
     return top_k(totals_with_latest_followers(rows), k).select("rank", "name", "count", "followers")
@@ -232,7 +231,7 @@ def live_series_from_topic(spark: SparkSession, folder: str, name: str | None =
 def genre_mention_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly mentions per genre and the genre's share of the hour's tagged posts."""
     hourly = hourly_mentions(spark, folder)
-    members = checked_broadcast(genre_members(table(spark, folder, GENRE_LISTS)))
+    members = genre_members(table(spark, folder, GENRE_LISTS))
     per_genre = hourly.join(members, "name").groupBy("genre", "time").agg(
         F.sum("count").alias("count"), F.count(F.lit(1)).alias("artists"))
     totals = hourly.groupBy("time").agg(F.sum("count").alias("_total"))

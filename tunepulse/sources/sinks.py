@@ -8,6 +8,7 @@ nothing.  Readers resolve the newest value per key with :func:`read_keyed`.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,19 +68,26 @@ def compact_keyed(spark: SparkSession, path: str, keys: Sequence[str], target: s
      .write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(target))
 
 
+def feed_id(name: str) -> str:
+    """A short folder name for a feed, the same in every run."""
+    return hashlib.sha256(name.encode()).hexdigest()[:16]
+
+
 def publish(messages: DataFrame, target: str, fmt: str = "parquet",
-            options: dict[str, str] | None = None) -> None:
+            options: dict[str, str] | None = None, feed: str = "") -> None:
     """Publish a DataFrame with a ``value`` column as topic messages.
 
     With ``fmt="kafka"`` the rows go to the topic named in ``options``
     (``kafka.bootstrap.servers``, ``topic``); the connector must be on the
-    class path.  Any other format lands the messages as files at ``target``.
+    class path.  Any other format lands the messages as files at ``target``,
+    in a partition of their ``feed``; publishing a feed again replaces them.
     """
-    writer = messages.select("value").write
     if fmt == "kafka":
-        writer.format("kafka").options(**(options or {})).save()
+        messages.select("value").write.format("kafka").options(**(options or {})).save()
     else:
-        writer.mode("append").format(fmt).options(**(options or {})).save(target)
+        (messages.select("value", F.lit(feed_id(feed)).alias("feed")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("feed")
+         .format(fmt).options(**(options or {})).save(target))
 
 
 def write_rejects(rejects: DataFrame, target: str) -> None:
