@@ -43,26 +43,41 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return once_per(messages, MESSAGE_KEY)
 
 
+def _parsed(messages: DataFrame, topic: str, members: Sequence[str]) -> DataFrame:
+    """One topic's messages with their text and JSON members (NULL unless valid UTF-8 and JSON)."""
+    m = messages.where(F.col("topic") == topic).select(
+        "partition", "offset", "timestamp", "value", F.col("value").cast("string").alias("_raw"))
+    return m.withColumn("_obj", F.when(F.is_valid_utf8("_raw"), parse_members(F.col("_raw"), members)))
+
+
+def rejected_messages(messages: DataFrame) -> DataFrame:
+    """Unusable messages of both topics, copies not removed.
+
+    Columns: topic, partition, offset, timestamp, reason, value (unchanged).
+    """
+    columns = ["partition", "offset", "timestamp", "reason", "value"]
+    posts = rejected(decode_posts(messages), *columns).withColumn("topic", F.lit(POSTS_TOPIC))
+    snapshots = rejected(decode_snapshots(messages), *columns).withColumn("topic", F.lit(SNAPSHOTS_TOPIC))
+    return posts.unionByName(snapshots).select("topic", *columns)
+
+
 def decode_posts(messages: DataFrame) -> DataFrame:
     """Post messages decoded into text and time, with a reject reason.
 
-    Columns: partition, offset, timestamp, text, time, corrupt, reason.
+    Columns: partition, offset, timestamp, value, text, time, corrupt, reason.
     ``corrupt`` holds the raw value when it is not a JSON object; ``reason``
     is ``not_json``, ``no_text`` or ``bad_time`` for rejected messages and
     NULL for valid posts.  Copies are not removed here.
     """
-    m = (messages.where(F.col("topic") == POSTS_TOPIC)
-         .select("partition", "offset", "timestamp",
-                 F.col("value").cast("string").alias("_raw"))
-         .withColumn("_obj", parse_members(F.col("_raw"), ["text", "time"])))
+    m = _parsed(messages, POSTS_TOPIC, ["text", "time"])
     decoded = m.select(
-        "partition", "offset", "timestamp", "_raw",
+        "partition", "offset", "timestamp", "value", "_raw",
         F.col("_obj").isNull().alias("_bad"),
         string_value(F.col("_obj.text")).alias("text"),
         parse_live_time(string_value(F.col("_obj.time"))).alias("time"),
     )
     return decoded.select(
-        "partition", "offset", "timestamp",
+        "partition", "offset", "timestamp", "value",
         F.when(~F.col("_bad"), F.col("text")).alias("text"),
         F.when(~F.col("_bad"), F.col("time")).alias("time"),
         F.when(F.col("_bad"), F.col("_raw")).alias("corrupt"),
@@ -100,18 +115,15 @@ def valid_posts(messages: DataFrame) -> DataFrame:
 def decode_snapshots(messages: DataFrame) -> DataFrame:
     """Snapshot messages decoded with the union of coded and documented fields.
 
-    Columns: partition, offset, timestamp, name, followers, popularity, url,
+    Columns: partition, offset, timestamp, value, name, followers, popularity, url,
     genre, event_time, corrupt, reason (``not_json``, ``no_name`` or NULL).
     Integers are taken only when the JSON member is an integer; names keep
     their spelling.
     """
-    m = (messages.where(F.col("topic") == SNAPSHOTS_TOPIC)
-         .select("partition", "offset", "timestamp",
-                 F.col("value").cast("string").alias("_raw"))
-         .withColumn("_obj", parse_members(F.col("_raw"), SNAPSHOT_MEMBERS)))
+    m = _parsed(messages, SNAPSHOTS_TOPIC, SNAPSHOT_MEMBERS)
     o = F.col("_obj")
     decoded = m.select(
-        "partition", "offset", "timestamp", "_raw",
+        "partition", "offset", "timestamp", "value", "_raw",
         o.isNull().alias("_bad"),
         string_value(o["name"]).alias("name"),
         integer_value(o["followers"], "bigint").alias("followers"),
@@ -121,7 +133,7 @@ def decode_snapshots(messages: DataFrame) -> DataFrame:
         parse_live_time(string_value(o["timestamp"])).alias("event_time"),
     )
     return decoded.select(
-        "partition", "offset", "timestamp", "name", "followers", "popularity",
+        "partition", "offset", "timestamp", "value", "name", "followers", "popularity",
         "url", "genre", "event_time",
         F.when(F.col("_bad"), F.col("_raw")).alias("corrupt"),
         F.when(F.col("_bad"), F.lit("not_json"))

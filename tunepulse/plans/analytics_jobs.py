@@ -178,17 +178,21 @@ def mention_forecast_next_hour(spark: SparkSession, folder: str,
                         F.greatest(F.coalesce(F.col(best).cast("double"), F.lit(0.0)), F.lit(0.0)).alias("forecast"))
 
 
-def mention_spike_alerts(spark: SparkSession, folder: str, min_count: int = 5,
-                         factor: float = 3.0) -> DataFrame:
+def mention_spikes(counts: DataFrame, min_count: int = 5, factor: float = 3.0) -> DataFrame:
     """Minutes whose mentions jump above the artist's trailing-hour average.
 
-    The baseline is the sum of the artist's counts over the 60 minutes before
-    the minute, divided by 60 (minutes without posts count as 0).  A range
-    frame over the minute number finds it without materialising empty minutes.
+    ``counts`` holds mentions per (name, minute).  The baseline is the sum over
+    the 60 minutes before the minute, divided by 60 (minutes without posts
+    count as 0).  A range frame over the minute number finds it without
+    materialising empty minutes.
     """
-    counts = mention_counts_batch(spark, folder, "1 minute")
     minute = F.floor(F.unix_seconds("time") / 60)
     w = Window.partitionBy("name").orderBy(minute).rangeBetween(-60, -1)
     with_base = counts.withColumn("baseline", F.coalesce(F.sum("count").over(w), F.lit(0)) / 60.0)
     alerts = with_base.where((F.col("count") >= min_count) & (F.col("count") >= factor * F.col("baseline")))
     return alerts.select("name", "time", "count", "baseline")
+
+
+def mention_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The spikes of all landed posts, in one batch."""
+    return mention_spikes(mention_counts_batch(spark, folder, "1 minute"))

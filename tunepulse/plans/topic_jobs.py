@@ -7,10 +7,10 @@ streaming package runs the same plans incrementally.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunepulse.functions.times import stamp_processing_time
+from tunepulse.functions.times import bucket_start, stamp_processing_time
 from tunepulse.operators.counting import (audience_rollup, mention_counts, mention_posts,
                                           message_volume, multi_mentions, tagged_posts,
                                           topic_snapshots)
@@ -238,3 +238,26 @@ def genre_mention_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return per_genre.join(totals, "time").select(
         "genre", "time", "count", "artists",
         (F.col("count").cast("double") / F.col("_total")).alias("share"))
+
+
+def late_post_drop_report(spark: SparkSession, folder: str, lateness: str = "10 minutes") -> DataFrame:
+    """Mentions that a stream with short allowed lateness keeps and drops, per ten-minute bucket.
+
+    The topic is replayed in ten-minute intervals of arrival.  An interval's
+    watermark is the latest post time of all intervals before it minus
+    ``lateness``; a post whose bucket has ended by then is dropped.  Posts are
+    counted per interval and bucket first, so the running maximum and the join
+    see one row per interval, whatever the number of posts.
+    """
+    width = "10 minutes"
+    arrived = _mentions(spark, folder).select(
+        bucket_start(F.col("timestamp"), width).alias("arrival"), F.col("time").alias("posted"))
+    posts = arrived.groupBy("arrival", bucket_start(F.col("posted"), width).alias("time")).agg(
+        F.count(F.lit(1)).alias("posts"), F.max("posted").alias("latest"))
+    before = Window.orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
+    marks = posts.groupBy("arrival").agg(F.max("latest").alias("latest")).select(
+        "arrival", (F.max("latest").over(before) - F.expr(f"INTERVAL {lateness}")).alias("watermark"))
+    late = F.coalesce(F.col("time") + F.expr(f"INTERVAL {width}") <= F.col("watermark"), F.lit(False))
+    return posts.join(marks, "arrival").groupBy("time").agg(
+        F.sum(F.when(late, 0).otherwise(F.col("posts"))).alias("kept"),
+        F.sum(F.when(late, F.col("posts")).otherwise(0)).alias("dropped"))

@@ -7,7 +7,7 @@ JSON and archive files of one tweet per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -36,21 +36,20 @@ def read_genre_map(spark: SparkSession, path: str) -> DataFrame:
     return parsed.select(F.explode("m").alias("genre", "members"))
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
+def read_archive(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Archive files of one tweet per line: columns value, source_file, line_no.
 
-    Files are split across tasks by Spark's text reader; the line number is the
-    position within the file, recovered per file from the byte-ordered lines
-    of each split.  Hour-sized archive files keep every file in bounded memory
-    for the numbering window.
+    Spark's text reader splits large files into blocks.  Lines are numbered
+    within their block, and each block starts after the lines of the blocks
+    before it, so no task holds a whole file.
     """
+    block = ["source_file", "block"]
     lines = spark.read.text(path).select(
-        "value",
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("seq"),
-    )
-    from pyspark.sql import Window
-    w = Window.partitionBy("source_file").orderBy("block", "seq")
-    return lines.select("value", "source_file",
-                        F.row_number().over(w).cast("bigint").alias("line_no"))
+        "value", F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("seq"))
+    starts = (lines.groupBy(*block).agg(F.count(F.lit(1)).alias("lines"))
+              .withColumn("before", F.sum("lines").over(Window.partitionBy("source_file").orderBy("block"))
+                          - F.col("lines")).drop("lines"))
+    within = F.row_number().over(Window.partitionBy(*block).orderBy("seq"))
+    return (lines.withColumn("nth", within).join(starts, block)
+            .select("value", "source_file", (F.col("before") + F.col("nth")).cast("bigint").alias("line_no")))

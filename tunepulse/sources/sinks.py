@@ -31,7 +31,8 @@ def keyed_batch_writer(path: str, extra_partitions: Sequence[str] = ()):
     return write
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists and holds a Parquet file."""
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -52,7 +53,7 @@ def read_keyed(spark: SparkSession, path: str, keys: Sequence[str],
     ``schema`` (the rows' schema, without the batch column) gives the empty
     table its columns when no batch has written a row yet.
     """
-    if schema is not None and not _has_files(spark, path):
+    if schema is not None and not has_files(spark, path):
         return spark.createDataFrame([], schema)
     table = spark.read.parquet(path)
     values = [c for c in table.columns if c not in keys and c != BATCH_COLUMN]

@@ -3,36 +3,36 @@
 Spark's file source records in its checkpoint which files it has handed to
 a micro-batch, so a stopped backfill resumes with the first unfinished file
 and never publishes a finished file twice.  Each micro-batch re-reads its
-own files whole to number their lines, decodes them exactly as the batch
+own files to number their lines, decodes them exactly as the batch
 backfill does, and overwrites its own partition of the published messages
 and of the rejects, so a retried batch changes nothing.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunepulse.operators.feeds import archive_posts, decode_archive
+from tunepulse.operators.feeds import archive_posts, archive_rejects
 from tunepulse.plans.ingest_jobs import encode_posts
-from tunepulse.sources.files import read_lines
-from tunepulse.streaming.runner import StreamReport, report
+from tunepulse.sources.files import read_archive
+from tunepulse.streaming.runner import StreamReport, finish
 
 
 def _batch_writer(spark: SparkSession, publish_to: str, rejects_to: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # The batch's file names only; bounded by the files per trigger.
-        files = [r[0] for r in batch.select("source_file").distinct().collect()]
+        # Spark gives them percent-encoded, and reads plain paths.
+        files = [unquote(r[0]) for r in batch.select("source_file").distinct().collect()]
         if not files:
             return
-        lines = read_lines(spark, files).select(
-            F.col("line").alias("value"), "source_file", "line_no")
-        lines = lines.where(F.length("value") > 0)
+        lines = read_archive(spark, files)
         posts = encode_posts(archive_posts(lines)).withColumn("batch_id", F.lit(batch_id))
         (posts.select("batch_id", "source_file", "line_no", "value").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(publish_to))
-        rejects = decode_archive(lines).where(F.col("reason").isNotNull())
-        (rejects.select(F.lit(batch_id).alias("batch_id"), "source_file", "line_no", "reason")
+        (archive_rejects(lines).select(F.lit(batch_id).alias("batch_id"), "source_file", "line_no", "reason")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(rejects_to))
 
@@ -50,8 +50,6 @@ def stream_archive_backfill(spark: SparkSession, archive_path: str, publish_to:
     """
     files = (spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
              .text(archive_path).select(F.col("_metadata.file_path").alias("source_file")))
-    query = (files.writeStream.option("checkpointLocation", checkpoint)
-             .foreachBatch(_batch_writer(spark, publish_to, rejects_to))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return report(query)
+    writer = (files.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(_batch_writer(spark, publish_to, rejects_to)).trigger(availableNow=True))
+    return finish(spark, writer.start)

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunepulse.functions.matching import first_term
-from tunepulse.operators.feeds import (POSTS_TOPIC, SNAPSHOTS_TOPIC, snapshot_readings,
-                                       valid_posts)
+from tunepulse.operators.feeds import (POSTS_TOPIC, SNAPSHOTS_TOPIC, rejected_messages,
+                                       snapshot_readings, valid_posts)
 from tunepulse.sources.tables import TOPIC_MESSAGES, stream_table
 
 # Lateness allowed for posts and readings before their bucket is closed.
@@ -26,12 +26,13 @@ LATENESS = "6 hours"
 
 
 def message_stream(spark: SparkSession, folder: str | None = None, fmt: str = "files",
-                   options: dict[str, str] | None = None) -> DataFrame:
+                   options: dict[str, str] | None = None, files_per_trigger: int = 1000) -> DataFrame:
     """Topic messages as a stream, with the Kafka source's columns.
 
     ``fmt="kafka"`` subscribes to the posts and snapshot topics (the
     connector must be on the class path and ``options`` must name the
-    brokers); the default reads landed message files from ``folder``.
+    brokers); the default reads landed message files from ``folder``, so many
+    per micro-batch that a backlog is worked off in bounded steps.
     Message volume per batch is observed as the metric ``volume``.
     """
     if fmt == "kafka":
@@ -39,10 +40,16 @@ def message_stream(spark: SparkSession, folder: str | None = None, fmt: str = "f
         opts.update(options or {})
         stream = spark.readStream.format("kafka").options(**opts).load()
     else:
-        stream = stream_table(spark, folder, TOPIC_MESSAGES)
+        stream = stream_table(spark, folder, TOPIC_MESSAGES, files_per_trigger)
     return stream.observe("volume", F.count(F.lit(1)).alias("messages"))
 
 
+def stream_rejects(messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Unusable messages of both topics, copies dropped within the watermark of their broker time."""
+    return (rejected_messages(messages).withWatermark("timestamp", lateness)
+            .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
+
+
 def stream_tagged_posts(messages: DataFrame, terms: Sequence[str],
                         lateness: str = LATENESS) -> DataFrame:
     """Tagged posts (name, time, partition, offset), copies dropped within the watermark."""

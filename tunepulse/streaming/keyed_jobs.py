@@ -9,13 +9,15 @@ each call starts a fresh job folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tunepulse.plans.analytics_jobs import mention_spikes
 from tunepulse.plans.common import match_terms
 from tunepulse.session import run_folder, use_utc
 from tunepulse.sources.sinks import read_keyed
 from tunepulse.streaming.jobs import (LATENESS, message_stream, stream_audience,
-                                      stream_mention_audience, stream_mention_counts)
-from tunepulse.streaming.runner import StreamReport, run_keyed
+                                      stream_mention_audience, stream_mention_counts, stream_rejects)
+from tunepulse.streaming.runner import StreamReport, emit_once, run_keyed
 
 # Report of the most recent run of each job in this process, by job label.
 LAST_REPORTS: dict[str, StreamReport] = {}
@@ -28,6 +30,47 @@ def _run(spark: SparkSession, label: str, stream: DataFrame, keys: list[str],
     return read_keyed(spark, f"{base}/table", keys, stream.schema)
 
 
+def rejected_messages_stream(spark: SparkSession, folder: str, workdir: str | None = None) -> DataFrame:
+    """Messages of both topics that no job can use, each once, with reason and unchanged value.
+
+    Every other stream skips these messages; this job keeps them for repair.
+    :func:`reject_counts` tells how many each batch set aside.
+    """
+    use_utc(spark)
+    return _run(spark, "rejects", stream_rejects(message_stream(spark, folder)),
+                ["topic", "partition", "offset"], workdir).select(
+        "topic", "partition", "offset", "timestamp", "reason", "value")
+
+
+def reject_counts(spark: SparkSession, workdir: str) -> DataFrame:
+    """Rejected messages per batch and reason of a :func:`rejected_messages_stream` job."""
+    return spark.read.parquet(f"{workdir}/table").groupBy("batch_id", "topic", "reason").agg(
+        F.count(F.lit(1)).alias("messages"))
+
+
+def _closed(rows: DataFrame, report: StreamReport, width: str, complete: bool) -> DataFrame:
+    """Buckets that no message can change any more: those behind the watermark, or all of a complete input."""
+    if complete:
+        return rows
+    end = F.col("time") + F.expr(f"INTERVAL {width}")
+    return rows.where(end <= F.to_timestamp(F.lit(report.watermark or "1970-01-01T00:00:00Z")))
+
+
+def spike_alerts_stream(spark: SparkSession, folder: str, workdir: str | None = None,
+                        complete: bool = True) -> DataFrame:
+    """Minutes in which an artist's mentions jump above the trailing hour, each alert emitted once.
+
+    Minute counts are streamed into a keyed table; minutes that are closed are
+    compared with their hour before.  Passing the same ``workdir`` resumes the
+    job.  With ``complete`` the landed messages are all there is, so their last
+    minutes count as closed; a live topic passes ``False``.
+    """
+    base = workdir or run_folder(spark, "spikes")
+    counts = mention_counts_stream(spark, folder, "1 minute", workdir=base, label="spikes")
+    alerts = _closed(mention_spikes(counts), LAST_REPORTS["spikes"], "1 minute", complete)
+    return emit_once(alerts, f"{base}/alerts", ["name", "time"])
+
+
 def mention_counts_stream(spark: SparkSession, folder: str, width: str = "10 minutes",
                           lateness: str = LATENESS, workdir: str | None = None,
                           label: str = "mentions-10m") -> DataFrame:
@@ -99,6 +142,14 @@ def mention_audience_join_stream_1m(spark: SparkSession, folder: str) -> DataFra
     return mention_audience_stream(spark, folder, "inner")
 
 
-def mention_audience_left_join_stream_1m(spark: SparkSession, folder: str) -> DataFrame:
-    """The result stream keeping mention minutes without a reading."""
-    return mention_audience_stream(spark, folder, "left")
+def mention_audience_left_join_stream_1m(spark: SparkSession, folder: str, workdir: str | None = None,
+                                         complete: bool = True) -> DataFrame:
+    """The result stream keeping mention minutes without a reading, each minute emitted once.
+
+    A minute goes out after posts and readings have both passed it; with
+    ``complete`` the landed messages are all there is, and the last ones go too.
+    """
+    base = workdir or run_folder(spark, "result-left")
+    rows = mention_audience_stream(spark, folder, "left", workdir=base)
+    closed = _closed(rows, LAST_REPORTS["result-left"], "1 minute", complete)
+    return emit_once(closed, f"{base}/emitted", ["name", "time"])

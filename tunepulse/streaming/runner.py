@@ -9,22 +9,82 @@ double-counting input.
 
 from __future__ import annotations
 
+import logging
+import threading
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from tunepulse.sources.sinks import keyed_batch_writer
+from tunepulse.sources.sinks import has_files, keyed_batch_writer
+
+
+LOG = logging.getLogger(__name__)
+PREVIEW_ROWS = 20
 
 
 @dataclass
 class StreamReport:
-    """What a run did: batches, input rows, rows dropped as late, observed metrics."""
+    """What a run did: batches, input rows, rows dropped as late, observed metrics, last watermark."""
 
     batches: int = 0
     input_rows: int = 0
     dropped_late: int = 0
     observed: list[dict] = field(default_factory=list)
+    watermark: str | None = None
+
+
+class _Totals(StreamingQueryListener):
+    """Adds up every progress event; a query itself remembers only its latest ones."""
+
+    def __init__(self) -> None:
+        self.reports: dict[str, StreamReport] = defaultdict(StreamReport)
+        self.ended: dict[str, threading.Event] = defaultdict(threading.Event)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        out = self.reports[str(progress.runId)]
+        out.batches += 1
+        out.input_rows += int(progress.numInputRows or 0)
+        out.dropped_late += sum(int(op.numRowsDroppedByWatermark or 0) for op in progress.stateOperators or [])
+        out.watermark = (progress.eventTime or {}).get("watermark", out.watermark)
+        if progress.observedMetrics:
+            out.observed.append({k: v.asDict() for k, v in progress.observedMetrics.items()})
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended[str(event.runId)].set()
+
+
+def finish(spark: SparkSession, start: Callable[[], StreamingQuery]) -> StreamReport:
+    """Start a query, wait for its end and report on all of its batches."""
+    totals = _Totals()
+    spark.streams.addListener(totals)
+    try:
+        query = start()
+        query.awaitTermination()
+        # Events arrive in order, the end of the query last.
+        totals.ended[str(query.runId)].wait(60)
+        return totals.reports[str(query.runId)]
+    finally:
+        spark.streams.removeListener(totals)
+
+
+def _logged(write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``write``, with the first rows of each batch in the log when it shows INFO."""
+    def batch_writer(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        if LOG.isEnabledFor(logging.INFO):
+            LOG.info("batch %d: %s", batch_id, batch.limit(PREVIEW_ROWS).collect())
+
+    return batch_writer
 
 
 def start_keyed(stream: DataFrame, table_path: str, checkpoint: str, output_mode: str = "update",
@@ -37,7 +97,7 @@ def start_keyed(stream: DataFrame, table_path: str, checkpoint: str, output_mode
     """
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(keyed_batch_writer(table_path)))
+              .foreachBatch(_logged(keyed_batch_writer(table_path))))
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
@@ -47,23 +107,19 @@ def start_keyed(stream: DataFrame, table_path: str, checkpoint: str, output_mode
     return writer.start()
 
 
-def report(query: StreamingQuery) -> StreamReport:
-    """Summarise a finished query's progress reports."""
-    out = StreamReport()
-    for p in query.recentProgress:
-        out.batches += 1
-        out.input_rows += int(p.numInputRows or 0)
-        for op in p.stateOperators or []:
-            out.dropped_late += int(getattr(op, "numRowsDroppedByWatermark", 0) or 0)
-        metrics = p.observedMetrics or {}
-        if metrics:
-            out.observed.append({k: v.asDict() for k, v in metrics.items()})
-    return out
-
-
 def run_keyed(stream: DataFrame, table_path: str, checkpoint: str,
               output_mode: str = "update") -> StreamReport:
     """Process all available input into the keyed table and report."""
-    query = start_keyed(stream, table_path, checkpoint, output_mode)
-    query.awaitTermination()
-    return report(query)
+    return finish(stream.sparkSession, lambda: start_keyed(stream, table_path, checkpoint, output_mode))
+
+
+def emit_once(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Add the rows whose key has not been emitted before to ``path``; return all emitted rows.
+
+    A row that has gone out never changes or repeats, also after a restart.
+    """
+    spark = rows.sparkSession
+    if has_files(spark, path):
+        rows = rows.join(spark.read.parquet(path).select(*keys), list(keys), "left_anti")
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
