@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunepulse.functions.matching import first_term, terms_found
@@ -36,9 +36,16 @@ def tagged_posts(messages: DataFrame, terms: Sequence[str], keep_text: bool = Fa
     return once_per(posts, ["partition", "offset"])
 
 
-def mention_posts(messages: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """Tagged posts only (untagged ones dropped): partition, offset, timestamp, time, name."""
-    posts = tag_first_mention(valid_posts(messages), terms).where(F.col("name").isNotNull())
+def mention_posts(messages: DataFrame, terms: Sequence[str], within: Column | None = None) -> DataFrame:
+    """Tagged posts only (untagged ones dropped): partition, offset, timestamp, time, name.
+
+    ``within`` is a condition on the post, applied before copies are removed,
+    so a report over an hour shuffles that hour's mentions only.
+    """
+    posts = valid_posts(messages)
+    if within is not None:
+        posts = posts.where(within)
+    posts = tag_first_mention(posts, terms).where(F.col("name").isNotNull())
     return once_per(posts.select("partition", "offset", "timestamp", "time", "name"), ["partition", "offset"])
 
 

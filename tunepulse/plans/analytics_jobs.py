@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunepulse.functions.matching import first_term
-from tunepulse.operators.feeds import decode_statuses
+from tunepulse.functions.matching import first_term, terms_found
+from tunepulse.operators.feeds import decode_statuses, valid_posts
+from tunepulse.operators.dedupe import once_per
 from tunepulse.operators.series import previous_hour_change
 from tunepulse.operators.stats import least_squares
 from tunepulse.plans.common import instant, match_terms, table
 from tunepulse.plans.topic_jobs import (hourly_followers, hourly_mentions,
                                         mention_counts_batch)
-from tunepulse.sources.tables import STATUS_RECORDS
+from tunepulse.sources.tables import STATUS_RECORDS, TOPIC_MESSAGES
 
 
 def _tagged_statuses(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,3 +197,50 @@ def mention_spikes(counts: DataFrame, min_count: int = 5, factor: float = 3.0) -
 def mention_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The spikes of all landed posts, in one batch."""
     return mention_spikes(mention_counts_batch(spark, folder, "1 minute"))
+
+
+def artist_co_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often two tracked artists are mentioned together: posts and Jaccard similarity.
+
+    Every term in a post counts, not only the one that tags it.  Pairs in which
+    one term contains the other are left out.  A post gives at most one row per
+    pair of terms in it, and both counts are bounded by the dictionary.
+    """
+    found = valid_posts(table(spark, folder, TOPIC_MESSAGES)).select(
+        "partition", "offset", terms_found(F.col("text"), match_terms(spark, folder)).alias("found"))
+    found = once_per(found.where(F.size("found") > 0), ["partition", "offset"])
+    singles = found.select(F.explode("found").alias("name")).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (found.where(F.size("found") > 1)
+             .select("found", F.explode("found").alias("name_a"))
+             .select("name_a", F.explode("found").alias("name_b")).where("name_a < name_b")
+             .groupBy("name_a", "name_b").agg(F.count(F.lit(1)).alias("posts"))
+             .where(~F.contains("name_a", "name_b") & ~F.contains("name_b", "name_a")))
+    both = (pairs.join(singles.select(F.col("name").alias("name_a"), F.col("n").alias("n_a")), "name_a")
+            .join(singles.select(F.col("name").alias("name_b"), F.col("n").alias("n_b")), "name_b"))
+    return both.select("name_a", "name_b", "posts", (
+        F.col("posts") / (F.col("n_a") + F.col("n_b") - F.col("posts"))).alias("similarity"))
+
+
+def mention_follower_divergence(spark: SparkSession, folder: str,
+                                as_of: str = "2026-03-16 00:00:00") -> DataFrame:
+    """Whose mentions outgrew their followers: the last day against the day before.
+
+    ``divergence`` is the growth of mentions over that of followers.  Artists
+    without mentions or followers on either day are left out.
+    """
+    ago = F.floor((F.unix_seconds(instant(as_of)) - F.unix_seconds("time") - 1) / 86_400)
+
+    counts = hourly_mentions(spark, folder).withColumn("ago", ago).where("ago between 0 and 1")
+    mentions = counts.groupBy("name").agg(
+        F.sum(F.when(F.col("ago") == 1, F.col("count"))).alias("mentions_before"),
+        F.sum(F.when(F.col("ago") == 0, F.col("count"))).alias("mentions"))
+    audience = hourly_followers(spark, folder).withColumn("ago", ago).where("ago between 0 and 1")
+    followers = audience.groupBy("name").agg(
+        F.max(F.when(F.col("ago") == 1, F.col("followers"))).alias("followers_before"),
+        F.max(F.when(F.col("ago") == 0, F.col("followers"))).alias("followers"))
+    rows = mentions.join(followers, "name").where(
+        "mentions > 0 and mentions_before > 0 and followers > 0 and followers_before > 0")
+    rows = rows.withColumns({"mention_ratio": F.col("mentions") / F.col("mentions_before"),
+                             "follower_ratio": F.col("followers") / F.col("followers_before")})
+    return rows.select("name", "mentions_before", "mentions", "followers_before", "followers", "mention_ratio",
+                       "follower_ratio", (F.col("mention_ratio") / F.col("follower_ratio")).alias("divergence"))

@@ -7,7 +7,7 @@ streaming package runs the same plans incrementally.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunepulse.functions.times import bucket_start, stamp_processing_time
@@ -30,8 +30,14 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, TOPIC_MESSAGES)
 
 
-def _mentions(spark: SparkSession, folder: str) -> DataFrame:
-    return mention_posts(_messages(spark, folder), match_terms(spark, folder))
+def _mentions(spark: SparkSession, folder: str, within: Column | None = None) -> DataFrame:
+    return mention_posts(_messages(spark, folder), match_terms(spark, folder), within)
+
+
+def _minute_within(as_of: str, span: str) -> Column:
+    """Whether a post's minute starts in the ``span`` before ``as_of``."""
+    minute = F.date_trunc("minute", "time")
+    return (minute >= instant(as_of) - F.expr(f"INTERVAL {span}")) & (minute < instant(as_of))
 
 
 # --------------------------------------------------------------------------
@@ -180,7 +186,8 @@ def top_artists_by_genre_from_topic(spark: SparkSession, folder: str, genre: str
     """
     at = instant(as_of)
     members = members_of(table(spark, folder, GENRE_LISTS), genre)
-    minutes = mention_audience_join_batch(spark, folder)
+    counts = mention_counts(_mentions(spark, folder, _minute_within(as_of, span)), "1 minute")
+    minutes = counts.join(minute_followers(spark, folder), ["name", "time"])
     rows = lookback(minutes, at, span).join(members, "name", "left_semi")
     return top_k(totals_with_latest_followers(rows), k).select("rank", "name", "count", "followers")
 
@@ -196,11 +203,6 @@ def hourly_followers(spark: SparkSession, folder: str) -> DataFrame:
         "name", "time", "followers")
 
 
-def second_mentions(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-second mention series per artist from the topic."""
-    return mention_counts_batch(spark, folder, "1 second")
-
-
 def _in_span(df: DataFrame, as_of: str, hours: int) -> DataFrame:
     return lookback(df, instant(as_of), f"{hours} HOURS")
 
@@ -224,7 +226,8 @@ def live_series_from_topic(spark: SparkSession, folder: str, name: str | None =
     """
     if name is None:
         name = dictionary_line(spark, folder, LIVE_ARTIST_LINE)
-    posts = lookback(_mentions(spark, folder), instant(as_of), span).where(F.col("name") == F.lit(name))
+    recent = _mentions(spark, folder, _minute_within(as_of, f"{span} 1 MINUTE"))
+    posts = lookback(recent, instant(as_of), span).where(F.col("name") == F.lit(name))
     return mention_counts(posts, "1 second").select("time", "count")
 
 
