@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunepulse.llm.words import WordTable
+from tunepulse.llm.words import WordTable, kept
 
 #: Split pattern published with the rank files.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -142,18 +142,6 @@ class Codec:
         return [(b"".join(map(ids, numbers)), b"".join(map(pieces, numbers))) for numbers in found]
 
 
-_codecs: dict[int, Codec] = {}
-
-
-def codec(ranks: dict[bytes, int]) -> Codec:
-    """This Python worker's codec; a reused worker keeps its vocabulary and words."""
-    key = hash(frozenset(ranks.items()))
-    if key not in _codecs:
-        _codecs.clear()
-        _codecs[key] = Codec(ranks)
-    return _codecs[key]
-
-
 def encoded(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id",
             text: str = "text") -> DataFrame:
     """``key``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of every document.
@@ -165,7 +153,7 @@ def encoded(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id",
     """
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        own = codec(ranks)
+        own = kept(hash(frozenset(ranks.items())), lambda: Codec(ranks))
         for texts in batches:
             rows = []
             for at in range(0, len(texts), TEXTS_AT_ONCE):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tunepulse.llm.cutting_stock import cut_patterns
 from tunepulse.llm.frames import numbered, saved
-from tunepulse.llm.words import WordTable
+from tunepulse.llm.words import WordTable, kept
 
 #: Lengths are planned in steps of this many tokens.
 STEP = 8
@@ -30,7 +30,6 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.path = path
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.words = WordTable(self._learn, REMEMBERED)
@@ -60,22 +59,12 @@ class WordTokenizer:
         return [b"".join(map(ids, numbers)) for numbers in found]
 
 
-_tokenizers: list[WordTokenizer] = []
-
-
-def word_tokenizer(path: str) -> WordTokenizer:
-    """This Python worker's tokenizer; a reused worker keeps the words it has encoded."""
-    if not _tokenizers or _tokenizers[0].path != path:
-        _tokenizers[:] = [WordTokenizer(path)]
-    return _tokenizers[0]
-
-
 def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, key: str,
            text: str) -> DataFrame:
     """Documents cut where they fill a sequence: start, length and CRC-32 of each piece's ids."""
     @F.pandas_udf("doc_tokens long, lengths array<int>, crcs array<long>")
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        own, end = word_tokenizer(tokenizer), np.array([end_id], "<u4").tobytes()
+        own, end = kept(tokenizer, lambda: WordTokenizer(tokenizer)), np.array([end_id], "<u4").tobytes()
         for texts in batches:
             rows = []
             for at in range(0, len(texts), 1024):

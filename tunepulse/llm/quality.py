@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunepulse.llm.frames import saved
+from tunepulse.llm.words import release
 
 #: Hash buckets of the model.
 BUCKETS = 1 << 18
@@ -83,7 +84,12 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     chosen = (labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
               .select(F.col(key).alias("_key"), F.col(label).cast("int").alias("_label"))
               .orderBy(F.xxhash64("_key"), "_key").limit(rows))
-    hashed = F.pandas_udf(lambda texts: pd.Series([features(x) for x in texts]), "array<int>")
+
+    @F.pandas_udf("array<int>")
+    def hashed(texts: pd.Series) -> pd.Series:
+        release()
+        return pd.Series([features(x) for x in texts])
+
     sample = saved(docs.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(
         "_key", "_label", hashed(F.col(text).cast("binary")).alias("buckets")), "quality-sample")
 
@@ -101,6 +107,7 @@ def probability(text: Column, weights: np.ndarray) -> Column:
     """The ``score`` of a text column; null texts score like empty ones."""
     @F.pandas_udf("double")
     def scores(texts: pd.Series) -> pd.Series:
+        release()
         return pd.Series([score(x, weights) for x in texts], dtype="float64")
 
     return scores(text.cast("binary"))

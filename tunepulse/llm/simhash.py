@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tunepulse.llm.components import components
 from tunepulse.llm.frames import saved
+from tunepulse.llm.words import release
 
 HASH_SEED = 42
 #: Reference fingerprints of the distance table.
@@ -46,6 +47,7 @@ def fingerprints(docs: DataFrame, key: str, text: str, shingle: int) -> DataFram
     """``id`` and ``fingerprint`` (long) of every document."""
     @F.pandas_udf("long")
     def hashed(texts: pd.Series) -> pd.Series:
+        release()
         return pd.Series([fingerprint(x, shingle) for x in texts], dtype="int64")
 
     return docs.select(F.col(key).alias("id"), hashed(F.col(text).cast("binary")).alias("fingerprint"))

@@ -6,6 +6,25 @@ from collections import defaultdict
 from collections.abc import Callable
 from itertools import count, islice
 
+_kept: dict = {}
+
+
+def kept(key, make: Callable):
+    """``make()``, kept for this worker's later tasks until another key or :func:`release` frees it.
+
+    Spark reuses Python workers, so a vocabulary and its words outlive a task.
+    One worker holds one of them at a time.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
+def release() -> None:
+    """Free what :func:`kept` holds; operators without a vocabulary call it to have the memory."""
+    _kept.clear()
+
 
 class WordTable:
     """Numbers words in order of first sight and keeps what ``learn`` returns for them.
