@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunepulse.llm.frames import saved
 
 
+def local_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within one task's block of ``count`` items: the smallest index linked with each, over any path."""
+    root = np.arange(count)
+    while True:
+        low = root.copy()
+        np.minimum.at(low, left, root[right])
+        np.minimum.at(low, right, root[left])
+        low = low[low]
+        if (low == root).all():
+            return root
+        root = low
+
+
 def _toward_smallest(links: DataFrame, node: str, other: str, label: str) -> DataFrame:
     """Rows (``node``, ``low``): the smallest of each node and its neighbours.
 

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunepulse.llm.components import components
+from tunepulse.llm.components import components, local_roots
 from tunepulse.llm.frames import saved
 from tunepulse.llm.hnsw import Graph
 
@@ -79,18 +79,6 @@ def close_pairs(graph: Graph, queries: np.ndarray, least: float) -> tuple[np.nda
     return np.append(query, full[wide_query]), np.append(found[query, column], wide_vector)
 
 
-def _local_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    root = np.arange(count)
-    while True:
-        low = root.copy()
-        np.minimum.at(low, left, root[right])
-        np.minimum.at(low, right, root[left])
-        low = low[low]
-        if (low == root).all():
-            return root
-        root = low
-
-
 def _verified(query_rows: np.ndarray, rows: np.ndarray, pairs: tuple[np.ndarray, np.ndarray],
               least: float) -> tuple[np.ndarray, np.ndarray]:
     query, vector = pairs
@@ -113,7 +101,7 @@ def _build(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     both = np.unique(np.concatenate([left * len(ids) + right, right * len(ids) + left]))
     left, right = both // len(ids), both % len(ids)
     links = np.bincount(left, weights=copies[right], minlength=len(ids)).astype(np.int64)
-    roots = ids[_local_roots(len(ids), left, right)]
+    roots = ids[local_roots(len(ids), left, right)]
     shard = pickle.dumps((graph, vectors, copies, roots), protocol=5)
     return pd.DataFrame({"shard": [rows["shard"].iloc[0]], "graph": [shard], "ids": [ids],
                          "links": [links], "roots": [roots]})

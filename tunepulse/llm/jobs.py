@@ -36,7 +36,7 @@ def _tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _byte_ranks(spark: SparkSession) -> dict[bytes, int]:
+def _byte_ranks() -> dict[bytes, int]:
     with open(_tokenizer_file("byte_bpe_multi_50k.tiktoken"), "rb") as lines:
         return byte_bpe.read_ranks(lines.readlines())
 
@@ -57,7 +57,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: pre-tokens and tokens of its most probable unigram segmentation."""
     return token_counts.token_counts(_table(spark, folder, "documents"),
-                                     token_counts.rank_scores(_byte_ranks(spark)))
+                                     token_counts.rank_scores(_byte_ranks()))
 
 
 def packed_documents(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:
@@ -68,7 +68,7 @@ def packed_documents(spark: SparkSession, folder: str, docs: DataFrame | None =
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the number and digest of its byte-level BPE ids, and of their decoding."""
-    return byte_bpe.encoded(_table(spark, folder, "documents"), _byte_ranks(spark))
+    return byte_bpe.encoded(_table(spark, folder, "documents"), _byte_ranks())
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunepulse.llm.components import components
+from tunepulse.llm.components import components, local_roots
 from tunepulse.llm.frames import saved
 from tunepulse.llm.words import release
 
@@ -89,19 +89,6 @@ def linked_pairs(values: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]
     return left[close], right[close]
 
 
-def _roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The smallest index linked with each index."""
-    root = np.arange(count)
-    while True:
-        low = root.copy()
-        np.minimum.at(low, left, root[right])
-        np.minimum.at(low, right, root[left])
-        low = low[low]
-        if (low == root).all():
-            return root
-        root = low
-
-
 def _links(batches: Iterator[pd.DataFrame], bits: int) -> Iterator[pd.DataFrame]:
     """Links of each block to its smallest ids; a block's rows arrive one after another."""
     names = ["mask", "shared", "low_slice", "high_slice"]
@@ -111,7 +98,7 @@ def _links(batches: Iterator[pd.DataFrame], bits: int) -> Iterator[pd.DataFrame]
         rows = rows.drop_duplicates("id").sort_values("id")
         ids = rows["id"].to_numpy()
         left, right = linked_pairs(rows["fingerprint"].to_numpy().view(np.uint64), bits)
-        root = _roots(len(ids), left, right) if len(left) else np.arange(len(ids))
+        root = local_roots(len(ids), left, right) if len(left) else np.arange(len(ids))
         tied = root != np.arange(len(ids))
         return pd.DataFrame({"a": ids[tied], "b": ids[root[tied]]})
 
