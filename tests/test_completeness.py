@@ -18,6 +18,7 @@ from tunepulse.operators.stats import least_squares
 from tunepulse.operators.store import stored_table
 from tunepulse.plans import analytics_jobs, ingest_jobs, topic_jobs
 from tunepulse.sources.files import read_archive
+from tunepulse.sources.sinks import compact_keyed, read_current, read_keyed
 from tunepulse.streaming import keyed_jobs
 from tunepulse.streaming.archive import stream_archive_backfill
 from tunepulse.streaming.jobs import stream_mention_counts
@@ -95,7 +96,7 @@ def test_publishing_again_adds_nothing(spark, scratch_dir):
     _archive(folder, [(1, _tweet("vexa one")), (2, _tweet("two"))])
     for _ in range(2):
         ingest_jobs.archive_backfill(spark, folder, publish_to=topic)
-    assert spark.read.parquet(topic).count() == 2
+    assert read_current(spark, topic).count() == 2
 
 
 def test_raw_files_keep_blank_lines_and_odd_names(spark, scratch_dir):

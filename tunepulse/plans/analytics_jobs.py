@@ -21,7 +21,8 @@ from tunepulse.plans.topic_jobs import (hourly_followers, hourly_mentions,
 from tunepulse.sources.tables import STATUS_RECORDS, TOPIC_MESSAGES
 
 
-def _tagged_statuses(spark: SparkSession, folder: str) -> DataFrame:
+def tagged_statuses(spark: SparkSession, folder: str) -> DataFrame:
+    """Live statuses that mention a tracked artist, each once: status_id, user_id, time, name."""
     terms = match_terms(spark, folder)
     s = decode_statuses(table(spark, folder, STATUS_RECORDS)).where(F.col("reason").isNull())
     s = s.select("status_id", "user_id", "time", first_term(F.col("text"), terms).alias("name"))
@@ -30,7 +31,7 @@ def _tagged_statuses(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_authors_per_artist(spark: SparkSession, folder: str) -> DataFrame:
     """Exact posts and distinct authors per artist and hour of the live feed."""
-    s = _tagged_statuses(spark, folder)
+    s = tagged_statuses(spark, folder)
     return s.groupBy("name", F.date_trunc("hour", "time").alias("time")).agg(
         F.count(F.lit(1)).alias("posts"), F.count_distinct("user_id").alias("authors"))
 
@@ -41,7 +42,7 @@ def approx_distinct_authors(spark: SparkSession, folder: str, rsd: float = 0.01)
     Authors are counted with a HyperLogLog++ sketch per group, whose size is
     fixed by ``rsd`` however many posts a group has.
     """
-    s = _tagged_statuses(spark, folder)
+    s = tagged_statuses(spark, folder)
     return s.groupBy("name", F.date_trunc("hour", "time").alias("time")).agg(
         F.count(F.lit(1)).alias("posts"),
         F.approx_count_distinct("user_id", rsd).alias("authors"))

@@ -11,16 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunepulse.functions.json_members import parse_members, string_value, to_json_message
-from tunepulse.functions.matching import mentions_any
+from tunepulse.functions.matching import first_term, mentions_any
 from tunepulse.functions.text import ascii_fold, name_key
 from tunepulse.functions.times import format_time, parse_post_time, shift_hours
 from tunepulse.operators.dedupe import once_per
 from tunepulse.operators.feeds import (LINE_KEY, archive_posts, archive_rejects, decode_polls,
                                        decode_posts, decode_snapshots, decode_statuses,
                                        first_statuses, poll_snapshots, read_posts, rejected)
-from tunepulse.operators.counting import audience_rollup
-from tunepulse.plans.common import keyword_terms, table
-from tunepulse.sources.sinks import feed_id, publish, write_rejects
+from tunepulse.operators.counting import audience_rollup, mention_counts
+from tunepulse.plans.common import keyword_terms, match_terms, table
+from tunepulse.sources.sinks import feed_id, publish, read_current, write_rejects, write_version
 from tunepulse.sources.tables import (SEARCH_RESPONSES, STATUS_RECORDS, TOPIC_MESSAGES,
                                       TWEET_ARCHIVE)
 
@@ -177,14 +177,15 @@ def audience_snapshot_ingest(spark: SparkSession, folder: str, publish_to: str |
     return snaps
 
 
-def _keyed_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+def keyed_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Follower snapshots of the polls under their artist key; unnamed ones are dropped."""
     snaps = poll_snapshots(table(spark, folder, SEARCH_RESPONSES))
     return snaps.withColumn("name", name_key(F.col("name"))).where(F.col("name").isNotNull())
 
 
 def artist_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Each artist's most recent follower count, popularity and link."""
-    snaps = _keyed_snapshots(spark, folder)
+    snaps = keyed_snapshots(spark, folder)
     # Latest poll first; ties go to the larger followers (NULL lowest), then
     # to the smaller query, which min_by over the reversed order picks.
     order = F.struct((-F.unix_micros("polled_at")).alias("t"), F.col("followers").isNull().alias("n"),
@@ -196,7 +197,7 @@ def artist_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def audience_rollup_polls(spark: SparkSession, folder: str, width: str = "1 minute") -> DataFrame:
     """Per-minute follower and popularity maxima per artist from the polls."""
-    snaps = _keyed_snapshots(spark, folder).withColumn("time", F.col("polled_at"))
+    snaps = keyed_snapshots(spark, folder).withColumn("time", F.col("polled_at"))
     return audience_rollup(snaps, width).select("name", "time", "followers", "popularity", "samples")
 
 
@@ -257,7 +258,14 @@ def ingest_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_backfill(spark: SparkSession, output: str) -> DataFrame:
     """The mention table that backfills have filled: the sum over all archives."""
-    return spark.read.parquet(output).groupBy("name", "time").agg(F.sum("count").alias("count"))
+    return read_current(spark, output).groupBy("name", "time").agg(F.sum("count").alias("count"))
+
+
+def archive_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive posts that mention a tracked artist, each once: source_file, line_no, time, name."""
+    name = first_term(F.col("text"), match_terms(spark, folder))
+    posts = read_posts(table(spark, folder, TWEET_ARCHIVE)).select(*LINE_KEY, "time", name.alias("name"))
+    return once_per(posts.where(F.col("name").isNotNull()), LINE_KEY)
 
 
 def archive_mention_backfill(spark: SparkSession, folder: str, output: str | None = None,
@@ -272,18 +280,9 @@ def archive_mention_backfill(spark: SparkSession, folder: str, output: str | Non
     :func:`read_backfill` adds up the folders, so archives may share dates.
     With ``rejects_to`` the lines that are not tweets are landed with their reason.
     """
-    from tunepulse.functions.matching import first_term
-    from tunepulse.operators.counting import mention_counts
-    from tunepulse.plans.common import match_terms
-    terms = match_terms(spark, folder)
-    lines = table(spark, folder, TWEET_ARCHIVE)
-    posts = read_posts(lines).select(*LINE_KEY, "time", first_term(F.col("text"), terms).alias("name"))
-    tagged = once_per(posts.where(F.col("name").isNotNull()), LINE_KEY)
-    counts = mention_counts(tagged, width).select("name", "time", "count")
+    counts = mention_counts(archive_mentions(spark, folder), width).select("name", "time", "count")
     if output:
-        (counts.withColumns({"archive": F.lit(feed_id(folder)), "date": F.to_date("time")})
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("archive", "date").parquet(output))
+        write_version(counts.withColumn("date", F.to_date("time")), f"{output}/archive={feed_id(folder)}", ["date"])
     if rejects_to:
-        write_rejects(archive_rejects(lines), rejects_to)
+        write_rejects(archive_rejects(table(spark, folder, TWEET_ARCHIVE)), rejects_to)
     return counts

@@ -19,6 +19,7 @@ from tunepulse.operators.store import (AUDIENCE_TREND, LIVE, MENTION_TREND, RESU
                                        resolve_store, stored_table, upsert_by_count)
 from tunepulse.plans.common import (LIVE_ARTIST_LINE, REPORT_AS_OF, REPORT_GENRE,
                                     dictionary_line, instant, table)
+from tunepulse.sources.sinks import write_version
 from tunepulse.sources.tables import GENRE_LISTS, STORE_WRITES
 
 
@@ -33,13 +34,12 @@ def store_compaction(spark: SparkSession, folder: str, output: str | None = None
     """Current contents of every stored table: the last write per key wins.
 
     With ``output``, the tables are also written there partitioned by table
-    and date; rewriting the same writes leaves the files' contents unchanged.
+    and date, as a version that replaces the one before.
     """
     current = resolve_store(table(spark, folder, STORE_WRITES)).select(
         "table_name", "name", "time", "count", "followers", "written_at")
     if output:
-        (current.withColumn("date", F.to_date("time"))
-         .write.mode("overwrite").partitionBy("table_name", "date").parquet(output))
+        write_version(current.withColumn("date", F.to_date("time")), output, ["table_name", "date"])
     return current
 
 

@@ -39,14 +39,27 @@ def read_genre_map(spark: SparkSession, path: str) -> DataFrame:
 def read_archive(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Archive files of one tweet per line: columns value, source_file, line_no.
 
+    Folders are searched with all their subfolders.
+    """
+    return numbered_lines(raw_lines(spark.read.option("recursiveFileLookup", True).text(path)))
+
+
+def raw_lines(text: DataFrame) -> DataFrame:
+    """What :func:`numbered_lines` needs of Spark's text source, read as a batch or as a stream."""
+    # The source gives percent-encoded paths; a plus sign stands for itself there.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return text.select("value", path.alias("source_file"), F.col("_metadata.file_block_start").alias("block"))
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Lines with their 1-based place in their file: columns value, source_file, line_no.
+
     Spark's text reader splits large files into blocks.  Lines are numbered
     within their block, and each block starts after the lines of the blocks
     before it, so no task holds a whole file.
     """
     block = ["source_file", "block"]
-    lines = spark.read.text(path).select(
-        "value", F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("seq"))
+    lines = lines.withColumn("seq", F.monotonically_increasing_id())
     starts = (lines.groupBy(*block).agg(F.count(F.lit(1)).alias("lines"))
               .withColumn("before", F.sum("lines").over(Window.partitionBy("source_file").orderBy("block"))
                           - F.col("lines")).drop("lines"))

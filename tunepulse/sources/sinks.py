@@ -1,9 +1,13 @@
 """Sinks: keyed tables, topics, reject sets and dictionary lists.
 
-Keyed tables hold the results of the jobs.  A streaming job hands
-each micro-batch to :func:`keyed_batch_writer`, which overwrites that batch's
-own partition; a retried batch therefore rewrites the same files and changes
-nothing.  Readers resolve the newest value per key with :func:`read_keyed`.
+No sink overwrites or deletes a file.  :func:`write_version` puts each
+result into a new version folder, and :func:`read_current` reads the newest
+finished one, so a rerun or a retried batch replaces what it wrote before, and
+a run that stops half-way leaves the table as it was.  Old versions stay until
+an operator of the cluster removes them.
+
+Keyed tables hold the results of the streaming jobs: every micro-batch is a
+part of its own, and :func:`read_keyed` resolves the newest value per key.
 """
 
 from __future__ import annotations
@@ -16,17 +20,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "batch_id"
+VERSION_COLUMN = "version"
 
 
-def keyed_batch_writer(path: str, extra_partitions: Sequence[str] = ()):
+def _folders(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """Paths below ``root`` that match a pattern."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+    return [found.getPath().toString() for found in fs.globStatus(path(path(root), pattern)) or []]
+
+
+def write_version(rows: DataFrame, target: str, partition_by: Sequence[str] = (), fmt: str = "parquet",
+                  options: dict[str, str] | None = None) -> None:
+    """Write ``rows`` as the next version of the table, or part of a table, at ``target``."""
+    taken = [int(f.rsplit("=", 1)[1]) for f in _folders(rows.sparkSession, target, f"{VERSION_COLUMN}=*")]
+    (rows.write.format(fmt).options(**(options or {})).partitionBy(*partition_by)
+     .save(f"{target}/{VERSION_COLUMN}={max(taken, default=0) + 1:08d}"))
+
+
+def read_current(spark: SparkSession, target: str, fmt: str = "parquet",
+                 schema: StructType | None = None) -> DataFrame:
+    """The newest finished version of a table, or of each of its parts (``target/<part>=<value>``).
+
+    ``schema`` gives a table its columns when nothing has been written yet.
+    """
+    newest: dict[str, str] = {}
+    for pattern in (f"{VERSION_COLUMN}=*/_SUCCESS", f"*/{VERSION_COLUMN}=*/_SUCCESS"):
+        for marker in sorted(_folders(spark, target, pattern)):
+            folder = marker.rsplit("/", 1)[0]
+            newest[folder.rsplit("/", 1)[0]] = folder
+    if not newest and schema is not None:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.format(fmt).option("basePath", target)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(sorted(newest.values())).drop(VERSION_COLUMN)
+
+
+def keyed_batch_writer(path: str):
     """A ``foreachBatch`` function writing each batch to ``path/batch_id=N``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COLUMN, *extra_partitions)
-         .parquet(path))
+        write_version(batch, f"{path}/{BATCH_COLUMN}={batch_id}")
 
     return write
 
@@ -53,9 +88,9 @@ def read_keyed(spark: SparkSession, path: str, keys: Sequence[str],
     ``schema`` (the rows' schema, without the batch column) gives the empty
     table its columns when no batch has written a row yet.
     """
-    if schema is not None and not has_files(spark, path):
-        return spark.createDataFrame([], schema)
-    table = spark.read.parquet(path)
+    table = read_current(spark, path, schema=schema)
+    if BATCH_COLUMN not in table.columns:
+        return table
     values = [c for c in table.columns if c not in keys and c != BATCH_COLUMN]
     # A batch writes each key at most once, so taking every value column from
     # the key's newest batch gives that batch's whole row.
@@ -65,8 +100,7 @@ def read_keyed(spark: SparkSession, path: str, keys: Sequence[str],
 
 def compact_keyed(spark: SparkSession, path: str, keys: Sequence[str], target: str) -> None:
     """Write the resolved contents of a keyed table to ``target`` as one batch."""
-    (read_keyed(spark, path, keys).withColumn(BATCH_COLUMN, F.lit(0).cast("bigint"))
-     .write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(target))
+    write_version(read_keyed(spark, path, keys), f"{target}/{BATCH_COLUMN}=0")
 
 
 def feed_id(name: str) -> str:
@@ -81,25 +115,23 @@ def publish(messages: DataFrame, target: str, fmt: str = "parquet",
     With ``fmt="kafka"`` the rows go to the topic named in ``options``
     (``kafka.bootstrap.servers``, ``topic``); the connector must be on the
     class path.  Any other format lands the messages as files at ``target``,
-    in a partition of their ``feed``; publishing a feed again replaces them.
+    in a part of their ``feed``; publishing a feed again replaces them.
     """
     if fmt == "kafka":
         messages.select("value").write.format("kafka").options(**(options or {})).save()
     else:
-        (messages.select("value", F.lit(feed_id(feed)).alias("feed")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("feed")
-         .format(fmt).options(**(options or {})).save(target))
+        write_version(messages.select("value"), f"{target}/feed={feed_id(feed)}", fmt=fmt, options=options)
 
 
 def write_rejects(rejects: DataFrame, target: str) -> None:
     """Land set-aside records with their reason, partitioned by reason."""
-    rejects.write.mode("overwrite").partitionBy("reason").parquet(target)
+    write_version(rejects, target, ["reason"])
 
 
 def write_name_lists(names: DataFrame, target: str) -> None:
     """Write the as-written, lower-case and upper-case name lists.
 
-    One text folder per variant under ``target`` (``variant=name``,
+    One text folder per variant under the version folder (``variant=name``,
     ``variant=name_lower``, ``variant=name_upper``), one name per line, each
     sorted ascending across its files.
     """
@@ -108,5 +140,5 @@ def write_name_lists(names: DataFrame, target: str) -> None:
         F.struct(F.lit("name_lower").alias("variant"), F.col("name_lower").alias("value")),
         F.struct(F.lit("name_upper").alias("variant"), F.col("name_upper").alias("value")),
     )).alias("r")).select("r.variant", "r.value")
-    (long.repartitionByRange("variant", "value").sortWithinPartitions("variant", "value")
-     .write.mode("overwrite").partitionBy("variant").text(target))
+    ordered = long.repartitionByRange("variant", "value").sortWithinPartitions("variant", "value")
+    write_version(ordered, target, ["variant"], "text")

@@ -2,39 +2,32 @@
 
 Spark's file source records in its checkpoint which files it has handed to
 a micro-batch, so a stopped backfill resumes with the first unfinished file
-and never publishes a finished file twice.  Each micro-batch re-reads its
-own files to number their lines, decodes them exactly as the batch
-backfill does, and overwrites its own partition of the published messages
-and of the rejects, so a retried batch changes nothing.
+and never publishes a finished file twice.  Each micro-batch numbers the
+lines of its files, decodes them exactly as the batch backfill does, and
+writes its own part of the published messages and of the rejects; a retried
+batch replaces its part.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunepulse.functions.times import parse_live_time
 from tunepulse.operators.feeds import archive_posts, archive_rejects
 from tunepulse.plans.ingest_jobs import encode_posts
-from tunepulse.sources.files import read_archive
+from tunepulse.sources.files import numbered_lines, raw_lines
+from tunepulse.sources.sinks import keyed_batch_writer, read_current
 from tunepulse.streaming.runner import StreamReport, finish
 
 
-def _batch_writer(spark: SparkSession, publish_to: str, rejects_to: str):
+def _batch_writer(publish_to: str, rejects_to: str):
+    publish, reject = keyed_batch_writer(publish_to), keyed_batch_writer(rejects_to)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The batch's file names only; bounded by the files per trigger.
-        # Spark gives them percent-encoded, and reads plain paths.
-        files = [unquote(r[0]) for r in batch.select("source_file").distinct().collect()]
-        if not files:
-            return
-        lines = read_archive(spark, files)
-        posts = encode_posts(archive_posts(lines)).withColumn("batch_id", F.lit(batch_id))
-        (posts.select("batch_id", "source_file", "line_no", "value").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(publish_to))
-        (archive_rejects(lines).select(F.lit(batch_id).alias("batch_id"), "source_file", "line_no", "reason")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(rejects_to))
+        lines = numbered_lines(batch)
+        publish(encode_posts(archive_posts(lines)).select("source_file", "line_no", "value"), batch_id)
+        reject(archive_rejects(lines), batch_id)
 
     return write
 
@@ -44,12 +37,19 @@ def stream_archive_backfill(spark: SparkSession, archive_path: str, publish_to:
                             files_per_trigger: int = 100) -> StreamReport:
     """Backfill every archive file not yet done, then stop.
 
-    ``archive_path`` is a folder (or glob) of archive text files, one tweet
-    per line.  Posts are landed at ``publish_to`` as JSON messages with their
-    file and line number; rejected lines at ``rejects_to`` with their reason.
+    ``archive_path`` is a folder of archive text files, one tweet per line,
+    also in subfolders.  Posts are landed at ``publish_to`` as JSON messages with
+    their file and line number; rejected lines at ``rejects_to`` with their reason.
     """
-    files = (spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
-             .text(archive_path).select(F.col("_metadata.file_path").alias("source_file")))
-    writer = (files.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(_batch_writer(spark, publish_to, rejects_to)).trigger(availableNow=True))
+    text = (spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+            .option("recursiveFileLookup", True).text(archive_path))
+    writer = (raw_lines(text).writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(_batch_writer(publish_to, rejects_to)).trigger(availableNow=True))
     return finish(spark, writer.start)
+
+
+def published_posts(spark: SparkSession, publish_to: str) -> DataFrame:
+    """The posts that backfills have published: source_file, line_no, text, time."""
+    message = F.from_json("value", "text string, time string")
+    return (read_current(spark, publish_to).withColumn("message", message)
+            .select("source_file", "line_no", "message.text", parse_live_time(F.col("message.time")).alias("time")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tunepulse.plans.analytics_jobs import mention_spikes
 from tunepulse.plans.common import match_terms
 from tunepulse.session import run_folder, use_utc
-from tunepulse.sources.sinks import read_keyed
+from tunepulse.sources.sinks import read_current, read_keyed
 from tunepulse.streaming.jobs import (LATENESS, message_stream, stream_audience,
                                       stream_mention_audience, stream_mention_counts, stream_rejects)
 from tunepulse.streaming.runner import StreamReport, emit_once, run_keyed
@@ -44,7 +44,7 @@ def rejected_messages_stream(spark: SparkSession, folder: str, workdir: str | No
 
 def reject_counts(spark: SparkSession, workdir: str) -> DataFrame:
     """Rejected messages per batch and reason of a :func:`rejected_messages_stream` job."""
-    return spark.read.parquet(f"{workdir}/table").groupBy("batch_id", "topic", "reason").agg(
+    return read_current(spark, f"{workdir}/table").groupBy("batch_id", "topic", "reason").agg(
         F.count(F.lit(1)).alias("messages"))
 
 
