@@ -10,8 +10,10 @@ enforce a stated limit before building it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import ahocorasick
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,3 +52,25 @@ def mentions_any(text: Column, terms: Sequence[str]) -> Column:
         return F.lit(False)
     arr = _terms_literal(terms)
     return _bound_lower(text, lambda low: F.exists(arr, lambda t: F.contains(low, t)))
+
+
+def terms_of_long_list(text: Column, terms: Sequence[str]) -> Column:
+    """All terms contained in the lower-cased text, each once, in no order; for thousands of terms.
+
+    Testing term by term costs as much as the list is long.  Here each task
+    builds an Aho-Corasick automaton, which reads a text once however many
+    terms there are.  Empty for NULL text.
+    """
+    if not terms:
+        return F.array().cast("array<string>")
+
+    @F.pandas_udf("array<string>")
+    def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        automaton = ahocorasick.Automaton()
+        for term in terms:
+            automaton.add_word(term, term)
+        automaton.make_automaton()
+        for texts in batches:
+            yield pd.Series([list({term for _, term in automaton.iter(t or "")}) for t in texts], dtype=object)
+
+    return found(F.lower(text))
