@@ -18,7 +18,7 @@ from tunepulse.operators.stats import least_squares
 from tunepulse.operators.store import stored_table
 from tunepulse.plans import analytics_jobs, ingest_jobs, topic_jobs
 from tunepulse.sources.files import read_archive
-from tunepulse.sources.sinks import compact_keyed, read_current, read_keyed
+from tunepulse.sources.sinks import compact_keyed, keyed_batch_writer, read_current, read_keyed, write_version
 from tunepulse.streaming import keyed_jobs
 from tunepulse.streaming.archive import stream_archive_backfill
 from tunepulse.streaming.jobs import stream_mention_counts
@@ -99,6 +99,22 @@ def test_publishing_again_adds_nothing(spark, scratch_dir):
     assert read_current(spark, topic).count() == 2
 
 
+def test_versions_replace_and_compaction_keeps_the_newest_rows(spark, scratch_dir):
+    target, schema = f"{scratch_dir}/table", "name string, count long"
+    for count in (1, 2):
+        write_version(spark.createDataFrame([("ash", count)], schema), target)
+    os.makedirs(f"{target}/version=00000003")  # a run that stopped before it finished
+    assert rows_of_spark(read_current(spark, target)) == [("ash", 2)]
+    write_version(spark.createDataFrame([("ash", 4)], schema), target)
+    assert rows_of_spark(read_current(spark, target)) == [("ash", 4)]
+
+    write = keyed_batch_writer(f"{scratch_dir}/keyed")
+    for batch, rows in enumerate([[("ash", 1), ("nova", 1)], [("ash", 7)]]):
+        write(spark.createDataFrame(rows, schema), batch)
+    compact_keyed(spark, f"{scratch_dir}/keyed", ["name"], f"{scratch_dir}/compact")
+    assert rows_of_spark(read_keyed(spark, f"{scratch_dir}/compact", ["name"])) == [("ash", 7), ("nova", 1)]
+
+
 def test_raw_files_keep_blank_lines_and_odd_names(spark, scratch_dir):
     source = f"{scratch_dir}/raw"
     os.makedirs(source)

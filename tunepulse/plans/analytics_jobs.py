@@ -7,7 +7,7 @@ alerts and next-hour forecasts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunepulse.functions.matching import first_term, terms_found
@@ -122,20 +122,19 @@ def follower_response_model(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(t, c, n) for t, c in zip(terms, coef)], schema)
 
 
-def _dense_hours(names: DataFrame, hourly: DataFrame, first: str, last: str) -> DataFrame:
-    """Every (name, hour) from ``first`` to ``last`` inclusive, missing hours as 0."""
-    hours = F.explode(F.sequence(instant(first), instant(last), F.expr("INTERVAL 1 HOUR")))
-    grid = names.select("name", hours.alias("time"))
-    return grid.join(hourly, ["name", "time"], "left").fillna(0, ["count"])
+def _median(values: Column) -> Column:
+    """Median of an array of numbers."""
+    ordered, n = F.array_sort(values), F.size(values)
+    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
 
 
 def mention_forecast_next_hour(spark: SparkSession, folder: str,
                                start: str = "2026-03-15 18:00:00", horizon: int = 6,
                                backtests: int = 4) -> DataFrame:
-    """Forecast each artist's hourly mentions for ``horizon`` hours from ``start``.
+    """Forecast each artist's hourly mentions for ``horizon`` hours (a day at most) from ``start``.
 
-    Hourly counts are made dense (hours without posts count 0 for every
-    artist with any count).  The candidates use only hours before their
+    Each artist's hourly counts before ``start`` become one array, in which
+    hours without posts count 0.  The candidates use only hours before their
     origin: the last hour, the same hour a day earlier, and the medians of the
     last 3, 6, 12 and 24 hours (medians, because accuracy is judged by
     absolute error).  Each candidate is backtested from ``backtests`` earlier
@@ -143,41 +142,29 @@ def mention_forecast_next_hour(spark: SparkSession, folder: str,
     absolute error forecasts from ``start``.  Only sums of errors reach the
     driver.
     """
-    import datetime as _dt
-    hourly = mention_counts_batch(spark, folder, "1 hour")
-    s0 = _dt.datetime.fromisoformat(start)
     # The earliest origin looks back over the longest window, a day.
-    grid_first = (s0 - _dt.timedelta(hours=24 + backtests * horizon)).isoformat(sep=" ")
-    grid_last = (s0 + _dt.timedelta(hours=horizon - 1)).isoformat(sep=" ")
-    names = hourly.select("name").distinct()
-    history = hourly.where(F.col("time") < instant(start))
-    dense = _dense_hours(names, history, grid_first, grid_last)
-    t0 = instant(start)
-    windows = {"last": 1, "med3": 3, "med6": 6, "med12": 12, "med24": 24}
+    length = 24 + backtests * horizon
+    ago = ((F.unix_seconds(instant(start)) - F.unix_seconds("time")) / 3600).cast("int")
+    known = F.collect_list(F.when(ago.between(1, length), F.struct((length - ago).alias("hour"), "count")))
+    series = mention_counts_batch(spark, folder, "1 hour").groupBy("name").agg(
+        F.map_from_entries(known).alias("known")).select("name", F.transform(
+            F.sequence(F.lit(0), F.lit(length - 1)),
+            lambda hour: F.coalesce(F.try_element_at("known", hour), F.lit(0))).alias("counts"))
 
-    def candidates(offset: int) -> DataFrame:
-        origin = t0 - F.make_dt_interval(F.lit(0), F.lit(offset))
-        hist = dense.where(F.col("time") < origin)
-        back = (F.unix_seconds(origin) - F.unix_seconds("time")) / 3600
-        agg = hist.groupBy("name").agg(*[
-            F.percentile(F.when(back <= k, F.col("count")), 0.5).alias(m) for m, k in windows.items()])
-        steps = agg.select("*", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("step"))
-        steps = steps.withColumn("time", origin + F.make_dt_interval(F.lit(0), F.col("step")))
-        day = dense.select("name", (F.col("time") + F.expr("INTERVAL 24 HOURS")).alias("time"),
-                           F.col("count").cast("double").alias("daily"))
-        return steps.join(day, ["name", "time"], "left").withColumn("origin_offset", F.lit(offset))
-
-    methods = list(windows) + ["daily"]
-    tests = candidates(horizon)
-    for k in range(2, backtests + 1):
-        tests = tests.unionByName(candidates(k * horizon))
-    scored = tests.join(dense.select("name", "time", F.col("count").alias("actual")), ["name", "time"])
-    errors = scored.agg(*[F.sum(F.abs(F.coalesce(F.col(m), F.lit(0.0)) - F.col("actual"))).alias(m)
-                          for m in methods]).collect()[0]
+    windows = {"last": 1, "med3": 3, "med6": 6, "med12": 12, "med24": 24}
+    methods = [*windows, "daily"]
+    origins = F.sequence(F.lit(24), F.lit(length), F.lit(horizon))
+    ahead = (series.select("name", "counts", F.explode(origins).alias("origin"))
+             .select("*", *(_median(F.slice("counts", F.col("origin") - k + 1, k)).alias(m) for m, k in windows.items()))
+             .select("*", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("step"))
+             .withColumn("hour", F.col("origin") + F.col("step"))
+             .withColumn("daily", F.get("counts", F.col("hour") - 24).cast("double")))
+    tests = ahead.where(F.col("origin") < length).withColumn("actual", F.get("counts", F.col("hour")))
+    errors = tests.agg(*(F.sum(F.abs(F.col(m) - F.col("actual"))).alias(m) for m in methods)).first()
     best = min(methods, key=lambda m: (errors[m] if errors[m] is not None else float("inf"), methods.index(m)))
-    ahead = candidates(0)
-    return ahead.select("name", "time",
-                        F.greatest(F.coalesce(F.col(best).cast("double"), F.lit(0.0)), F.lit(0.0)).alias("forecast"))
+    return ahead.where(F.col("origin") == length).select(
+        "name", (instant(start) + F.make_dt_interval(F.lit(0), F.col("step"))).alias("time"),
+        F.col(best).alias("forecast"))
 
 
 def mention_spikes(counts: DataFrame, min_count: int = 5, factor: float = 3.0) -> DataFrame:
