@@ -110,6 +110,33 @@ def test_inner_and_left_join_streams(spark, scratch_dir):
     assert rows_of_spark(left) == [("ash", minute, 1, None), ("nova", minute, 2, 12)]
 
 
+def test_unordered_part_files_lose_no_message(spark, scratch_dir):
+    # Made-up posts for the test: one file an hour, the newest hour first.
+    table = os.path.join(scratch_dir, "topic_messages.parquet")
+    os.makedirs(table)
+    _dictionary(scratch_dir, ["nova"])
+    hours = 2010
+    for i in range(hours):
+        _land(table, f"part-{i:05d}.parquet", [_post(i, 60 * (hours - i), "nova")])
+        os.utime(os.path.join(table, f"part-{i:05d}.parquet"), (1_700_000_000 + i,) * 2)
+    counts = keyed_jobs.mention_trend_stream_1h(spark, scratch_dir)
+    assert counts.agg(F.count("*"), F.sum("count")).first() == (hours, hours)
+
+
+def test_files_in_order_of_time_can_be_read_one_by_one(spark, scratch_dir):
+    # Made-up posts for the test: names against the order of time, which modification times follow.
+    table = os.path.join(scratch_dir, "topic_messages.parquet")
+    os.makedirs(table)
+    for i in range(4):
+        path = f"part-{9 - i}.parquet"
+        _land(table, path, [_post(i, 600 * i, "nova")])
+        os.utime(os.path.join(table, path), (1_700_000_000 + i,) * 2)
+    stream = stream_mention_counts(message_stream(spark, scratch_dir, files_per_trigger=1), ["nova"], "1 hour")
+    report = run_keyed(stream, os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "c"))
+    assert report.batches >= 4 and report.dropped_late == 0
+    assert read_keyed(spark, os.path.join(scratch_dir, "t"), ["name", "time"]).count() == 4
+
+
 def test_retried_batch_changes_nothing(spark, scratch_dir):
     path = os.path.join(scratch_dir, "table")
     write = keyed_batch_writer(path)

@@ -26,13 +26,17 @@ LATENESS = "6 hours"
 
 
 def message_stream(spark: SparkSession, folder: str | None = None, fmt: str = "files",
-                   options: dict[str, str] | None = None, files_per_trigger: int = 1000) -> DataFrame:
+                   options: dict[str, str] | None = None,
+                   files_per_trigger: int | None = None) -> DataFrame:
     """Topic messages as a stream, with the Kafka source's columns.
 
     ``fmt="kafka"`` subscribes to the posts and snapshot topics (the
     connector must be on the class path and ``options`` must name the
-    brokers); the default reads landed message files from ``folder``, so many
-    per micro-batch that a backlog is worked off in bounded steps.
+    brokers); the default reads landed message files from ``folder``, a whole
+    backlog as one micro-batch.  The watermark moves between micro-batches, and
+    the part files of a table are in no order of time, so splitting them would
+    drop older rows as late.  Pass ``files_per_trigger`` only for files whose
+    modification times follow the times of their messages.
     Message volume per batch is observed as the metric ``volume``.
     """
     if fmt == "kafka":
