@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 
+from tunepulse.llm import embedding_dedup
 from tunepulse.llm.components import components
 from tunepulse.llm.embedding_dedup import near_vectors
 from tunepulse.llm.url_filter import Rule, judged
@@ -50,6 +54,29 @@ def test_vectors_match_all_pairs(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_a_dense_group_is_linked_in_bounded_memory():
+    rng = np.random.default_rng(4)
+    group = rng.normal(size=24) + rng.normal(scale=0.25, size=(5000, 24))
+    vectors = np.vstack([group, rng.normal(size=(500, 24))])
+    copies = rng.integers(1, 4, len(vectors))
+    rows = pd.DataFrame({"shard": "24/0", "id": np.arange(len(vectors)), "copies": copies,
+                         "embedding": list(vectors)})
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    weights, pairs = near @ copies, int(near.sum())
+    tracemalloc.start()
+    built = embedding_dedup._build(rows, 0.9)
+    found = embedding_dedup._search(built, rows.iloc[::2], 0.9)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pairs > 20_000_000 and peak < 16 * pairs, (pairs, peak)
+    links, roots = built["links"].iloc[0], built["roots"].iloc[0]
+    assert (links == weights - copies).all()
+    assert all(roots[i] == roots[near[i]].min() == roots[near[i]].max() for i in range(len(vectors)))
+    assert (found[found["id"] < 5000].groupby("id")["links"].sum().to_numpy() == weights[:5000:2]).all()
+    assert not found.duplicated(["id", "root"]).any()
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()))

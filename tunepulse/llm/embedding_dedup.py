@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pickle
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,6 +25,14 @@ BLOCK_ROWS = 20_000
 BEAM = 48
 AUDIT = 100
 RECALL = 0.995
+#: Cosines, and so pairs, that a task holds at once.
+HELD = 1_000_000
+#: Single precision may miss a cosine by this much.
+SLACK = 1e-5
+
+#: Query numbers and vector numbers; pairs also have their cosines.
+Links = tuple[np.ndarray, np.ndarray]
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def exact_cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -38,69 +48,106 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return (wide / np.linalg.norm(wide, axis=1, keepdims=True)).astype(np.float32)
 
 
-def _all_close(graph: Graph, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, vector) found by comparing with the whole shard, a few queries at a time."""
-    parts = []
-    step = max(1, 4_000_000 // max(1, len(graph.vectors)))
+def _all_close(graph: Graph, queries: np.ndarray, least: float) -> Iterator[Pairs]:
+    """Pairs found by comparing with the whole shard, a few queries at a time."""
+    step = max(1, HELD // max(1, len(graph.vectors)))
     for at in range(0, len(queries), step):
-        query, vector = np.nonzero(queries[at:at + step] @ graph.vectors.T >= least)
-        parts.append((query + at, vector))
-    return tuple(map(np.concatenate, zip(*parts))) if parts else (np.empty(0, int), np.empty(0, int))
+        near = queries[at:at + step] @ graph.vectors.T
+        query, vector = np.nonzero(near >= least)
+        yield query + at, vector, near[query, vector]
 
 
-def close_pairs(graph: Graph, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, vector) with a cosine of about ``least`` or more.
+def _beam(graph: Graph, queries: np.ndarray, least: float) -> int:
+    """The beam at which audited queries find enough of the links that brute force finds for them.
 
-    The beam doubles until the audited queries find enough of the links that
-    brute force finds for them.  A query whose beam holds nothing but links may
-    have more of them than the beam is wide, so its beam becomes the shard.
+    A query whose beam holds nothing but links is left out: it is compared with
+    the whole shard anyway.
     """
     size, beam = len(graph.vectors), BEAM
-    near_least = least - 1e-5  # single precision; double precision decides later
     audited = np.unique(np.linspace(0, len(queries) - 1, AUDIT).astype(int))
     probes = np.vstack([queries[audited], graph.vectors[np.unique(
         np.linspace(0, size - 1, AUDIT).astype(int))]])
-    truth = np.bincount(_all_close(graph, probes, near_least)[0], minlength=len(probes))
+    truth = np.zeros(len(probes), int)
+    for query, _, _ in _all_close(graph, probes, least):
+        truth += np.bincount(query, minlength=len(probes))
     while beam < size:
-        hits = (graph.search(probes, beam)[1] >= near_least).sum(axis=1)
+        hits = (graph.search(probes, beam)[1] >= least).sum(axis=1)
         open_ended = hits == beam
         if hits[~open_ended].sum() >= RECALL * truth[~open_ended].sum():
             break
         beam *= 2
-    if beam >= size:
-        return _all_close(graph, queries, near_least)
-    found, near = graph.search(queries, beam)
-    hit = near >= near_least
-    full = np.flatnonzero(hit.all(axis=1))
-    hit[full] = False
-    query, column = np.nonzero(hit)
-    wide_query, wide_vector = _all_close(graph, queries[full], near_least)
-    return np.append(query, full[wide_query]), np.append(found[query, column], wide_vector)
-
-
-def _verified(query_rows: np.ndarray, rows: np.ndarray, pairs: tuple[np.ndarray, np.ndarray],
-              least: float) -> tuple[np.ndarray, np.ndarray]:
-    query, vector = pairs
-    kept = [exact_cosines(query_rows[query[a:a + 200_000]], rows[vector[a:a + 200_000]]) >= least
-            for a in range(0, len(query), 200_000)]
-    kept = np.concatenate(kept) if kept else np.empty(0, bool)
+    return beam
+
+
+def _verified(query_rows: np.ndarray, rows: np.ndarray, pairs: Pairs, least: float) -> Links:
+    """The pairs that are links; double precision decides where single precision cannot."""
+    query, vector, near = pairs
+    kept = near >= least + SLACK
+    unsure = np.flatnonzero(~kept)
+    for at in range(0, len(unsure), 200_000):
+        part = unsure[at:at + 200_000]
+        kept[part] = exact_cosines(query_rows[query[part]], rows[vector[part]]) >= least
     return query[kept], vector[kept]
 
 
+def close_pairs(graph: Graph, rows: np.ndarray, query_rows: np.ndarray,
+                least: float) -> tuple[Links, np.ndarray, Iterator[Links]]:
+    """Links (query, vector) of the graph's ``rows``: few per query, then the crowded queries' in chunks.
+
+    A query that finds ``BEAM`` links or more is crowded: it may have more than
+    its beam holds, so it is compared with the whole shard.  Its links come
+    complete, in chunks of at most about ``HELD`` pairs, because a dense group
+    has as many pairs as the square of its size.
+    """
+    queries = graph.vectors if query_rows is rows else _unit(query_rows)
+    beam = _beam(graph, queries, least - SLACK)
+    found, crowded = [], []
+    if beam >= len(graph.vectors):
+        crowded = [np.arange(len(queries))]
+    else:
+        step = max(1, HELD // beam)
+        for at in range(0, len(queries), step):
+            vectors, near = graph.search(queries[at:at + step], beam)
+            hit = near >= least - SLACK
+            many = hit.sum(axis=1) >= BEAM
+            hit[many] = False
+            query, column = np.nonzero(hit)
+            found.append(_verified(query_rows, rows, (query + at, vectors[query, column], near[query, column]), least))
+            crowded.append(np.flatnonzero(many) + at)
+    few = tuple(map(np.concatenate, zip(*found))) if found else (np.empty(0, int), np.empty(0, int))
+    whole = np.concatenate(crowded)
+    chunks = (_verified(query_rows, rows, (whole[query], vector, near), least)
+              for query, vector, near in _all_close(graph, queries[whole], least - SLACK))
+    return few, whole, chunks
+
+
 def _build(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     """A shard's graph with the links inside it."""
     rows = rows.sort_values("id")
     ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
-    vectors = np.stack(rows["embedding"].to_list())
+    vectors, count = np.stack(rows["embedding"].to_list()), len(ids)
     graph = Graph(_unit(vectors))
-    left, right = _verified(vectors, vectors, close_pairs(graph, graph.vectors, least), least)
-    other = left != right
-    left, right = left[other], right[other]
-    # A pair that only one of its ends has found counts for both.
-    both = np.unique(np.concatenate([left * len(ids) + right, right * len(ids) + left]))
-    left, right = both // len(ids), both % len(ids)
-    links = np.bincount(left, weights=copies[right], minlength=len(ids)).astype(np.int64)
-    roots = ids[local_roots(len(ids), left, right)]
+    (left, right), whole, chunks = close_pairs(graph, vectors, vectors, least)
+    crowded = np.zeros(count, bool)
+    crowded[whole] = True
+    # A pair that only one of its ends has found counts for both; crowded ends bring theirs below.
+    other = (left != right) & ~crowded[right]
+    left, right = left[other].astype(np.int64), right[other].astype(np.int64)
+    both = np.unique(np.concatenate([left * count + right, right * count + left]))
+    left, right = both // count, both % count
+    links = np.bincount(left, weights=copies[right], minlength=count).astype(np.int64)
+    roots = local_roots(count, left, right)
+    for left, right in chunks:
+        other = left != right
+        left, right = left[other], right[other]
+        links += np.bincount(left, weights=copies[right], minlength=count).astype(np.int64)
+        single = ~crowded[right]
+        links += np.bincount(right[single], weights=copies[left[single]], minlength=count).astype(np.int64)
+        left, right = roots[left], roots[right]
+        apart = left != right
+        if apart.any():
+            roots = local_roots(count, left[apart], right[apart])[roots]
+    roots = ids[roots]
     shard = pickle.dumps((graph, vectors, copies, roots), protocol=5)
     return pd.DataFrame({"shard": [rows["shard"].iloc[0]], "graph": [shard], "ids": [ids],
                          "links": [links], "roots": [roots]})
@@ -112,9 +159,11 @@ def _search(graphs: pd.DataFrame, rows: pd.DataFrame, least: float) -> pd.DataFr
         return pd.DataFrame({"id": [], "links": [], "root": []}, dtype="int64")
     graph, vectors, copies, roots = pickle.loads(graphs["graph"].iloc[0])
     ids, queries = rows["id"].to_numpy(), np.stack(rows["embedding"].to_list())
-    query, vector = _verified(queries, vectors, close_pairs(graph, _unit(queries), least), least)
-    found = pd.DataFrame({"id": ids[query], "links": copies[vector], "root": roots[vector]})
-    return found.groupby(["id", "root"], as_index=False)["links"].sum()[["id", "links", "root"]]
+    few, _, chunks = close_pairs(graph, vectors, queries, least)
+    # All links of a query are in one chunk.
+    found = [pd.DataFrame({"id": ids[query], "links": copies[vector], "root": roots[vector]})
+             .groupby(["id", "root"], as_index=False)["links"].sum() for query, vector in chain([few], chunks)]
+    return pd.concat(found, ignore_index=True)[["id", "links", "root"]]
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.9, key: str = "vec_id",
@@ -131,7 +180,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, key: str = "vec_id",
     hash; each shard builds a small-world graph and finds its own links; then
     blocks of all vectors search every other shard.  A search returns one row
     per vector and component of the shard, so a dense group of n vectors gives
-    about n rows, not n squared.  Each node costs a search per shard, and the
+    about n rows, not n squared, and its pairs are counted and dropped in chunks
+    of bounded size.  Each node costs a search per shard, and the
     number of shards follows the number of vectors.
     """
     value = F.col(embedding)
