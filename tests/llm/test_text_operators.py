@@ -20,7 +20,7 @@ from tunepulse.llm.cutting_stock import cut_patterns
 
 SCHEMA = "doc_id long, text string, lang string, digest string, score double, id long"
 
-# Made up for the tests: copies with other white space, nulls, empty and long texts, repeated rows.
+# Made up for the tests: copies with other white space, nulls, empty and long texts, repeated rows, written-out tokens.
 TEXTS = [
     "the quick brown fox jumps over the lazy dog",
     "the quick  brown fox\tjumps over the lazy dog",
@@ -28,7 +28,7 @@ TEXTS = [
     "Licensed under CC BY-NC 4.0. All rights reserved. all rights, reserved",
     "This work is licensed under the GNU General Public License, version 3.",
     "Released under the big MIT License.", "word " * 6000, "x" * 5000,
-    "the quick brown fox jumps over the lazy dog",
+    "the quick brown fox jumps over the lazy dog", "one<|endoftext|>two <|startoftext|> three",
 ]
 
 

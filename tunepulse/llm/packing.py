@@ -31,7 +31,7 @@ class WordTokenizer:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.words = WordTable(self._learn, REMEMBERED)
 
     def _learn(self, words: list[str]) -> tuple[list[bytes]]:
@@ -53,10 +53,12 @@ class WordTokenizer:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        found = self.words.numbers([text.replace("\n", " ").split(" ") for text in texts])
+        """Little-endian 32-bit ids of each text; one that spells out an added token is encoded whole."""
+        whole = [any(map(text.__contains__, self.added)) for text in texts]
+        found = self.words.numbers([[] if x else text.replace("\n", " ").split(" ") for x, text in zip(whole, texts)])
         ids = self.words.columns[0].__getitem__
-        return [b"".join(map(ids, numbers)) for numbers in found]
+        return [self._encode(text).tobytes() if x else b"".join(map(ids, numbers))
+                for x, text, numbers in zip(whole, texts, found)]
 
 
 def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, key: str,
