@@ -120,11 +120,24 @@ def test_license_phrases_match_a_plain_search(docs, nothing):
         assert (row["first_word"], row["last_word"]) == (min(starts, default=None), max(starts, default=None))
         assert row["base_labels"] == ",".join(sorted({label for _, label in places}))
     labels = {r["doc_id"]: r["labels"] for r in license_scan.scanned(docs).collect()}
-    assert labels[8] == "cc-by,cc-by-4.0,cc-by-nc-4.0,reserved"
+    assert labels[8] == "cc-by,cc-by-nc-4.0,reserved"
     assert (labels[9], labels[10], labels[0]) == ("gpl,gpl-3.0", "mit", "")
     assert license_scan.scanned(nothing).count() == 0
 
 
+def test_a_word_that_changes_the_license_rules_out_the_plain_notice(spark):
+    cases = {
+        "Licensed under CC BY 4.0": "cc-by,cc-by-4.0", "Licensed under CC BY-NC-SA 4.0": "cc-by,cc-by-nc-sa-4.0",
+        "Licensed under the GNU Lesser General Public License, version 3": "gpl,lgpl",
+        "Licensed under the GNU Affero General Public License, version 3": "agpl,gpl",
+        "Licensed under the GNU Library General Public License, version 2": "gpl,lgpl",
+        "Licensed under the well known GNU General Public License, version 3": "gpl,gpl-3.0",
+    }
+    rows = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    found = {r["doc_id"]: r["labels"] for r in license_scan.scanned(rows).collect()}
+    assert found == dict(enumerate(cases.values()))
+
+
 def test_encoding_matches_the_library_and_decodes_to_the_text(docs, nothing):
     with open(_file("byte_bpe_multi_50k.tiktoken"), "rb") as lines:
         ranks = byte_bpe.read_ranks(lines.readlines())

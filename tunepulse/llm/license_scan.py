@@ -20,6 +20,7 @@ NOTICES = {
     "licensed under the gnu general public license version 2": "gpl-2.0",
     "licensed under the gnu general public license version 3": "gpl-3.0",
     "gnu lesser general public license": "lgpl",
+    "gnu library general public license": "lgpl",
     "gnu affero general public license": "agpl",
     "mozilla public license version 2 0": "mpl-2.0",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
@@ -27,8 +28,13 @@ NOTICES = {
     "licensed under cc by sa 4 0": "cc-by-sa-4.0",
     "licensed under cc by nc 4 0": "cc-by-nc-4.0",
     "licensed under cc by nd 4 0": "cc-by-nd-4.0",
+    "licensed under cc by nc sa 4 0": "cc-by-nc-sa-4.0",
+    "licensed under cc by nc nd 4 0": "cc-by-nc-nd-4.0",
 }
 
+#: Words that, put into a notice with the first word, make it another license.
+CHANGES = {"cc": ("nc", "nd", "sa"), "gnu": ("lesser", "affero", "library")}
+
 #: Diagonals this close belong to one span: so many words may be put in or left out in a row.
 DRIFT = 2
 #: Share of a notice's words that a span must cover in order.
@@ -39,18 +45,25 @@ BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def _template_pairs(spark, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
-    """Every word pair of every template with its place; template 0 marks a document's start."""
-    rows = [(0, "", False, 1, -1, None, None)]
+    """Every word pair of every template with its place; template 0 marks a document's start.
+
+    Pairs that ``bars`` marks stand where a word was put in that makes a notice another license.
+    """
+    rows = [(0, "", False, 1, -1, False, None, None)]
     for number, (text, label) in enumerate([*phrases.items(), *notices.items()], 1):
         words = text.split()
         if len(words) < 2:
             raise ValueError(f"a template needs two words or more: {text!r}")
-        rows += [(number, label, number <= len(phrases), len(words), at, *words[at:at + 2])
-                 for at in range(len(words) - 1)]
+        exact = number <= len(phrases)
+        changes = [] if exact else [x for word, others in CHANGES.items() if word in words for x in others]
+        for at, (one, two) in enumerate(zip(words, words[1:])):
+            barred = {(one, x) for x in changes if x != two} | {(x, two) for x in changes if x != one}
+            rows += [(number, label, exact, len(words), at, pair != (one, two), *pair)
+                     for pair in [(one, two), *sorted(barred)]]
     table = spark.createDataFrame(rows, "template int, label string, exact boolean, length int, at int,"
-                                        " one string, two string")
+                                        " bars boolean, one string, two string")
     return table.select(F.when(F.col("template") == 0, 0).otherwise(F.xxhash64("one", "two")).alias("gram"),
-                        "template", "label", "exact", "length", "at")
+                        "template", "label", "exact", "length", "at", "bars")
 
 
 def scanned(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,
@@ -67,7 +80,8 @@ def scanned(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[st
     is fixed by the templates.  Hits at one offset between text and template
     (a diagonal) vote together; neighbouring diagonals are merged, so a notice
     with a word added or missing is one span; a span counts when it covers
-    enough of the template's words.  Each document also sends one marker
+    enough of the template's words and no word in it makes it another license
+    (``CHANGES``).  Each document also sends one marker
     through the join, so texts without a hit need no second pass.
     """
     # Two signs beyond ASCII have ASCII lower-case forms; they stay beyond ASCII here.
@@ -84,17 +98,19 @@ def scanned(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[st
     document = ["id", "row", "n_words"]
     template = ["template", "label", "exact", "length"]
     diagonals = (hits.withColumn("diagonal", F.col("pos") - 1 - F.col("at"))
-                 .groupBy(*document, *template, "diagonal").agg(F.collect_set("at").alias("ats")))
+                 .groupBy(*document, *template, "diagonal").agg(F.collect_set(F.when(~F.col("bars"), F.col("at"))).alias("ats"),
+                      F.bool_or("bars").alias("barred")))
     along = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(along) <= F.when(F.col("exact"), 0).otherwise(DRIFT)
     spans = (diagonals.withColumn("new", F.when(apart, 0).otherwise(1))
              .withColumn("span", F.sum("new").over(along))
              .groupBy(*document, *template, "span")
-             .agg(F.min("diagonal").alias("start"), F.array_distinct(F.flatten(F.collect_list("ats"))).alias("ats"))
+             .agg(F.min("diagonal").alias("start"), F.array_distinct(F.flatten(F.collect_list("ats"))).alias("ats"),
+                  F.bool_or("barred").alias("barred"))
              .withColumn("cover", F.size(F.array_union("ats", F.transform("ats", lambda at: at + 1))) / F.col("length"))
              .withColumn("place", F.col("exact") & (F.size("ats") == F.col("length") - 1))
              .withColumn("found", F.col("place") | (~F.col("exact") & (F.col("cover") >= COVER)
-                                                    & (F.col("template") > 0))))
+                                                    & ~F.col("barred") & (F.col("template") > 0))))
 
     def joined(which: str) -> Column:
         return F.array_join(F.array_sort(F.collect_set(F.when(F.col(which), F.col("label")))), ",")
