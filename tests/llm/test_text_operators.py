@@ -108,6 +108,16 @@ def test_large_groups_of_close_fingerprints_stay_together(spark, monkeypatch):
     assert [r["component_id"] for r in found] == [ids[x].min() for x in reach]
 
 
+def test_a_key_with_several_texts_neither_loses_nor_makes_links(spark):
+    near = [(i, " ".join(f"w{j}" for j in range(400)) + f" end{i}") for i in range(120)]
+    rows = [*near, *((i, f"quite another text {i % 120}") for i in range(240))]
+    found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    values = np.array([int(r["fingerprint"], 16) for r in found], np.uint64)
+    reach = np.linalg.matrix_power((np.bitwise_count(values[:, None] ^ values) <= 3).astype(float), 8) > 0
+    ids = np.array([r["doc_id"] for r in found])
+    assert [r["component_id"] for r in found] == [ids[x].min() for x in reach]
+
+
 def test_license_phrases_match_a_plain_search(docs, nothing):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     for row in license_scan.scanned(docs).collect():

@@ -90,17 +90,16 @@ def linked_pairs(values: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def _links(batches: Iterator[pd.DataFrame], bits: int) -> Iterator[pd.DataFrame]:
-    """Links of each block to its smallest ids; a block's rows arrive one after another."""
+    """Links of each block to its smallest fingerprints; a block's rows arrive one after another."""
     names = ["mask", "shared", "low_slice", "high_slice"]
     rest = None
 
     def block(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("id").sort_values("id")
-        ids = rows["id"].to_numpy()
-        left, right = linked_pairs(rows["fingerprint"].to_numpy().view(np.uint64), bits)
-        root = local_roots(len(ids), left, right) if len(left) else np.arange(len(ids))
-        tied = root != np.arange(len(ids))
-        return pd.DataFrame({"a": ids[tied], "b": ids[root[tied]]})
+        values = np.unique(rows["fingerprint"].to_numpy())
+        left, right = linked_pairs(values.view(np.uint64), bits)
+        root = local_roots(len(values), left, right) if len(left) else np.arange(len(values))
+        tied = root != np.arange(len(values))
+        return pd.DataFrame({"a": values[tied], "b": values[root[tied]]})
 
     for batch in batches:
         rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
@@ -126,30 +125,32 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     Equal fingerprints are one node, so copies never form pairs.  Distinct
     fingerprints are compared only where they share two bit ranges, through a
     pivot distance table, in blocks of bounded size; each block returns links
-    to its smallest ids instead of all its pairs.
+    to its smallest fingerprints instead of all its pairs.  A key that occurs
+    with several texts does not link them.
     """
     hashed = saved(fingerprints(docs, key, text, shingle), "fingerprints")
-    nodes = saved(hashed.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
-                  .withColumn("id", F.coalesce("first_id", F.xxhash64("fingerprint"))), "nodes")
+    nodes = saved(hashed.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "nodes")
     masks = F.array(*(F.lit(_signed(m)).cast("long") for m in range_masks(bits)))
-    keyed = nodes.select("id", "fingerprint", F.posexplode(masks).alias("mask", "bits")).select(
-        "id", "fingerprint", "mask", F.col("fingerprint").bitwiseAND(F.col("bits")).alias("shared"))
+    keyed = nodes.select("fingerprint", F.posexplode(masks).alias("mask", "bits")).select(
+        "fingerprint", "mask", F.col("fingerprint").bitwiseAND(F.col("bits")).alias("shared"))
     sizes = (keyed.groupBy("mask", "shared").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
              .withColumn("slices", F.ceil(F.col("n") / SLICE)))
     dealt = (keyed.join(sizes, ["mask", "shared"])
              .withColumn("own", F.pmod(F.xxhash64("fingerprint"), "slices"))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
              .select("mask", "shared", F.least("own", "other").alias("low_slice"),
-                     F.greatest("own", "other").alias("high_slice"), "id", "fingerprint"))
+                     F.greatest("own", "other").alias("high_slice"), "fingerprint"))
     block = ["mask", "shared", "low_slice", "high_slice"]
     # A fixed number of partitions: these rows are few bytes but much work, so they are not coalesced.
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links = (dealt.repartition(parts, *block).sortWithinPartitions(*block)
              .mapInPandas(lambda batches: _links(batches, bits), "a long, b long"))
     joined = components(links, "a", "b")
-    groups = saved(nodes.join(joined, "id", "left").select(
-        F.col("fingerprint").alias("_fingerprint"),
-        F.coalesce("component", "first_id").alias("component_id")), "groups")
+    members = saved(nodes.join(joined, F.col("fingerprint") == F.col("id"), "left").select(
+        F.col("fingerprint").alias("_fingerprint"), "first_id",
+        F.coalesce("component", "fingerprint").alias("root")), "members")
+    firsts = saved(members.groupBy(F.col("root").alias("_root")).agg(F.min("first_id").alias("component_id")), "firsts")
+    groups = saved(members.join(firsts, F.col("root") == F.col("_root")).select("_fingerprint", "component_id"), "groups")
     return (hashed.join(groups, F.col("fingerprint") == F.col("_fingerprint"))
             .select(F.col("id").alias(key), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                     "component_id"))
