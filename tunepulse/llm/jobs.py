@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunepulse.llm import (byte_bpe, embedding_dedup, exact_dedup, license_scan, packing, quality, sharding,
-                           simhash, token_counts, url_filter)
+from tunepulse.llm import (byte_bpe, embedding_dedup, exact_dedup, license_scan, packing, phrases, quality,
+                           secret_scan, sharding, simhash, token_counts, url_filter, whitening)
 
 #: Documents of this fold (CRC-32 of the key as text, modulo 4) never train a classifier.
 HELD_OUT_FOLD = 2
@@ -101,3 +101,22 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the row that stays of its group of equal texts."""
     return exact_dedup.exact_duplicates(_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding and each of its eight strongest components: the coordinate at unit variance."""
+    return (whitening.whitened(_table(spark, folder, "embeddings"))
+            .withColumn("deviation", F.expr("try_cast(deviation AS bigint)")))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language: the 2000 phrases of two to five words that attract each other most."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: counts and places of known and suspected secrets."""
+    docs = _table(spark, folder, "documents")
+    found = secret_scan.scanned(docs, secret_scan.train(secret_scan.labelled_strings(docs)))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex",
+                        secret_scan.digest(F.col("base")).alias("base_sha256"), "spans")
