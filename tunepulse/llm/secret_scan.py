@@ -39,8 +39,8 @@ def labelled_strings(docs: DataFrame, key: str = "doc_id", text: str = "text", r
     case, capitals, paths) from the words and numbers of the documents.  The
     random strings are digests of the documents' keys in base 64 and base 16.
     """
-    chosen = docs.select(F.col(key).cast("string").alias("id"), F.col(text).alias("words_of")).orderBy(
-        F.xxhash64("id"), "id").limit(rows).repartition("id")
+    ids = docs.select(F.col(key).cast("string").alias("id")).distinct().orderBy(F.xxhash64("id"), "id").limit(rows)
+    chosen = docs.select(F.col(key).cast("string").alias("id"), F.col(text).alias("words_of")).join(F.broadcast(ids), "id")
     digest = F.sha2(F.coalesce("id", F.lit("")).cast("binary"), 256)
     shape = r"(?<![A-Za-z0-9])(?:[A-Za-z_/-]{4,}|[0-9][0-9-]{3,})(?![A-Za-z0-9])"
     words = F.array_distinct(F.regexp_extract_all(F.coalesce("words_of", F.lit("")), F.lit(shape), F.lit(0)))
