@@ -29,7 +29,7 @@ SAMPLE, CAUTION = 0.1, 0.5
 #: more phrases than necessary would be counted, with the same result.
 FILTER_BITS = 1 << 26
 #: Bytes of text whose phrases a task counts at once.
-CHUNK = 1 << 24
+CHUNK = 1 << 22
 
 COUNTS = "lang string, words int, phrase string, place long, count long"
 #: Lower-cases A-Z, makes tabs blanks, and ends a piece at punctuation and line breaks.
