@@ -1,10 +1,11 @@
 """Collocations: phrases whose words stand together more often than chance, by Toivonen's mining.
 
 A sample proposes the frequent phrases.  One pass over all texts then counts
-these and their negative border (phrases that are not proposed but whose parts
-are) exactly.  A border phrase that proves frequent may have frequent
-extensions that nobody has counted, so further passes count those, until no
-new phrase turns up.  The sample decides only how many passes are needed.
+these and their negative border: phrases that are not proposed but whose parts
+are.  The border is large and hardly ever frequent, so its phrases are counted
+by their hash alone.  Those that may be frequent join the proposed ones, and
+further passes count them and what lies beyond them, until no new phrase turns
+up.  The sample decides only how many passes are needed.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ from pyspark.sql import functions as F
 
 from tunepulse.llm.frames import saved
 
-#: Share of the rows that propose phrases, and the share of the least count, scaled to the sample, asked of them.
-SAMPLE, CAUTION = 0.1, 0.5
+#: Share of the text that proposes phrases, and the share of the least count, scaled to the sample, asked of them.
+SAMPLE, CAUTION = 0.1, 0.3
+#: Bytes of each stretch of text in the sample.
+STRETCH = 500
 #: Bits of the filter that tells tasks which phrases to extend.  Its size is fixed: were it ever full,
 #: more phrases than necessary would be counted, with the same result.
 FILTER_BITS = 1 << 26
@@ -38,7 +41,7 @@ SPLIT = bytes(10 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b + 32 if
 
 def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether the filter holds each hash."""
-    at = hashes % np.uint64(FILTER_BITS)
+    at = (hashes >> np.uint64(1)) % np.uint64(FILTER_BITS)
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
@@ -56,9 +59,10 @@ def chunk_counts(data: bytes, lang: str, wanted: np.ndarray, seen: np.ndarray |
                  longest: int) -> Iterator[pa.RecordBatch]:
     """Count the phrases of ``data`` whose parts, one word shorter, are both in the filter ``wanted``.
 
-    Phrases whose parts are both in ``seen`` have been counted by an earlier
-    pass and are left out; without ``seen`` this is the first pass, which also
-    counts all single words and, as a phrase of no words, their number.
+    Phrases in the filter are counted by name and the others by hash (``place``)
+    alone.  What an earlier pass with the filter ``seen`` has counted in the same
+    way is left out; without ``seen`` this is the first pass, which also counts
+    all single words and, as a phrase of no words, their number.
     """
     numbers = defaultdict(count().__next__)
     blank, end = numbers[b""], numbers[b"\n"]
@@ -69,10 +73,13 @@ def chunk_counts(data: bytes, lang: str, wanted: np.ndarray, seen: np.ndarray |
     words = pa.array(list(numbers), pa.binary())
     word_hash = np.fromiter((xxhash.xxh64_intdigest(w) for w in numbers), np.uint64, len(numbers))
 
-    def batch(size: int, texts: pa.Array, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    def batch(size: int, texts: pa.Array | None, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        rows = len(counts)
         return pa.RecordBatch.from_arrays(
-            [pa.repeat(lang, len(texts)), pa.repeat(pa.scalar(size, pa.int32()), len(texts)), texts.cast(pa.string()),
-             pa.array((hashes % np.uint64(FILTER_BITS)).astype(np.int64)), pa.array(counts.astype(np.int64))],
+            [pa.nulls(rows, pa.string()) if texts is None else pa.repeat(lang, rows),
+             pa.repeat(pa.scalar(size, pa.int32()), rows),
+             pa.nulls(rows, pa.string()) if texts is None else texts.cast(pa.string()),
+             pa.array((hashes >> np.uint64(1)).astype(np.int64)), pa.array(counts.astype(np.int64))],
             names=["lang", "words", "phrase", "place", "count"])
 
     # ``at`` holds the phrase that begins at each place; ``old`` tells which phrases an earlier pass has counted.
@@ -96,18 +103,47 @@ def chunk_counts(data: bytes, lang: str, wanted: np.ndarray, seen: np.ndarray |
         first[codes[::-1]] = places[::-1]
         old = before[at[first]] & before[at[first + 1]]
         head, last = np.divmod(pairs, len(numbers))
-        texts = pc.binary_join_element_wise(texts.take(pa.array(head)), words.take(pa.array(last)), b" ")
         hashes = (hashes[head] ^ hashes[head] >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) + word_hash[last]
-        fresh = np.flatnonzero(~old)
-        if len(fresh):
-            yield batch(size, texts.take(pa.array(fresh)), hashes[fresh], np.bincount(codes, minlength=len(pairs))[fresh])
+        counts = np.bincount(codes, minlength=len(pairs))
+        named = _marked(wanted, hashes)
+        border = ~named & ~old
+        yield batch(size, None, hashes[border], counts[border])
+        # Only phrases in the filter are extended or reported by name, so only they need their text.
+        kept = np.flatnonzero(named)
+        if not len(kept):
+            return
+        texts = pc.binary_join_element_wise(texts.take(pa.array(head[kept])), words.take(pa.array(last[kept])), b" ")
+        fresh = ~(old & _marked(seen, hashes))[kept] if seen is not None else np.ones(len(kept), bool)
+        yield batch(size, texts.filter(pa.array(fresh)), hashes[kept][fresh], counts[kept][fresh])
+        renamed = np.full(len(pairs), -1)
+        renamed[kept] = np.arange(len(kept))
+        codes, hashes, old = renamed[codes], hashes[kept], old[kept]
         at = np.full(len(ids), -1)
         at[places] = codes
-        real = np.ones(len(pairs), bool)
+        real = np.ones(len(kept), bool)
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Short stretches of whole words at even distances, as if all texts were one.
+
+    Unlike whole rows, they also catch a phrase that one text repeats many times.
+    """
+    every, ahead = int(STRETCH / SAMPLE), 0
+    for rows in batches:
+        found = []
+        for lang, text in zip(rows.column("lang").to_pylist(), rows.column("text").to_pylist()):
+            text = (text or "").encode()
+            while ahead < len(text):
+                words = text[ahead:ahead + STRETCH].partition(b" ")[2].rpartition(b" ")[0]
+                found.append((lang, words.decode()))
+                ahead += every
+            ahead -= len(text)
+        yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.string()) for i in (0, 1)],
+                                         names=["lang", "text"])
 
 
 def _counted(texts: DataFrame, wanted: np.ndarray, seen: np.ndarray | None, longest: int, least: int) -> DataFrame:
-    """The phrases counted in one pass over ``texts`` (lang, text) with at least ``least`` occurrences."""
+    """What one pass over ``texts`` (lang, text) counts at least ``least`` times; border phrases have no name."""
     given = texts.sparkSession.sparkContext.broadcast((wanted, seen))
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,18 +167,18 @@ def _counted(texts: DataFrame, wanted: np.ndarray, seen: np.ndarray | None, long
                     size = 0
         yield from done()
 
-    found = texts.mapInArrow(counts, COUNTS).groupBy("lang", "phrase").agg(
-        F.max("words").alias("words"), F.max("place").alias("place"), F.sum("count").alias("count"))
+    found = texts.mapInArrow(counts, COUNTS).groupBy("lang", "words", "phrase", "place").agg(
+        F.sum("count").alias("count"))
     result = saved(found.where((F.col("count") >= least) | (F.col("words") == 0)), "phrases")
     given.destroy()
     return result
 
 
-def _filter(phrases: DataFrame, longest: int) -> np.ndarray:
-    """The filter that holds the phrases short enough to be extended; Spark sets the bits."""
+def _filter(phrases: DataFrame) -> np.ndarray:
+    """The filter that holds the phrases; Spark sets the bits."""
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    place = F.col("place") + 1
-    blocks = (phrases.where(F.col("words").between(1, longest - 1)).groupBy(F.bitmap_bucket_number(place))
+    place = F.col("place") % FILTER_BITS + 1
+    blocks = (phrases.where("words > 0").groupBy(F.bitmap_bucket_number(place))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place))))
     for number, block in blocks.collect():
         block = np.frombuffer(block, np.uint8)
@@ -161,8 +197,9 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int, wanted: np.ndar
     seen, found = None, None
     while True:
         new = _counted(texts, wanted, seen, longest, least)
-        found = new if found is None else found.unionAll(new)
-        grown = wanted | _filter(new, longest)
+        named = new.where("phrase IS NOT NULL")
+        found = named if found is None else found.unionAll(named)
+        grown = wanted | _filter(new)
         if (grown == wanted).all():
             return found
         seen, wanted = wanted, grown
@@ -184,9 +221,9 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     each time.  Without a frequent phrase there are no rows.
     """
     texts = docs.select(F.coalesce(F.col(lang), F.lit(no_lang)).alias("lang"), F.col(text).alias("text"))
-    sample = saved(texts.sample(SAMPLE, seed=1), "phrase-sample")
-    proposed = frequent_phrases(sample, max(2, int(least * SAMPLE * CAUTION)), longest - 1)
-    found = saved(frequent_phrases(texts, least, longest, _filter(proposed, longest)).drop("place"), "frequent-phrases")
+    sample = saved(texts.mapInArrow(_stretches, "lang string, text string"), "phrase-sample")
+    proposed = frequent_phrases(sample, max(2, int(least * SAMPLE * CAUTION)), longest)
+    found = saved(frequent_phrases(texts, least, longest, _filter(proposed)).drop("place"), "frequent-phrases")
 
     candidates = found.where("words >= 2").withColumnRenamed("count", "a")
     # A phrase inside a longer one that is as frequent also lies in one just a word longer.
