@@ -23,7 +23,8 @@ _OBJECT_START = r"^[ \t\r\n]*\{"
 _OBJECT_END = r"\}[ \t\r\n]*$"
 _CORRUPT = "_corrupt_record"
 # The parser stops at the end of the first value.  The text is therefore parsed as
-# one member of an object whose last member must still be found after it.
+# one member of an object whose last member must still be found after it, and the
+# object may have no members beside these two, which text after the value could add.
 _MEMBER, _REST = "_value", "_nothing_between"
 _STRICT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
            "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -39,7 +40,8 @@ def parse_members(text: Column, names: Sequence[str]) -> Column:
     whole = F.concat(F.lit(f'{{"{_MEMBER}":'), text, F.lit(f',"{_REST}":1}}'))
     parsed = F.from_json(whole, f"{_MEMBER} struct<{fields}>, {_REST} int, {_CORRUPT} string", _STRICT)
     shaped = text.rlike(_OBJECT_START) & text.rlike(_OBJECT_END)
-    return F.when(shaped & parsed[_CORRUPT].isNull() & (parsed[_REST] == 1), parsed[_MEMBER])
+    alone = F.json_object_keys(whole) == F.array(F.lit(_MEMBER), F.lit(_REST))
+    return F.when(shaped & parsed[_CORRUPT].isNull() & (parsed[_REST] == 1) & alone, parsed[_MEMBER])
 
 
 def member_type(member: Column) -> Column:

@@ -19,17 +19,20 @@ _ARCHIVE_WEEKDAY = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) "
 
 
 def parse_live_time(col: Column) -> Column:
-    """Parse 'yyyy-MM-dd HH:mm:ss' as UTC; NULL when it does not match."""
-    return F.try_to_timestamp(col, F.lit(LIVE_PATTERN))
+    """Parse 'yyyy-MM-dd HH:mm:ss' as UTC; NULL when it does not match.
+
+    The length rules out signed years, which the pattern would accept.
+    """
+    return F.when(F.length(col) == 19, F.try_to_timestamp(col, F.lit(LIVE_PATTERN)))
 
 
 def parse_archive_time(col: Column) -> Column:
     """Parse 'EEE MMM dd HH:mm:ss +0000 yyyy' as UTC.
 
     Spark cannot parse a day name, so the weekday is checked by pattern and cut
-    off; it is not checked against the date.
+    off; it is not checked against the date.  The length rules out signed years.
     """
-    return F.when(col.rlike(_ARCHIVE_WEEKDAY),
+    return F.when((F.length(col) == 30) & col.rlike(_ARCHIVE_WEEKDAY),
                   F.try_to_timestamp(F.substring(col, 5, 1 << 20), F.lit(ARCHIVE_PATTERN)))
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import unicodedata
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunepulse.functions.json_members import parse_members, string_value
@@ -69,3 +71,44 @@ def untracked_artist_mentions(spark: SparkSession, folder: str) -> DataFrame:
                             F.explode(F.array_except("found", known)).alias("name"))
     return once_per(mentions, [*LINE_KEY, "name"]).groupBy("name").agg(
         F.count(F.lit(1)).alias("posts"), F.count_if(~F.col("tracked")).alias("gained"))
+
+
+def _allowed_edits(length: Column) -> Column:
+    """Edits that a spelling of a name of this length may have: none below 5 characters, 2 from 9 on."""
+    return F.when(length >= 9, 2).when(length >= 5, 1).otherwise(0)
+
+
+def misspelled_artist_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings one or two edits from a tracked name, with the posts they would add: name, spelling, distance, posts.
+
+    Only posts that mention no tracked artist count.  A spelling is a run of
+    words of a post, joined by blanks.  Two edits change the number of blanks
+    by two at most, which bounds the runs that can match.  Posts are counted
+    per spelling first, so each different spelling is compared with the names
+    once, and only with names of nearly its length.
+    """
+    terms = match_terms(spark, folder)
+    forms = [(term, " ".join("".join(c if unicodedata.category(c)[0] == "L" or c.isdecimal() else " " for c in term).split()))
+             for term in terms]
+    forms = [(term, form) for term, form in forms if len(form) >= 5]
+    sizes = sorted({n for _, form in forms for n in range(max(1, form.count(" ") - 1), form.count(" ") + 4)})
+    if not forms:
+        return spark.createDataFrame([], "name string, spelling string, distance int, posts bigint")
+    shortest, longest = min(len(f) for _, f in forms) - 2, max(len(f) for _, f in forms) + 2
+
+    words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))
+    posts = tag_first_mention(valid_posts(table(spark, folder, TOPIC_MESSAGES)), terms).where(F.col("name").isNull())
+    posts = once_per(posts.select("partition", "offset", words.alias("words")), ["partition", "offset"])
+    runs = F.flatten(F.transform(F.array(*map(F.lit, sizes)), lambda size: F.when(
+        F.size("words") >= size, F.transform(F.sequence(F.lit(1), F.size("words") - size + 1), lambda at: F.array_join(
+            F.slice("words", at, size), " "))).otherwise(F.array().cast("array<string>"))))
+    spellings = (posts.select(F.explode(F.array_distinct(runs)).alias("spelling"))
+                 .where(F.length("spelling").between(shortest, longest))
+                 .groupBy("spelling").agg(F.count(F.lit(1)).alias("posts")))
+
+    names = F.array(*(F.struct(F.lit(term).alias("name"), F.lit(form).alias("form")) for term, form in forms))
+    near = F.filter(F.transform(names, lambda n: F.struct(n["name"].alias("name"), F.when(
+        F.abs(F.length(n["form"]) - F.length("spelling")) <= _allowed_edits(F.length(n["form"])),
+        F.levenshtein(n["form"], "spelling")).alias("distance"), _allowed_edits(F.length(n["form"])).alias("most"))),
+        lambda n: n["distance"] <= n["most"])
+    return spellings.select("spelling", "posts", F.inline(near)).select("name", "spelling", "distance", "posts")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunepulse.functions.times import bucket_start, stamp_processing_time
+from tunepulse.operators.asof import latest_known
 from tunepulse.operators.counting import (audience_rollup, mention_counts, mention_posts,
                                           message_volume, multi_mentions, tagged_posts,
                                           topic_snapshots)
@@ -175,6 +176,16 @@ def mention_audience_left_join(spark: SparkSession, folder: str) -> DataFrame:
     return mention_audience_join(spark, folder, "left")
 
 
+def mention_audience_asof(spark: SparkSession, folder: str) -> DataFrame:
+    """Every mention minute with the artist's latest known followers and the minute they were read.
+
+    Readings without followers are passed over; later readings never count.
+    """
+    readings = minute_followers(spark, folder).where(F.col("followers").isNotNull())
+    known = latest_known(mention_counts_batch(spark, folder, "1 minute"), readings, ["name"])
+    return known.select("name", "time", "count", "latest.followers", F.col("latest.time").alias("reading_time"))
+
+
 def top_artists_by_genre_from_topic(spark: SparkSession, folder: str, genre: str = REPORT_GENRE,
                                     as_of: str = REPORT_AS_OF, span: str = "1 HOUR",
                                     k: int = 10) -> DataFrame:

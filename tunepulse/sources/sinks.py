@@ -31,11 +31,17 @@ def _folders(spark: SparkSession, root: str, pattern: str) -> list[str]:
 
 
 def write_version(rows: DataFrame, target: str, partition_by: Sequence[str] = (), fmt: str = "parquet",
-                  options: dict[str, str] | None = None) -> None:
-    """Write ``rows`` as the next version of the table, or part of a table, at ``target``."""
+                  options: dict[str, str] | None = None) -> str:
+    """Write ``rows`` as the next version of the table, or part of a table, at ``target``; returns its folder."""
     taken = [int(f.rsplit("=", 1)[1]) for f in _folders(rows.sparkSession, target, f"{VERSION_COLUMN}=*")]
-    (rows.write.format(fmt).options(**(options or {})).partitionBy(*partition_by)
-     .save(f"{target}/{VERSION_COLUMN}={max(taken, default=0) + 1:08d}"))
+    version = f"{target}/{VERSION_COLUMN}={max(taken, default=0) + 1:08d}"
+    rows.write.format(fmt).options(**(options or {})).partitionBy(*partition_by).save(version)
+    return version
+
+
+def has_version(spark: SparkSession, target: str) -> bool:
+    """Whether a finished version of the table at ``target`` exists."""
+    return bool(_folders(spark, target, f"{VERSION_COLUMN}=*/_SUCCESS"))
 
 
 def read_current(spark: SparkSession, target: str, fmt: str = "parquet",
@@ -57,6 +63,27 @@ def read_current(spark: SparkSession, target: str, fmt: str = "parquet",
     return reader.load(sorted(newest.values())).drop(VERSION_COLUMN)
 
 
+def read_parts(spark: SparkSession, target: str, partition_by: Sequence[str],
+               parts: Sequence[tuple] | None, schema: StructType | str) -> DataFrame:
+    """A table whose versions each hold some partitions: every partition from the newest version that has it.
+
+    ``parts`` limits the table to the partitions with these values, and only
+    their folders are read.  ``schema`` includes the partition columns.
+    """
+    finished = {marker.rsplit("/", 1)[0] for marker in _folders(spark, target, f"{VERSION_COLUMN}=*/_SUCCESS")}
+    newest = {}
+    for folder in sorted(_folders(spark, target, "/".join([f"{VERSION_COLUMN}=*", *(f"{c}=*" for c in partition_by)]))):
+        version, *values = folder.rsplit("/", len(partition_by))
+        if version in finished:
+            newest[tuple(value.split("=", 1)[1] for value in values)] = folder
+    if parts is not None:
+        wanted = {tuple(map(str, part)) for part in parts}
+        newest = {values: folder for values, folder in newest.items() if values in wanted}
+    if not newest:
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).option("basePath", target).parquet(*newest.values()).drop(VERSION_COLUMN))
+
+
 def keyed_batch_writer(path: str):
     """A ``foreachBatch`` function writing each batch to ``path/batch_id=N``."""
 
