@@ -15,7 +15,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from tunepulse.llm import (byte_bpe, exact_dedup, license_scan, packing, quality, sharding, simhash,
-                           token_counts)
+                           token_counts, words)
 from tunepulse.llm.cutting_stock import cut_patterns
 
 SCHEMA = "doc_id long, text string, lang string, digest string, score double, id long"
@@ -47,7 +47,10 @@ def _file(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def test_exact_duplicates_match_a_plain_grouping(docs, nothing):
+@pytest.mark.parametrize("frequent", [1, 2000])
+def test_exact_duplicates_match_a_plain_grouping(docs, nothing, monkeypatch, frequent):
+    # With one frequent text, the other groups take the ordinary shuffle.
+    monkeypatch.setattr(exact_dedup, "FREQUENT", frequent)
     groups = defaultdict(list)
     plain = [re.sub(r"[\x20\x09-\x0D]", "", t or "") for t in TEXTS]
     for i, text in [*enumerate(plain), (5, plain[5])]:
@@ -161,6 +164,24 @@ def test_encoding_matches_the_library_and_decodes_to_the_text(docs, nothing):
     assert byte_bpe.encoded(nothing, ranks).count() == 0
 
 
+def test_texts_without_spaces_need_little_memory():
+    """Long words neither pile up in a query's rounds nor stay in a worker's table."""
+    with open(_file("byte_bpe_multi_50k.tiktoken"), "rb") as lines:
+        ranks = byte_bpe.read_ranks(lines.readlines())
+    own = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    rng, signs = np.random.default_rng(7), [chr(c) for c in range(0x4E00, 0x5200)]
+    texts = ["。".join("".join(rng.choice(signs, 80)) for _ in range(50)) for _ in range(60)]
+    codec = byte_bpe.Codec(ranks)
+    for text, (ids, decoded) in zip(texts, codec.code(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == own.encode_ordinary(text) and decoded == text.encode()
+    assert codec.db.execute("SELECT current_setting('temp_directory')").fetchone() == ("",)
+
+    table = words.WordTable(lambda new: (new,), 1_000_000)
+    for i in range(40):
+        table.numbers([[f"{i}" + "x" * 1_000_000]])
+        assert sum(map(len, table.columns[0])) <= words.MOST_CHARACTERS + 1_000_010
+
+
 def test_shared_prefixes_count_like_every_segmentation():
     scores = {b"a": -2.0, b"b": -2.5, b"c": -3.0, b"ab": -3.0, b"abc": -7.0, b"bc": -3.1, b"ca": -9.0}
 
@@ -241,6 +262,7 @@ def test_quality_separates_held_out_junk(spark, docs, nothing):
     junk = [" ".join(f"{w}$$$" for w in rng.choice(words, 40)) for _ in range(300)]
     rows = [(i, t) for i, t in enumerate([*good, *junk])]
     texts = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = texts.selectExpr("*", "1 AS _key", "2 AS _label", "3 AS quality")
     labels = spark.createDataFrame([(i, int(i < 300)) for i, _ in rows if i % 4] + [(None, 1), (4, None), (9999, 0)],
                                    "doc_id long, quality int")
     weights = quality.train(texts, labels)

@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunepulse.llm.words import WordTable, kept
+from tunepulse.llm.words import WordTable, kept, portions
 
 #: Split pattern published with the rank files.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -24,13 +24,15 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 REMEMBERED = 1_000_000
 #: Texts whose new words are contracted together.
 TEXTS_AT_ONCE = 1024
-#: Words, and bytes of one word, that a recursive query contracts at once.
-WORDS_AT_ONCE = 100_000
+#: Longest word in bytes that the recursive query contracts.
 LONG_WORD = 256
+#: A recursive query keeps the rows of all its rounds: so many rounds, and rows over them, one query may have.
+#: Words that need more rounds go on from there in the next query.
+ROUNDS, ROWS = 24, 3_000_000
 
-#: Contracts, per word, the leftmost pair of lowest rank until none is left.  A
-#: word without a pair sends no rows on, so its last round holds its tokens.
-CONTRACT = """
+#: Contracts, per word, the leftmost pair of lowest rank, round by round.  A word
+#: without a pair sends no rows on, so its last round holds its tokens.
+CONTRACT = f"""
 WITH RECURSIVE rounds AS (
     SELECT 0 AS round, word, pos, token FROM positions
     UNION ALL
@@ -42,8 +44,8 @@ WITH RECURSIVE rounds AS (
      SELECT round + 1, word, CASE WHEN pos > (pick & 4294967295) THEN pos - 1 ELSE pos END,
             CASE WHEN pos = (pick & 4294967295) THEN pick >> 32 ELSE token END
      FROM rounds JOIN best USING (word)
-     WHERE pos <> (pick & 4294967295) + 1))
-SELECT word, list(token ORDER BY pos) AS tokens
+     WHERE pos <> (pick & 4294967295) + 1 AND round < {ROUNDS}))
+SELECT word, any_value(round) < {ROUNDS} AS done, list(token ORDER BY pos) AS tokens
 FROM rounds JOIN (SELECT word, max(round) AS round FROM rounds GROUP BY word) USING (word, round)
 GROUP BY word
 """
@@ -95,7 +97,7 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.split = regex.compile(SPLIT)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "350MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "350MB", "temp_directory": ""})
         pairs = [(ranks[token[:cut]], ranks[token[cut:]], rank) for token, rank in ranks.items()
                  for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks]
         merges = pa.table(dict(zip(("left_token", "right_token", "merged"),
@@ -118,16 +120,23 @@ class Codec:
     def _learn(self, words: list[str]) -> tuple[list[bytes], list[bytes]]:
         """Little-endian 32-bit ids of new words, and the bytes that those ids decode to."""
         encoded, decoded = [], []
-        for at in range(0, len(words), WORDS_AT_ONCE):
-            raw = [word.encode() for word in words[at:at + WORDS_AT_ONCE]]
+        for part in portions(words, lambda word: min(len(word), ROUNDS) * len(word) * 4 + 1, ROWS):
+            raw = [word.encode() for word in part]
             found = [[self.ranks[w]] if w in self.ranks
                      else merge_long(w, self.ranks) if len(w) > LONG_WORD else None for w in raw]
-            short = [i for i, ids in enumerate(found) if ids is None]
-            if short:
-                joined = np.frombuffer(b"".join(raw[i] for i in short), np.uint8)
-                self._positions(np.array([len(raw[i]) for i in short]), self.byte_ids[joined])
-                for i, ids in self.db.execute(CONTRACT).fetchall():
-                    found[short[i]] = ids
+            open_words = [i for i, ids in enumerate(found) if ids is None]
+            tokens = {i: self.byte_ids[np.frombuffer(raw[i], np.uint8)] for i in open_words}
+            while open_words:
+                self._positions(np.array([len(tokens[i]) for i in open_words]),
+                                np.concatenate([tokens[i] for i in open_words]))
+                left = []
+                for i, done, ids in self.db.execute(CONTRACT).fetchall():
+                    if done:
+                        found[open_words[i]] = ids
+                    else:
+                        tokens[open_words[i]] = np.array(ids, np.int64)
+                        left.append(open_words[i])
+                open_words = left
             self._positions(np.array([len(ids) for ids in found]),
                             np.array([i for ids in found for i in ids], np.int64))
             pieces = dict(self.db.execute(DECODE).fetchall())

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from tunepulse.llm.cutting_stock import cut_patterns
 from tunepulse.llm.frames import numbered, saved
-from tunepulse.llm.words import WordTable, kept
+from tunepulse.llm.words import WordTable, kept, portions
 
 #: Lengths are planned in steps of this many tokens.
 STEP = 8
 #: Encoded words a Python worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
+#: Characters of new words encoded as one text; the tokenizer needs some hundred bytes for each.
+TOGETHER = 150_000
 #: A control character that the tokenizer encodes as one id of its own.
 MARK = "\x01"
 
@@ -38,16 +40,15 @@ class WordTokenizer:
         """Encode new words: many as one text, with a mark between them that none of them holds."""
         mark = self._encode(MARK)
         assert len(mark) == 1
-        found = [self._encode(word).tobytes() if MARK in word else b"" for word in words]
-        plain = [i for i, word in enumerate(words) if MARK not in word]
-        for at in range(0, len(plain), 20_000):
-            part = plain[at:at + 20_000]
-            ids = self._encode(f" {MARK} ".join(map(words.__getitem__, part)))
+        plain = []
+        for part in portions([word for word in words if MARK not in word], len, TOGETHER):
+            ids = self._encode(f" {MARK} ".join(part))
             raw, start = ids.tobytes(), 0
-            for i, end in zip(part, [*(4 * np.flatnonzero(ids == mark[0])).tolist(), len(raw)], strict=True):
-                found[i] = raw[start:end]
+            for end in [*(4 * np.flatnonzero(ids == mark[0])).tolist(), len(raw)]:
+                plain.append(raw[start:end])
                 start = end + 4
-        return (found,)
+        plain = iter(plain)
+        return ([self._encode(word).tobytes() if MARK in word else next(plain) for word in words],)
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
