@@ -90,8 +90,9 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         release()
         return pd.Series([features(x) for x in texts])
 
-    sample = saved(docs.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(
-        "_key", "_label", hashed(F.col(text).cast("binary")).alias("buckets")), "quality-sample")
+    texts = docs.select(F.col(key).alias("_key"), F.col(text).cast("binary").alias("_text"))
+    sample = saved(texts.join(F.broadcast(chosen), "_key").select(
+        "_key", "_label", hashed(F.col("_text")).alias("buckets")), "quality-sample")
 
     def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = pd.concat([*batches, pd.DataFrame({"_key": [], "_label": [], "buckets": []})])
