@@ -62,11 +62,14 @@ def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """The documents that stay, one of each group of equal texts, with their columns.
 
     A row that repeats both the key and the text of the one that stays goes too.
+    Such repeats are counted on key and digest alone, so only the join moves
+    texts, and only texts with repeats are compared once more.
     """
-    stays = (exact_duplicates(docs, key, text).where("kept")
-             .select(key, "text_sha256"))
-    digest = unused_name(docs, "digest")
+    stays = (exact_duplicates(docs, key, text).groupBy(F.col(key).alias("stays"), "text_sha256")
+             .agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("repeats")).where("kept"))
+    digest, repeats = unused_name(docs, "digest"), unused_name(docs, "repeats")
     marked = docs.withColumn(digest, text_digest(F.col(text)))
-    return (marked.join(stays, marked[key].eqNullSafe(stays[key]) & (marked[digest] == stays["text_sha256"]),
-                        "left_semi")
-            .dropDuplicates([key, digest]).select(*docs.columns))
+    found = marked.join(stays, marked[key].eqNullSafe(stays["stays"]) & (marked[digest] == stays["text_sha256"])).select(
+        *(marked[c] for c in marked.columns), stays["repeats"].alias(repeats))
+    once = found.where(F.col(repeats) == 1)
+    return once.unionAll(found.where(F.col(repeats) > 1).dropDuplicates([key, digest])).select(*docs.columns)
