@@ -15,7 +15,8 @@ from compare import rows_of_spark
 from test_streaming import _dictionary, _land, _post
 from tunepulse.functions.times import parse_post_time
 from tunepulse.operators.asof import latest_known
-from tunepulse.plans import discovery_jobs, ingest_jobs, refresh_jobs, store_jobs, topic_jobs
+from tunepulse.plans import discovery_jobs, ingest_jobs, reach_jobs, refresh_jobs, store_jobs, topic_jobs
+from tunepulse.plans.analytics_jobs import tagged_statuses
 from tunepulse.streaming import running_jobs
 
 HOUR = dt.timedelta(hours=1)
@@ -82,6 +83,53 @@ def test_silences_go_out_once_and_in_time(spark, scratch_dir):
     assert alerts() == [("nova", 25), ("ash", 39)] == alerts()
 
 
+def _bursts(times):
+    found = []
+    for t in sorted(times):
+        if not found or t - found[-1][-1] > dt.timedelta(minutes=10):
+            found.append([])
+        found[-1].append(t)
+    for burst in found:
+        minutes = Counter(t.replace(second=0) for t in burst)
+        peak = max(minutes.values())
+        yield burst[0], burst[-1], len(burst), min(t for t in minutes if minutes[t] == peak), peak
+
+
+def test_bursts_match_a_plain_search(spark, folder):
+    times = defaultdict(list)
+    for name, t in _tagged(folder):
+        times[name].append(t)
+    expected = [(name, *burst) for name, seen in times.items() if name for burst in _bursts(seen)]
+    assert rows_of_spark(running_jobs.mention_sessions(spark, folder)) == sorted(expected, key=repr)
+
+
+def test_a_late_post_joins_two_bursts(spark, scratch_dir):
+    # Made-up posts for the test.
+    _dictionary(scratch_dir, ["nova"])
+    _land(scratch_dir, "topic_messages.parquet", [_post(0, 0, "nova"), _post(1, 15, "nova"), _post(2, 60, "nova")])
+    run = lambda: [r["posts"] for r in running_jobs.mention_sessions(
+        spark, scratch_dir, f"{scratch_dir}/job", complete=False).orderBy("start_time").collect()]
+    assert run() == []
+    _land(scratch_dir, "topic_messages-2.parquet", [_post(3, 8, "nova"), _post(4, 8 * 60, "nova")])
+    run()
+    _land(scratch_dir, "topic_messages-3.parquet", [_post(5, 8 * 60 + 1, "nova")])
+    assert run() == [3, 1] == run()
+
+
+def test_reach_of_a_span(spark, folder, scratch_dir):
+    posts = tagged_statuses(spark, folder)
+    accounts = defaultdict(set)
+    for r in posts.where("time >= '2026-03-14 18:00:00' AND time < '2026-03-15 06:00:00'").collect():
+        accounts[r["name"]].add(r["user_id"])
+    expected = [(a, b, len(accounts[a] | accounts[b]), len(accounts[a] & accounts[b]))
+                for a in accounts for b in accounts if a <= b]
+    # So few accounts are held exactly.
+    assert rows_of_spark(reach_jobs.author_reach(spark, folder)) == sorted(expected, key=repr)
+    for day in ("2026-03-15", "2026-03-14"):
+        reach_jobs.store_reach(posts.where(F.to_date("time") == day), scratch_dir)
+    assert rows_of_spark(reach_jobs.author_reach(spark, folder, store=scratch_dir)) == sorted(expected, key=repr)
+
+
 def test_running_totals(spark, folder):
     expected = defaultdict(lambda: [0, 0, None])
     archive = [(r["name"], r["time"]) for r in ingest_jobs.archive_mentions(spark, folder).collect()]

@@ -1,4 +1,4 @@
-"""Streaming jobs over an artist's whole history: silences and running totals."""
+"""Streaming jobs over an artist's whole history: silences, bursts of mentions and running totals."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from tunepulse.plans.common import match_terms
 from tunepulse.plans.ingest_jobs import archive_mentions
 from tunepulse.session import run_folder, use_utc
 from tunepulse.sources.sinks import BATCH_COLUMN, has_version, read_current, read_keyed, write_version
-from tunepulse.streaming.jobs import LATENESS, message_stream
+from tunepulse.streaming.jobs import LATENESS, message_stream, stream_tagged_posts
 from tunepulse.streaming.runner import StreamReport, emit_once, run_keyed
 
 # Report of the most recent run of each job in this process, by job label.
@@ -64,6 +64,48 @@ def artist_silence_alerts(spark: SparkSession, folder: str, workdir: str | None
     return emit_once(alerts, f"{base}/alerts", ["name", "last_mention"])
 
 
+def bursts(minutes: DataFrame, until: str | None = None, pause: str = "10 MINUTES") -> DataFrame:
+    """Posts per artist without a pause longer than ``pause`` between them.
+
+    ``minutes`` has the posts, first and last post time of each artist's
+    minutes; a pause can only lie between two of them.  Columns: name,
+    start_time, end_time, posts, peak_time and peak, the busiest minute (the
+    earliest of equally busy ones).  With ``until`` only bursts that no post after
+    that time can prolong are returned.
+    """
+    by_time = Window.partitionBy("name").orderBy("time")
+    begins = F.coalesce(F.col("first") > F.lag("last").over(by_time) + F.expr(f"INTERVAL {pause}"), F.lit(True))
+    numbered = minutes.withColumn("begins", begins).withColumn("burst", F.count_if("begins").over(by_time))
+    found = numbered.groupBy("name", "burst").agg(
+        F.min("first").alias("start_time"), F.max("last").alias("end_time"), F.sum("posts").alias("posts"),
+        F.max_by("time", F.struct("posts", -F.unix_seconds("time"))).alias("peak_time"), F.max("posts").alias("peak"))
+    if until is not None:
+        found = found.where(F.col("end_time") + F.expr(f"INTERVAL {pause}") < F.to_timestamp(F.lit(until)))
+    return found.drop("burst")
+
+
+def mention_sessions(spark: SparkSession, folder: str, workdir: str | None = None, complete: bool = True,
+                     messages: DataFrame | None = None) -> DataFrame:
+    """Bursts of mentions per artist with start, end and peak, each finished burst emitted once.
+
+    The stream counts posts per minute, so its state does not grow with a burst.
+    A burst is finished when the watermark has passed the pause after it; until
+    then a late post may prolong it or join it to the next.  With ``complete``
+    the landed messages are all there is, and the last bursts go out too.
+    ``messages`` replaces the landed ones, for example by a Kafka stream.
+    """
+    use_utc(spark)
+    base = workdir or run_folder(spark, "bursts")
+    posts = stream_tagged_posts(message_stream(spark, folder) if messages is None else messages, match_terms(spark, folder))
+    stream = posts.groupBy(F.window("time", "1 minute"), "name").agg(
+        F.count(F.lit(1)).alias("posts"), F.min("time").alias("first"), F.max("time").alias("last")).select(
+        "name", F.col("window.start").alias("time"), "posts", "first", "last")
+    report = LAST_REPORTS["bursts"] = run_keyed(stream, f"{base}/table", f"{base}/checkpoint")
+    minutes = read_keyed(spark, f"{base}/table", ["name", "time"], stream.schema)
+    found = bursts(minutes, None if complete else report.watermark or "1970-01-01T00:00:00Z")
+    return emit_once(found, f"{base}/finished", ["name", "start_time"])
+
+
 def mention_counts_seeded_stream(spark: SparkSession, folder: str, workdir: str | None = None,
                                  messages: DataFrame | None = None) -> DataFrame:
     """Running mentions per artist that begin with the archive's totals: name, archived, streamed, count, last_seen.
