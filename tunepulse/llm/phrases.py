@@ -31,6 +31,9 @@ STRETCH = 500
 #: Bits of the filter that tells tasks which phrases to extend.  Its size is fixed: were it ever full,
 #: more phrases than necessary would be counted, with the same result.
 FILTER_BITS = 1 << 26
+#: Places that the hashes of phrases fall into: few enough for short rows, many enough to hardly ever share one.
+#: Border phrases that share a place and seem frequent together are counted by name in the next pass.
+PLACES = 1 << 40
 #: Bytes of text whose phrases a task counts at once.
 CHUNK = 1 << 22
 
@@ -79,7 +82,7 @@ def chunk_counts(data: bytes, lang: str, wanted: np.ndarray, seen: np.ndarray |
             [pa.nulls(rows, pa.string()) if texts is None else pa.repeat(lang, rows),
              pa.repeat(pa.scalar(size, pa.int32()), rows),
              pa.nulls(rows, pa.string()) if texts is None else texts.cast(pa.string()),
-             pa.array((hashes >> np.uint64(1)).astype(np.int64)), pa.array(counts.astype(np.int64))],
+             pa.array(((hashes >> np.uint64(1)) % np.uint64(PLACES)).astype(np.int64)), pa.array(counts.astype(np.int64))],
             names=["lang", "words", "phrase", "place", "count"])
 
     # ``at`` holds the phrase that begins at each place; ``old`` tells which phrases an earlier pass has counted.
