@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from compare import rows_of_spark
 from tunepulse.plans import topic_jobs
-from tunepulse.sources.sinks import keyed_batch_writer, read_keyed
+from tunepulse.sources.sinks import compact_keyed, keyed_batch_writer, read_keyed
 from tunepulse.streaming import keyed_jobs
 from tunepulse.streaming.jobs import message_stream, stream_mention_counts
 from tunepulse.streaming.runner import run_keyed
@@ -177,3 +177,64 @@ def test_archive_file_stream_resumes_without_republishing(spark, scratch_dir):
     rows = spark.read.parquet(out).collect()
     assert sorted((r["source_file"].rsplit("/", 1)[-1], r["line_no"]) for r in rows) == [("a.json", 1), ("b.json", 1)]
     assert len({r["batch_id"] for r in rows}) == 2
+
+
+def test_every_job_takes_a_message_stream(spark, scratch_dir):
+    # Made-up posts and readings for the test; the folder itself holds only the dictionary.
+    inputs = os.path.join(scratch_dir, "landed")
+    os.makedirs(inputs)
+    _dictionary(scratch_dir, ["nova"])
+    _land(inputs, "topic_messages.parquet",
+          [_post(0, 0, "nova"), _post(1, 0, "Nova!"), _reading(0, 0, "Nova", 7), {**_post(2, 0, ""), "value": b"{"}])
+    start, hour = dt.datetime(2026, 3, 14), [("nova", dt.datetime(2026, 3, 14), 2)]
+    for job, want in [
+        (keyed_jobs.mention_counts_stream_10m, hour), (keyed_jobs.mention_trend_stream_1h, hour),
+        (keyed_jobs.live_mentions_stream_1s, hour), (keyed_jobs.late_post_drop_stream, hour),
+        (keyed_jobs.audience_rollup_stream_1m, [("nova", start, 7, 1, 1)]),
+        (keyed_jobs.audience_trend_stream_1h, [("nova", start, 7)]),
+        (keyed_jobs.mention_audience_join_stream_1m, [("nova", start, 2, 7)]),
+        (keyed_jobs.mention_audience_left_join_stream_1m, [("nova", start, 2, 7)]),
+        (keyed_jobs.spike_alerts_stream, []),
+    ]:
+        assert rows_of_spark(job(spark, scratch_dir, messages=message_stream(spark, inputs))) == want, job.__name__
+    rejects = keyed_jobs.rejected_messages_stream(spark, scratch_dir, messages=message_stream(spark, inputs))
+    assert [bytes(r["value"]) for r in rejects.collect()] == [b"{"]
+
+
+def test_a_running_job_is_compacted_between_batches(spark, scratch_dir):
+    # Made-up posts for the test.
+    _dictionary(scratch_dir, ["nova", "ash"])
+    _land(scratch_dir, "topic_messages.parquet", [_post(0, 0, "nova"), _post(1, 0, "ash")])
+    work = os.path.join(scratch_dir, "job")
+    query = keyed_jobs.start_mention_counts(spark, scratch_dir, work, interval="1 second")
+    try:
+        query.processAllAvailable()
+        compact_keyed(spark, f"{work}/table", ["name", "time"])
+        first = dt.datetime(2026, 3, 14)
+        assert rows_of_spark(keyed_jobs.current_rows(spark, work)) == [("ash", first, 1), ("nova", first, 1)]
+        _land(scratch_dir, "topic_messages-2.parquet", [_post(2, 1, "nova")])
+        query.processAllAvailable()
+        assert query.isActive
+        rows = keyed_jobs.current_rows(spark, work)
+        assert rows_of_spark(rows) == [("ash", first, 1), ("nova", first, 2)]
+        # Only the settled part and the batches after it are read.
+        assert sum("batch_id=0" in f and "settled" not in f for f in rows.inputFiles()) == 0
+    finally:
+        query.stop()
+
+
+def test_tables_settle_their_batches_from_time_to_time(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "table")
+    write = keyed_batch_writer(path, ["name"], settle_every=2)
+    for i in (0, 1, 2, 3, 3, 4):  # the fourth batch is written twice, as after a failure
+        write(spark.createDataFrame([("nova", i), (f"n{i}", i)], "name string, count bigint"), i)
+    rows = read_keyed(spark, path, ["name"])
+    assert rows_of_spark(rows) == sorted([("nova", 4)] + [(f"n{i}", i) for i in range(5)], key=repr)
+    assert {f.split("table/")[1].split("/version")[0] for f in rows.inputFiles()} == {"settled/batch_id=3", "batch_id=4"}
+
+
+def test_state_is_kept_on_disk(spark, scratch_dir, small):
+    base = os.path.join(scratch_dir, "job")
+    keyed_jobs.mention_counts_stream_10m(spark, small, workdir=base)
+    offsets = open(os.path.join(base, "checkpoint", "offsets", "0")).read()
+    assert "RocksDBStateStoreProvider" in offsets

@@ -8,12 +8,14 @@ an operator of the cluster removes them.
 
 Keyed tables hold the results of the streaming jobs: every micro-batch is a
 part of its own, and :func:`read_keyed` resolves the newest value per key.
+:func:`compact_keyed` settles the batches so far into one part, also while the
+job goes on writing.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "batch_id"
 VERSION_COLUMN = "version"
+# Folder of a keyed table that holds its settled batches.
+SETTLED = "settled"
 
 
 def _folders(spark: SparkSession, root: str, pattern: str) -> list[str]:
@@ -50,17 +54,28 @@ def read_current(spark: SparkSession, target: str, fmt: str = "parquet",
 
     ``schema`` gives a table its columns when nothing has been written yet.
     """
+    return _load(spark, target, _newest(spark, target).values(), fmt, schema)
+
+
+def _newest(spark: SparkSession, target: str) -> dict[str, str]:
+    """The folder of the newest finished version of a table and of each of its parts, by the part's folder."""
     newest: dict[str, str] = {}
     for pattern in (f"{VERSION_COLUMN}=*/_SUCCESS", f"*/{VERSION_COLUMN}=*/_SUCCESS"):
         for marker in sorted(_folders(spark, target, pattern)):
             folder = marker.rsplit("/", 1)[0]
             newest[folder.rsplit("/", 1)[0]] = folder
-    if not newest and schema is not None:
+    return newest
+
+
+def _load(spark: SparkSession, target: str, versions: Iterable[str], fmt: str = "parquet",
+          schema: StructType | None = None) -> DataFrame:
+    versions = sorted(versions)
+    if not versions and schema is not None:
         return spark.createDataFrame([], schema)
     reader = spark.read.format(fmt).option("basePath", target)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(sorted(newest.values())).drop(VERSION_COLUMN)
+    return reader.load(versions).drop(VERSION_COLUMN)
 
 
 def read_parts(spark: SparkSession, target: str, partition_by: Sequence[str],
@@ -84,11 +99,17 @@ def read_parts(spark: SparkSession, target: str, partition_by: Sequence[str],
     return (spark.read.schema(schema).option("basePath", target).parquet(*newest.values()).drop(VERSION_COLUMN))
 
 
-def keyed_batch_writer(path: str):
-    """A ``foreachBatch`` function writing each batch to ``path/batch_id=N``."""
+def keyed_batch_writer(path: str, keys: Sequence[str] = (), settle_every: int = 100):
+    """A ``foreachBatch`` function writing each batch to ``path/batch_id=N``.
+
+    With ``keys`` the table is compacted after every ``settle_every`` batches,
+    so reading it never opens more parts than that.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_version(batch, f"{path}/{BATCH_COLUMN}={batch_id}")
+        if keys and (batch_id + 1) % settle_every == 0:
+            compact_keyed(batch.sparkSession, path, keys)
 
     return write
 
@@ -115,7 +136,26 @@ def read_keyed(spark: SparkSession, path: str, keys: Sequence[str],
     ``schema`` (the rows' schema, without the batch column) gives the empty
     table its columns when no batch has written a row yet.
     """
-    table = read_current(spark, path, schema=schema)
+    return _resolved(_batches(spark, path, schema), keys)
+
+
+def _last_batch(parts: Iterable[str]) -> int | None:
+    return max((int(part.rsplit("=", 1)[1]) for part in parts), default=None)
+
+
+def _batches(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The rows of a keyed table's settled part and of all batches after it, with their batch."""
+    parts, settled = _newest(spark, path), _newest(spark, f"{path}/{SETTLED}")
+    last = _last_batch(settled)
+    if last is None:
+        return _load(spark, path, parts.values(), schema=schema)
+    rows = _load(spark, f"{path}/{SETTLED}", [v for part, v in settled.items() if _last_batch([part]) == last],
+                 schema=schema)
+    later = [v for part, v in parts.items() if _last_batch([part]) > last]
+    return rows.unionByName(_load(spark, path, later, schema=schema)) if later else rows
+
+
+def _resolved(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     if BATCH_COLUMN not in table.columns:
         return table
     values = [c for c in table.columns if c not in keys and c != BATCH_COLUMN]
@@ -125,9 +165,20 @@ def read_keyed(spark: SparkSession, path: str, keys: Sequence[str],
         *[F.max_by(F.col(c), F.col(BATCH_COLUMN)).alias(c) for c in values])
 
 
-def compact_keyed(spark: SparkSession, path: str, keys: Sequence[str], target: str) -> None:
-    """Write the resolved contents of a keyed table to ``target`` as one batch."""
-    write_version(read_keyed(spark, path, keys), f"{target}/{BATCH_COLUMN}=0")
+def compact_keyed(spark: SparkSession, path: str, keys: Sequence[str], target: str | None = None) -> None:
+    """Settle the batches of a keyed table into one part that holds each key once.
+
+    Readers take this part and the batches after it.  The job may go on
+    writing meanwhile, and a batch written again after a failure brings the same
+    rows.  With ``target`` the rows go to a table there instead, as its first batch.
+    """
+    if target:
+        write_version(read_keyed(spark, path, keys), f"{target}/{BATCH_COLUMN}=0")
+        return
+    last = _last_batch(_newest(spark, path))
+    if last is not None:
+        rows = _batches(spark, path).where(F.col(BATCH_COLUMN) <= last)
+        write_version(_resolved(rows, keys), f"{path}/{SETTLED}/{BATCH_COLUMN}={last}")
 
 
 def feed_id(name: str) -> str:

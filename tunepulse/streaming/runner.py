@@ -23,6 +23,15 @@ from tunepulse.sources.sinks import has_files, keyed_batch_writer
 
 LOG = logging.getLogger(__name__)
 PREVIEW_ROWS = 20
+# Keeps state on the executors' disks, so that it may outgrow their memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
+    # A batch then saves what it changed instead of the whole state.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass
@@ -89,15 +98,19 @@ def _logged(write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int
 
 def start_keyed(stream: DataFrame, table_path: str, checkpoint: str, output_mode: str = "update",
                 available_now: bool = True, interval: str | None = None,
-                query_name: str | None = None) -> StreamingQuery:
+                query_name: str | None = None, keys: Sequence[str] = ()) -> StreamingQuery:
     """Start a streaming query writing into a keyed table.
 
     ``available_now`` processes everything available and stops; otherwise the
-    query runs on a processing-time trigger of ``interval``.
+    query runs on a processing-time trigger of ``interval``.  With ``keys`` the
+    table is compacted from time to time.  A resumed query keeps the kind of
+    state store it began with.
     """
+    for name, value in STATE_CONF.items():
+        stream.sparkSession.conf.set(name, value)
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_logged(keyed_batch_writer(table_path))))
+              .foreachBatch(_logged(keyed_batch_writer(table_path, keys))))
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
@@ -108,9 +121,10 @@ def start_keyed(stream: DataFrame, table_path: str, checkpoint: str, output_mode
 
 
 def run_keyed(stream: DataFrame, table_path: str, checkpoint: str,
-              output_mode: str = "update") -> StreamReport:
+              output_mode: str = "update", keys: Sequence[str] = ()) -> StreamReport:
     """Process all available input into the keyed table and report."""
-    return finish(stream.sparkSession, lambda: start_keyed(stream, table_path, checkpoint, output_mode))
+    return finish(stream.sparkSession,
+                  lambda: start_keyed(stream, table_path, checkpoint, output_mode, keys=keys))
 
 
 def emit_once(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:

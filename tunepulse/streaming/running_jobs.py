@@ -58,7 +58,7 @@ def artist_silence_alerts(spark: SparkSession, folder: str, workdir: str | None
     use_utc(spark)
     base = workdir or run_folder(spark, "silences")
     stream = stream_hour_ends(message_stream(spark, folder) if messages is None else messages, match_terms(spark, folder))
-    report = LAST_REPORTS["silences"] = run_keyed(stream, f"{base}/table", f"{base}/checkpoint")
+    report = LAST_REPORTS["silences"] = run_keyed(stream, f"{base}/table", f"{base}/checkpoint", keys=["name", "time"])
     hours = read_keyed(spark, f"{base}/table", ["name", "time"], stream.schema)
     alerts = silences(hours, None if complete else report.watermark or "1970-01-01T00:00:00Z")
     return emit_once(alerts, f"{base}/alerts", ["name", "last_mention"])
@@ -100,7 +100,7 @@ def mention_sessions(spark: SparkSession, folder: str, workdir: str | None = Non
     stream = posts.groupBy(F.window("time", "1 minute"), "name").agg(
         F.count(F.lit(1)).alias("posts"), F.min("time").alias("first"), F.max("time").alias("last")).select(
         "name", F.col("window.start").alias("time"), "posts", "first", "last")
-    report = LAST_REPORTS["bursts"] = run_keyed(stream, f"{base}/table", f"{base}/checkpoint")
+    report = LAST_REPORTS["bursts"] = run_keyed(stream, f"{base}/table", f"{base}/checkpoint", keys=["name", "time"])
     minutes = read_keyed(spark, f"{base}/table", ["name", "time"], stream.schema)
     found = bursts(minutes, None if complete else report.watermark or "1970-01-01T00:00:00Z")
     return emit_once(found, f"{base}/finished", ["name", "start_time"])
@@ -138,5 +138,5 @@ def mention_counts_seeded_stream(spark: SparkSession, folder: str, workdir: str
     totals = streamed.join(F.broadcast(archive), "name", "left").select(
         "name", archived.alias("archived"), "streamed", (archived + F.col("streamed")).alias("count"),
         F.greatest("last_archived", "last_streamed").alias("last_seen"))
-    LAST_REPORTS["running-totals"] = run_keyed(totals, f"{base}/table", f"{base}/checkpoint")
+    LAST_REPORTS["running-totals"] = run_keyed(totals, f"{base}/table", f"{base}/checkpoint", keys=["name"])
     return read_keyed(spark, f"{base}/table", ["name"]).select(totals.columns)
