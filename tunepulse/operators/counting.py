@@ -80,9 +80,15 @@ def audience_rollup(readings: DataFrame, width: str) -> DataFrame:
         F.count(F.lit(1)).alias("samples"))
 
 
-def topic_snapshots(messages: DataFrame) -> DataFrame:
-    """Valid follower readings of the topic, each message once."""
-    return once_per(snapshot_readings(messages), ["partition", "offset"])
+def topic_snapshots(messages: DataFrame, within: Column | None = None) -> DataFrame:
+    """Valid follower readings of the topic, each message once.
+
+    ``within`` is a condition on the reading, applied before copies are removed.
+    """
+    readings = snapshot_readings(messages)
+    if within is not None:
+        readings = readings.where(within)
+    return once_per(readings, ["partition", "offset"])
 
 
 def message_volume(messages: DataFrame, width: str = "1 minute") -> DataFrame:

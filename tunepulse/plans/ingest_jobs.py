@@ -201,17 +201,22 @@ def audience_rollup_polls(spark: SparkSession, folder: str, width: str = "1 minu
     return audience_rollup(snaps, width).select("name", "time", "followers", "popularity", "samples")
 
 
+def searched_artist() -> Column:
+    """The first search hit with the name that the poll searched for, NULL if it failed or found only others."""
+    name = name_key(F.col("query"))
+    same = F.filter("response.artists.items", lambda x: F.coalesce(name_key(x["name"]) == name, F.lit(False)))
+    return F.when(F.col("http_status") == 200, F.get(same, 0))
+
+
 def verified_follower_series(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly followers per artist from the search hit that is the artist searched for.
 
     Each poll counts, also failed ones and those that found someone else; the
     first hit with the searched name gives the followers, wherever it stands.
     """
-    name = name_key(F.col("query"))
-    same = F.filter("response.artists.items", lambda x: F.coalesce(name_key(x["name"]) == name, F.lit(False)))
-    hit = F.when(F.col("http_status") == 200, F.get(same, 0))
+    hit = searched_artist()
     polls = once_per(table(spark, folder, SEARCH_RESPONSES).select(
-        "query", "polled_at", name.alias("name"), hit.isNotNull().alias("matches"),
+        "query", "polled_at", name_key(F.col("query")).alias("name"), hit.isNotNull().alias("matches"),
         hit["followers"]["total"].cast("bigint").alias("followers")), ["query", "polled_at"])
     return polls.groupBy("name", F.date_trunc("hour", "polled_at").alias("time")).agg(
         F.count(F.lit(1)).alias("polls"), F.count_if("matches").alias("matched"),

@@ -35,10 +35,10 @@ def _mentions(spark: SparkSession, folder: str, within: Column | None = None) ->
     return mention_posts(_messages(spark, folder), match_terms(spark, folder), within)
 
 
-def _minute_within(as_of: str, span: str) -> Column:
-    """Whether a post's minute starts in the ``span`` before ``as_of``."""
-    minute = F.date_trunc("minute", "time")
-    return (minute >= instant(as_of) - F.expr(f"INTERVAL {span}")) & (minute < instant(as_of))
+def _starts_within(as_of: str, span: str, unit: str = "minute") -> Column:
+    """Whether the minute, or other ``unit``, of a post or reading starts in the ``span`` before ``as_of``."""
+    start = F.date_trunc(unit, "time")
+    return (start >= instant(as_of) - F.expr(f"INTERVAL {span}")) & (start < instant(as_of))
 
 
 # --------------------------------------------------------------------------
@@ -149,9 +149,9 @@ def batch_preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
 # Mentions joined to followers
 # --------------------------------------------------------------------------
 
-def minute_followers(spark: SparkSession, folder: str) -> DataFrame:
+def minute_followers(spark: SparkSession, folder: str, within: Column | None = None) -> DataFrame:
     """Per-minute follower maxima per artist from the snapshot topic."""
-    return audience_rollup(topic_snapshots(_messages(spark, folder)), "1 minute").select(
+    return audience_rollup(topic_snapshots(_messages(spark, folder), within), "1 minute").select(
         "name", "time", "followers")
 
 
@@ -192,38 +192,37 @@ def top_artists_by_genre_from_topic(spark: SparkSession, folder: str, genre: str
     """The genre's top ``k`` computed straight from the topic.
 
     Tag, count and join per minute, keep the span and the genre, total per
-    artist, and rank.  The span filter sits on the post time so it applies
-    before counting.
+    artist, and rank.  The span filter sits on the times of posts and readings,
+    so it applies before copies are removed and before counting.
     """
-    at = instant(as_of)
+    at, recent = instant(as_of), _starts_within(as_of, span)
     members = members_of(table(spark, folder, GENRE_LISTS), genre)
-    counts = mention_counts(_mentions(spark, folder, _minute_within(as_of, span)), "1 minute")
-    minutes = counts.join(minute_followers(spark, folder), ["name", "time"])
+    counts = mention_counts(_mentions(spark, folder, recent), "1 minute")
+    minutes = counts.join(minute_followers(spark, folder, recent), ["name", "time"])
     rows = lookback(minutes, at, span).join(members, "name", "left_semi")
     return top_k(totals_with_latest_followers(rows), k).select("rank", "name", "count", "followers")
 
 
-def hourly_mentions(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_mentions(spark: SparkSession, folder: str, within: Column | None = None) -> DataFrame:
     """Hourly mention series per artist from the topic."""
-    return mention_counts_batch(spark, folder, "1 hour")
+    return mention_counts(_mentions(spark, folder, within), "1 hour").select("name", "time", "count")
 
 
-def hourly_followers(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_followers(spark: SparkSession, folder: str, within: Column | None = None) -> DataFrame:
     """Hourly follower series per artist (maximum non-NULL reading)."""
-    return audience_rollup(topic_snapshots(_messages(spark, folder)), "1 hour").select(
+    return audience_rollup(topic_snapshots(_messages(spark, folder), within), "1 hour").select(
         "name", "time", "followers")
 
 
-def _in_span(df: DataFrame, as_of: str, hours: int) -> DataFrame:
-    return lookback(df, instant(as_of), f"{hours} HOURS")
-
-
 def trend_compare_from_topic(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF,
                              hours: int = 5) -> DataFrame:
-    """The trend comparison computed from the topic instead of the store."""
-    mentions = l2_normalize(_in_span(hourly_mentions(spark, folder), as_of, hours), "count", "count_scaled")
-    audience = l2_normalize(_in_span(hourly_followers(spark, folder), as_of, hours), "followers",
-                            "followers_scaled")
+    """The trend comparison computed from the topic instead of the store.
+
+    Only the messages of these hours are shuffled, however long the topic is.
+    """
+    recent = _starts_within(as_of, f"{hours} HOURS", "hour")
+    mentions = l2_normalize(hourly_mentions(spark, folder, recent), "count", "count_scaled")
+    audience = l2_normalize(hourly_followers(spark, folder, recent), "followers", "followers_scaled")
     joined = mentions.select("name", "time", "count_scaled").join(
         audience.select("name", "time", "followers_scaled"), ["name", "time"], "full")
     return joined.select("name", "time", "count_scaled", "followers_scaled")
@@ -237,7 +236,7 @@ def live_series_from_topic(spark: SparkSession, folder: str, name: str | None =
     """
     if name is None:
         name = dictionary_line(spark, folder, LIVE_ARTIST_LINE)
-    recent = _mentions(spark, folder, _minute_within(as_of, f"{span} 1 MINUTE"))
+    recent = _mentions(spark, folder, _starts_within(as_of, f"{span} 1 MINUTE"))
     posts = lookback(recent, instant(as_of), span).where(F.col("name") == F.lit(name))
     return mention_counts(posts, "1 second").select("time", "count")
 
