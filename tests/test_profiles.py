@@ -103,3 +103,18 @@ def test_trend_from_topic_counts_only_its_hours(spark, folder):
     assert got.keys() == scaled["count"].keys() | scaled["followers"].keys()
     for key, values in got.items():
         assert values == pytest.approx((scaled["count"].get(key), scaled["followers"].get(key))), key
+
+
+def test_top_artists_from_topic_equal_those_of_all_minutes(spark, folder):
+    as_of = dt.datetime(2026, 3, 15, 12, 0)
+    members = {_key(m) for r in brute.rows(folder, "genre_lists") if r["genre"] == "promo" for m in r["members"] or []}
+    counts, latest = Counter(), {}
+    for r in topic_jobs.mention_audience_join_batch(spark, folder).collect():
+        if r["name"] in members and as_of - dt.timedelta(hours=1) <= r["time"] < as_of:
+            counts[r["name"]] += r["count"]
+            latest[r["name"]] = max(latest.get(r["name"], (r["time"], None)), (r["time"], r["followers"]),
+                                    key=lambda point: point[0])
+    order = sorted(counts, key=lambda name: (-counts[name], name))[:10]
+    got = topic_jobs.top_artists_by_genre_from_topic(spark, folder, "promo", str(as_of)).orderBy("rank").collect()
+    assert [(r["name"], r["count"]) for r in got] == [(name, counts[name]) for name in order]
+    assert all(r["followers"] == latest[r["name"]][1] for r in got)
