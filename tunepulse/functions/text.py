@@ -13,6 +13,8 @@ from pyspark.sql.types import StringType
 _EDGE_SPACE = r"^\s+|\s+$"
 # Every character outside 7-bit ASCII.
 _NON_ASCII = r"[^\x00-\x7F]"
+# Words are the longest runs of letters and decimal digits of any script.
+WORD = r"[\p{L}\p{Nd}]+"
 
 
 def trim_space(col: Column) -> Column:

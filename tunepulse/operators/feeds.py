@@ -160,22 +160,24 @@ def snapshot_readings(messages: DataFrame) -> DataFrame:
 # Tweet archive
 # --------------------------------------------------------------------------
 
-def decode_archive(archive: DataFrame) -> DataFrame:
+def decode_archive(archive: DataFrame, *members: str) -> DataFrame:
     """Archive lines decoded by JSON member; copies are not removed here.
 
     Columns: source_file, line_no, created_at, text (raw, unfolded), time,
     reason (``not_json``, ``no_created_at``, ``no_text``, ``bad_time`` or
-    NULL).  Member order inside the line does not matter.
+    NULL), and each of the further ``members`` as a VARIANT.  Member order
+    inside the line does not matter.
     """
-    m = archive.select("source_file", "line_no", "value").withColumn("_obj", parse_members(F.col("value"), ["created_at", "text"]))
+    m = archive.select("source_file", "line_no", "value").withColumn(
+        "_obj", parse_members(F.col("value"), ["created_at", "text", *members]))
     o = F.col("_obj")
     decoded = m.select(
         "source_file", "line_no", o.isNull().alias("_bad"),
         string_value(o["created_at"]).alias("created_at"),
-        string_value(o["text"]).alias("text"),
+        string_value(o["text"]).alias("text"), *(o[name].alias(name) for name in members),
     ).withColumn("time", parse_archive_time(F.col("created_at")))
     return decoded.select(
-        "source_file", "line_no", "created_at", "text", "time",
+        "source_file", "line_no", "created_at", "text", "time", *members,
         F.when(F.col("_bad"), F.lit("not_json"))
          .when(F.col("created_at").isNull(), F.lit("no_created_at"))
          .when(F.col("text").isNull(), F.lit("no_text"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tunepulse.functions.json_members import parse_members, string_value
 from tunepulse.functions.matching import terms_of_long_list
-from tunepulse.functions.text import trim_space
+from tunepulse.functions.text import WORD, trim_space
 from tunepulse.operators.counting import tag_first_mention
 from tunepulse.operators.dedupe import once_per
 from tunepulse.operators.dictionary import clean_chart_names, term_list
@@ -19,8 +19,6 @@ from tunepulse.plans.common import match_terms, table
 from tunepulse.plans.topic_jobs import hourly_mentions
 from tunepulse.sources.tables import CHART_LINES, TOPIC_MESSAGES, TWEET_ARCHIVE
 
-# Longest runs of letters and decimal digits of any script.
-WORD = r"[\p{L}\p{Nd}]+"
 # Most chart artists that the tasks may match at once; a larger chart is rejected.
 MAX_CANDIDATES = 200_000
 

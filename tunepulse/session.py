@@ -1,10 +1,10 @@
-"""Session helpers: UTC time zone and the shared checkpoint folder."""
+"""Session helpers: UTC time zone, the shared checkpoint folder and tables written there."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "tunepulse", master: str | None = None,
@@ -63,3 +63,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/tunepulse/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` under ``spark.checkpoint.dir`` and read it back.
+
+    The written table cuts the lineage: a lost executor costs only the tasks
+    it was running, and later steps never recompute the work before it.
+    """
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
