@@ -11,9 +11,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunepulse.llm.components import components, local_roots
-from tunepulse.llm.frames import saved
+from tunepulse.llm.components import local_roots
 from tunepulse.llm.hnsw import Graph
+from tunepulse.operators.components import components
+from tunepulse.session import saved
 
 #: Shards at least; more are used when one would hold over SHARD_ROWS vectors.
 SHARDS = 8

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunepulse.llm.frames import saved, unused_name
+from tunepulse.llm.frames import unused_name
+from tunepulse.session import saved
 
 #: Texts reported by the frequency sketch, and counters it keeps.  The report
 #: bounds the broadcast; a text that the sketch misses holds less than about

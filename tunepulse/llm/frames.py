@@ -1,4 +1,4 @@
-"""Shared DataFrame steps: written intermediate tables and distributed numbering."""
+"""Shared DataFrame steps: unused column names and distributed numbering."""
 
 from __future__ import annotations
 
@@ -7,19 +7,6 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunepulse.session import run_folder
-
-
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` under ``spark.checkpoint.dir`` and read it back.
-
-    The written table cuts the lineage: a lost executor costs only the tasks
-    it was running, and later steps never recompute the work before it.
-    """
-    path = run_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, or the first variant of it that is no column of ``df``."""

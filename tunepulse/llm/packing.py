@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunepulse.llm.cutting_stock import cut_patterns
-from tunepulse.llm.frames import numbered, saved
+from tunepulse.llm.frames import numbered
 from tunepulse.llm.words import WordTable, kept, portions
+from tunepulse.session import saved
 
 #: Lengths are planned in steps of this many tokens.
 STEP = 8

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunepulse.llm.frames import numbered, saved
+from tunepulse.llm.frames import numbered
+from tunepulse.session import saved
 
 #: Intervals that one pass divides a search range into.
 BINS = 256

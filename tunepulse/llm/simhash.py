@@ -11,9 +11,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunepulse.llm.components import components, local_roots
-from tunepulse.llm.frames import saved
+from tunepulse.llm.components import local_roots
 from tunepulse.llm.words import release
+from tunepulse.operators.components import components
+from tunepulse.session import saved
 
 HASH_SEED = 42
 #: Reference fingerprints of the distance table.
