@@ -66,7 +66,8 @@ def test_a_dense_group_is_linked_in_bounded_memory():
     weights, pairs = near @ copies, int(near.sum())
     tracemalloc.start()
     built = embedding_dedup._build(rows, 0.9)
-    found = embedding_dedup._search(built, rows.iloc[::2], 0.9)
+    asked = pd.concat([built[["shard", "graph"]].assign(id=0), rows.iloc[::2][["shard", "id", "embedding"]]])
+    found = pd.concat(embedding_dedup._search(iter([asked]), 0.9))
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert pairs > 20_000_000 and peak < 16 * pairs, (pairs, peak)
@@ -81,3 +82,16 @@ def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()))
     assert all(found[i] == 0 for i in range(1, 41)) and all(found[i] == 100 for i in range(101, 160))
+
+
+def test_graphs_in_several_pieces_and_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(900, 2048))
+    vectors = np.vstack([base, base[:100] + rng.normal(scale=0.2, size=(100, 2048))]).astype(np.float32)
+    monkeypatch.setattr(embedding_dedup, "PIECE", 100_000)
+    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 300)
+    monkeypatch.setattr(embedding_dedup, "SHARD_BYTES", 800_000)
+    for kind in ["float", "double"]:
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], f"vec_id long, embedding array<{kind}>")
+        found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(table).collect()}
+        assert found == {i: (int(i < 100 or i >= 900), i - 900 if i >= 900 else i) for i in range(1000)}

@@ -10,17 +10,22 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from tunepulse.llm.components import local_roots
 from tunepulse.llm.hnsw import Graph
 from tunepulse.operators.components import components
 from tunepulse.session import saved
 
-#: Shards at least; more are used when one would hold over SHARD_ROWS vectors.
+#: Shards at least; more are used when one would hold over SHARD_ROWS vectors or SHARD_BYTES of them.
 SHARDS = 8
 SHARD_ROWS = 100_000
-#: Queries searched by one task.
-BLOCK_ROWS = 20_000
+SHARD_BYTES = 256_000_000
+#: Queries that one task streams past a graph: about as many as a shard has vectors,
+#: so the graphs add no more to the data moved than the queries themselves.
+BLOCK_ROWS = 100_000
+#: Bytes of a graph in one row; a graph travels as several.
+PIECE = 32_000_000
 #: First beam width; vectors per block whose links are counted by brute force;
 #: the share of those links that a search must find.
 BEAM = 48
@@ -44,9 +49,12 @@ def exact_cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    wide = vectors.astype(np.float64)
-    wide /= np.abs(wide).max(axis=1, keepdims=True)
-    return (wide / np.linalg.norm(wide, axis=1, keepdims=True)).astype(np.float32)
+    unit = np.empty(vectors.shape, np.float32)
+    for at in range(0, len(vectors), 4096):
+        wide = vectors[at:at + 4096].astype(np.float64)
+        wide /= np.abs(wide).max(axis=1, keepdims=True)
+        unit[at:at + 4096] = wide / np.linalg.norm(wide, axis=1, keepdims=True)
+    return unit
 
 
 def _all_close(graph: Graph, queries: np.ndarray, least: float) -> Iterator[Pairs]:
@@ -123,7 +131,7 @@ def close_pairs(graph: Graph, rows: np.ndarray, query_rows: np.ndarray,
 
 
 def _build(rows: pd.DataFrame, least: float) -> pd.DataFrame:
-    """A shard's graph with the links inside it."""
+    """The links inside a shard, in the first row, and its graph in pieces."""
     rows = rows.sort_values("id")
     ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
     vectors, count = np.stack(rows["embedding"].to_list()), len(ids)
@@ -149,22 +157,45 @@ def _build(rows: pd.DataFrame, least: float) -> pd.DataFrame:
         if apart.any():
             roots = local_roots(count, left[apart], right[apart])[roots]
     roots = ids[roots]
+    graph.vectors = None  # follows from the vectors
     shard = pickle.dumps((graph, vectors, copies, roots), protocol=5)
-    return pd.DataFrame({"shard": [rows["shard"].iloc[0]], "graph": [shard], "ids": [ids],
-                         "links": [links], "roots": [roots]})
+    pieces = [shard[at:at + PIECE] for at in range(0, len(shard), PIECE)]
+    rest = [None] * (len(pieces) - 1)
+    return pd.DataFrame({"shard": rows["shard"].iloc[0], "piece": np.arange(len(pieces)), "graph": pieces,
+                         "ids": [ids, *rest], "links": [links, *rest], "roots": [roots, *rest]})
 
 
-def _search(graphs: pd.DataFrame, rows: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Links of a block of vectors to another shard: their number, and one per component there."""
-    if not len(graphs) or not len(rows):
-        return pd.DataFrame({"id": [], "links": [], "root": []}, dtype="int64")
-    graph, vectors, copies, roots = pickle.loads(graphs["graph"].iloc[0])
-    ids, queries = rows["id"].to_numpy(), np.stack(rows["embedding"].to_list())
-    few, _, chunks = close_pairs(graph, vectors, queries, least)
-    # All links of a query are in one chunk.
-    found = [pd.DataFrame({"id": ids[query], "links": copies[vector], "root": roots[vector]})
-             .groupby(["id", "root"], as_index=False)["links"].sum() for query, vector in chain([few], chunks)]
-    return pd.concat(found, ignore_index=True)[["id", "links", "root"]]
+def _opened(pieces: list[bytes]) -> tuple[Graph, np.ndarray, np.ndarray, np.ndarray]:
+    """A shard's graph, vectors, copies and roots."""
+    graph, vectors, copies, roots = pickle.loads(b"".join(pieces))
+    graph.vectors = _unit(vectors)
+    return graph, vectors, copies, roots
+
+
+def _search(batches: Iterator[pd.DataFrame], least: float) -> Iterator[pd.DataFrame]:
+    """Links of vectors to other shards: their number, and one per component there.
+
+    The rows of a shard come together: first the pieces of its graph, then the
+    vectors to search for, which are dropped batch by batch.
+    """
+    shard, pieces, opened = None, [], None
+    for batch in batches:
+        for name, rows in batch.groupby("shard", sort=False):
+            if name != shard:
+                shard, pieces, opened = name, [], None
+            asked = rows["graph"].isna()
+            pieces += rows["graph"][~asked].to_list()
+            if not asked.any() or not (pieces or opened):
+                continue
+            if opened is None:
+                opened, pieces = _opened(pieces), []
+            graph, vectors, copies, roots = opened
+            ids, queries = rows["id"][asked].to_numpy(), np.stack(rows["embedding"][asked].to_list())
+            few, _, chunks = close_pairs(graph, vectors, queries, least)
+            # All links of a query are in one chunk.
+            for query, vector in chain([few], chunks):
+                yield (pd.DataFrame({"id": ids[query], "links": copies[vector], "root": roots[vector]})
+                       .groupby(["id", "root"], as_index=False)["links"].sum()[["id", "links", "root"]])
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.9, key: str = "vec_id",
@@ -179,7 +210,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, key: str = "vec_id",
 
     Equal vectors are one node with a weight.  Nodes are dealt to shards by
     hash; each shard builds a small-world graph and finds its own links; then
-    blocks of all vectors search every other shard.  A search returns one row
+    blocks of all vectors stream past the graph of every other shard.  A search returns one row
     per vector and component of the shard, so a dense group of n vectors gives
     about n rows, not n squared, and its pairs are counted and dropped in chunks
     of bounded size.  Each node costs a search per shard, and the
@@ -189,12 +220,16 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, key: str = "vec_id",
     usable = (value.isNotNull() & (F.size(value) > 0)
               & ~F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
               & F.exists(value, lambda x: x != 0))
-    rows = vectors.select(F.col(key).alias("id"), F.when(usable, value.cast("array<double>")).alias("embedding"))
+    # Single precision stays single: it halves what is moved.
+    width = 4 if vectors.schema[embedding].dataType.elementType == FloatType() else 8
+    rows = vectors.select(F.col(key).alias("id"), F.when(
+        usable, value if width == 4 else value.cast("array<double>")).alias("embedding"))
     nodes = saved(rows.where("embedding is not null and id is not null").groupBy("embedding").agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
     sizes = {r["size"]: r["count"] for r in nodes.groupBy(F.size("embedding").alias("size")).count().collect()}
     total = sum(sizes.values())
-    shards, blocks = max(SHARDS, -(-total // SHARD_ROWS)), max(1, -(-total // BLOCK_ROWS))
+    size = width * sum(length * count for length, count in sizes.items())
+    shards, blocks = max(SHARDS, -(-total // SHARD_ROWS), -(-size // SHARD_BYTES)), max(1, -(-total // BLOCK_ROWS))
     dealt = nodes.select("id", "embedding", "copies", F.struct(
         F.size("embedding").alias("length"), F.pmod(F.xxhash64("id"), F.lit(shards)).alias("number")).alias("place"),
         F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).alias("block"))
@@ -202,16 +237,21 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, key: str = "vec_id",
 
     built = saved(dealt.select("shard", "id", "copies", "embedding").groupBy("shard").applyInPandas(
         lambda x: _build(x, least),
-        "shard string, graph binary, ids array<long>, links array<long>, roots array<long>"), "graphs")
+        "shard string, piece int, graph binary, ids array<long>, links array<long>, roots array<long>"), "graphs")
     own = built.select(F.explode(F.arrays_zip("ids", "links", "roots")).alias("x")).select(
         F.col("x.ids").alias("id"), F.col("x.links").alias("links"), F.col("x.roots").alias("root"))
-    targets = built.select("shard", "graph", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    number = F.substring_index("shard", "/", -1).cast("int")
+    kind = nodes.schema["embedding"].dataType
+    graphs = built.select("shard", number.alias("number"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
+                          "piece", "graph", F.lit(0).cast("long").alias("id"), F.lit(None).cast(kind).alias("embedding"))
     queries = (dealt.withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
                .where("number <> place.number")
-               .select(F.concat_ws("/", "place.length", "number").alias("shard"),
-                       F.col("block").cast("int").alias("block"), "id", "embedding"))
-    across = targets.groupBy("shard", "block").cogroup(queries.groupBy("shard", "block")).applyInPandas(
-        lambda graphs, block: _search(graphs, block, least), "id long, links long, root long")
+               .select(F.concat_ws("/", "place.length", "number").alias("shard"), "number", F.col("block").cast("int"),
+                       F.lit(2**31 - 1).alias("piece"), F.lit(None).cast("binary").alias("graph"), "id", "embedding"))
+    across = (graphs.unionByName(queries)
+              .repartitionById(shards * blocks, (F.col("number") * blocks + F.col("block")).cast("int"))
+              .sortWithinPartitions("shard", "piece").select("shard", "graph", "id", "embedding")
+              .mapInPandas(lambda batches: _search(batches, least), "id long, links long, root long"))
     links = saved(own.unionAll(across), "vector-links")
 
     joined = components(links, "id", "root")
