@@ -25,6 +25,29 @@ def test_lines_are_numbered_per_file(spark, scratch_dir):
                        ("b.txt", 1, "only")]
 
 
+def test_blocks_of_large_files_are_numbered_in_place(spark, scratch_dir):
+    sizes = {"a.txt": 3000, "b.txt": 40, "c.txt": 700, "d.txt": 1}
+    for name, count in sizes.items():
+        with open(os.path.join(scratch_dir, name), "w") as f:
+            f.writelines(f"{name} {i} {'x' * (i % 90)}\n" for i in range(1, count + 1))
+    settings = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "100"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        lines = read_archive(spark, scratch_dir)
+        assert lines.rdd.getNumPartitions() > len(sizes)
+        rows = lines.collect()
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(rows) == sum(sizes.values())
+    for r in rows:
+        assert r["value"].split()[:2] == [r["source_file"].rsplit("/", 1)[-1], str(r["line_no"])]
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_genre_map_file(spark, scratch_dir):
     path = os.path.join(scratch_dir, "genre.json")
     with open(path, "w") as f:

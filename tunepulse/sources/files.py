@@ -54,15 +54,17 @@ def raw_lines(text: DataFrame) -> DataFrame:
 def numbered_lines(lines: DataFrame) -> DataFrame:
     """Lines with their 1-based place in their file: columns value, source_file, line_no.
 
-    Spark's text reader splits large files into blocks.  Lines are numbered
-    within their block, and each block starts after the lines of the blocks
-    before it, so no task holds a whole file.
+    Spark's text reader splits large files into blocks.  One task reads all
+    lines of a block in order, so a line's place among the lines of its task
+    gives its place in the block, and each block starts after the lines of the
+    blocks before it.  Only these starts are sent around: one row per block, of
+    which the planner holds a list anyway.  The lines stay where they are read.
     """
     block = ["source_file", "block"]
-    lines = lines.withColumn("seq", F.monotonically_increasing_id())
-    starts = (lines.groupBy(*block).agg(F.count(F.lit(1)).alias("lines"))
-              .withColumn("before", F.sum("lines").over(Window.partitionBy("source_file").orderBy("block"))
-                          - F.col("lines")).drop("lines"))
-    within = F.row_number().over(Window.partitionBy(*block).orderBy("seq"))
-    return (lines.withColumn("nth", within).join(starts, block)
-            .select("value", "source_file", (F.col("before") + F.col("nth")).cast("bigint").alias("line_no")))
+    # The lower 33 bits count the rows of a task.
+    lines = lines.withColumn("place", F.monotonically_increasing_id().bitwiseAND(2**33 - 1))
+    before = F.sum("lines").over(Window.partitionBy("source_file").orderBy("block")) - F.col("lines")
+    starts = (lines.groupBy(*block).agg(F.count(F.lit(1)).alias("lines"), F.min("place").alias("first"))
+              .select(*block, (before - F.col("first") + 1).alias("start")))
+    return lines.join(F.broadcast(starts), block).select(
+        "value", "source_file", (F.col("start") + F.col("place")).cast("bigint").alias("line_no"))
