@@ -151,6 +151,24 @@ def test_a_word_that_changes_the_license_rules_out_the_plain_notice(spark):
     assert found == dict(enumerate(cases.values()))
 
 
+def test_headers_and_identifier_lines_name_the_license(spark):
+    cases = {
+        "The MIT License (MIT)\n\nCopyright": "mit",
+        "                Apache License\n        Version 2.0, January 2004": "apache-2.0",
+        "Licensed under the Apache License, Version 2.0 (the \"License\")": "apache-2.0",
+        "# SPDX-License-Identifier: MIT": "mit",
+        "// SPDX-License-Identifier: Apache-2.0": "apache-2.0",
+        "SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3.0",
+        "SPDX-License-Identifier: AGPL-3.0-only": "agpl",
+        "SPDX-License-Identifier: LGPL-2.1": "lgpl",
+        "SPDX-License-Identifier: BSD-3-Clause": "bsd",
+        "SPDX-License-Identifier: ISC": "", "the license version 2 0": "",
+    }
+    rows = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    found = {r["doc_id"]: r["labels"] for r in license_scan.scanned(rows).collect()}
+    assert found == dict(enumerate(cases.values()))
+
+
 def test_encoding_matches_the_library_and_decodes_to_the_text(docs, nothing):
     with open(_file("byte_bpe_multi_50k.tiktoken"), "rb") as lines:
         ranks = byte_bpe.read_ranks(lines.readlines())

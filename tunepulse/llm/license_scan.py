@@ -15,8 +15,9 @@ PHRASES = {
 #: Notices of common licenses, matched with small changes: words -> label.
 NOTICES = {
     "released under the mit license": "mit",
+    "the mit license mit": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
-    "licensed under the apache license version 2 0": "apache-2.0",
+    "apache license version 2 0": "apache-2.0",
     "licensed under the gnu general public license version 2": "gpl-2.0",
     "licensed under the gnu general public license version 3": "gpl-3.0",
     "gnu lesser general public license": "lgpl",
@@ -30,6 +31,15 @@ NOTICES = {
     "licensed under cc by nd 4 0": "cc-by-nd-4.0",
     "licensed under cc by nc sa 4 0": "cc-by-nc-sa-4.0",
     "licensed under cc by nc nd 4 0": "cc-by-nc-nd-4.0",
+    "spdx license identifier mit": "mit",
+    "spdx license identifier apache 2 0": "apache-2.0",
+    "spdx license identifier gpl 2 0": "gpl-2.0",
+    "spdx license identifier gpl 3 0": "gpl-3.0",
+    "spdx license identifier lgpl": "lgpl",
+    "spdx license identifier agpl": "agpl",
+    "spdx license identifier mpl 2 0": "mpl-2.0",
+    "spdx license identifier bsd 2 clause": "bsd",
+    "spdx license identifier bsd 3 clause": "bsd",
 }
 
 #: Words that, put into a notice with the first word, make it another license.
