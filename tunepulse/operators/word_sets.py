@@ -12,37 +12,27 @@ from pyspark.sql import functions as F
 
 from tunepulse.session import saved
 
-# Sets that share at least this many words are also compared through their rarest words.
+# Sets that share at least this many words may differ by three words or more.
 LONG = 12
-# Words above this share of all words count as frequent; there are fewer than its inverse.
-FREQUENT = 0.001
-
-# A part of a set is known by two combined hashes: leaving words out of the whole takes them out again.
-_PARTS = """
-    concat(
-      array(struct(size(words) AS shared, one, two, 0 AS extra)),
-      transform(hashes, x -> struct(size(words) - 1 AS shared, one ^ x.one AS one, two ^ x.two AS two, 1 AS extra)),
-      CASE WHEN size(words) BETWEEN 10 AND {longest} THEN flatten(transform(hashes, (x, i) -> transform(
-        slice(hashes, i + 2, size(hashes)), y -> struct(
-          size(words) - 2 AS shared, one ^ x.one ^ y.one AS one, two ^ x.two ^ y.two AS two, 2 AS extra))))
-      ELSE array() END)"""
 
 
 def _links_by_parts(sets: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` through parts that sets have in common.
 
-    Every set is filed under itself and under what is left without one word,
-    or without two where the rest is short enough for two to be allowed.  The
-    sets filed under one part share it, so each links to the one with the
-    fewest further words if it links to any of them: a part shared by a
-    million sets gives a million links, not all pairs.
+    Every set is filed under itself and under what is left without one word.
+    The sets filed under one part share it, so each links to the one with the
+    fewest further words if it links to any of them: a part shared by a million
+    sets gives a million links, not all pairs.  A part is known by two combined
+    hashes: leaving a word out of the whole takes it out again.
     """
-    hashed = sets.select("id", "words", F.expr(
+    hashed = sets.select("id", F.expr(
         "transform(words, w -> struct(xxhash64(w) AS one, xxhash64('second', w) AS two))").alias("hashes"))
-    combined = hashed.select("id", "words", "hashes", *(
+    combined = hashed.select("id", "hashes", *(
         F.expr(f"aggregate(hashes, 0L, (sum, x) -> sum ^ x.{name})").alias(name) for name in ("one", "two")))
-    parts = combined.select("id", F.expr(f"inline({_PARTS.format(longest=LONG + 1)})")).where(
-        F.col("extra") <= F.floor(F.col("shared") / 4))
+    parts = combined.select("id", F.expr("""inline(concat(
+        array(struct(size(hashes) AS shared, one, two, 0 AS extra)),
+        transform(hashes, x -> struct(size(hashes) - 1 AS shared, one ^ x.one AS one, two ^ x.two AS two, 1 AS extra))))
+        """)).where(F.col("extra") <= F.floor(F.col("shared") / 4))
     part = ["shared", "one", "two"]
     fewest = parts.groupBy(*part).agg(F.min(F.struct("extra", "id")).alias("least"), F.count(F.lit(1)).alias("sets"))
     return (parts.join(fewest.where("sets > 1"), part)
@@ -51,42 +41,67 @@ def _links_by_parts(sets: DataFrame) -> DataFrame:
             .select(F.col("id").alias("a"), F.col("least.id").alias("b")))
 
 
-def _links_by_rare_words(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """Links between sets that share ``LONG`` words or more and have no common neighbour in ``links``.
+def _fragments(hashed: DataFrame) -> DataFrame:
+    """Keys of which two nearly equal sets that share ``LONG`` words or more have one in common.
+
+    If the smaller set has 8 v to 8 v + 7 words, at most 2 v + 1 words are in
+    one of the two only.  Deal all words by hash to v + 1 fragments: in one
+    fragment the sets differ by a word at most.  So every set is filed under each
+    of its fragments, whole and without any one word, for every v that a partner may have.
+    """
+    return (hashed.where(F.col("size") >= LONG)
+            .withColumn("v", F.explode(F.expr(f"sequence(greatest({LONG}, (4 * size + 4) div 5) div 8, size div 8)")))
+            .withColumn("fragment", F.explode(F.expr("sequence(0L, v)")))
+            .withColumn("hashes", F.expr("filter(hashes, x -> pmod(x, v + 1) = fragment)"))
+            .withColumn("whole", F.expr("aggregate(hashes, 0L, (sum, x) -> sum ^ x)"))
+            .withColumn("key", F.explode(F.expr(
+                "transform(concat(array(0L), hashes), x -> xxhash64(v, fragment, whole ^ x))"))))
+
+
+def _pairs(left: DataFrame, right: DataFrame, order: str) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets with a common key whose sketches allow them to be nearly equal."""
+    return (left.alias("l").join(right.alias("r"), F.expr(f"""
+        l.key = r.key AND {order} AND l.family != r.family AND 9 * bit_count(l.sketch ^ r.sketch) <= l.size + r.size"""))
+            .select(F.col("l.id").alias("a"), F.col("r.id").alias("b")))
+
+
+def _links_by_keys(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Links between sets that differ by two words or more and have no common neighbour in ``links``.
 
-    Such sets share two of their rarest words: a set of n words can miss at
-    most n / 5 of them in the other, so two more than that are looked at.
+    Sets that share ``LONG`` words have a fragment in common.  Of sets that share
+    8 to ``LONG`` - 1, one may hold the other and two words more: the first five
+    words of the smaller one, in the order of their hashes, are then among the
+    first seven of the larger.  Sets with a common key are compared by a sketch,
+    in which every word flips one of 64 bits, and by their words if that fits.
     """
-    long = sets.where(F.size("words") >= LONG)
-    words = long.select(F.explode("words").alias("word"))
-    frequent = (words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") > FREQUENT * words.count()).orderBy("n", "word").collect())
-    ranks = F.array(*(F.lit(r["word"]) for r in frequent)).cast("array<string>")
-    rarest = F.slice(F.array_sort(F.transform("words", lambda w: F.struct(F.array_position(ranks, w), w.alias("word")))),
-                     1, F.least(F.size("words") - LONG, F.floor(F.size("words") / 5).cast("int")) + 2)
     family = links.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("family"))
-    filed = (long.join(family, "id", "left")
-             .select("id", "words", F.least("id", "family").alias("family"), rarest["word"].alias("rarest"))
-             .select("id", "words", "family", F.explode(F.expr(
-                 "flatten(transform(rarest, (x, i) -> transform(slice(rarest, i + 2, size(rarest)), y -> xxhash64(x, y))))"
-             )).alias("pair")))
-    left, right = filed.alias("l"), filed.alias("r")
-    both = F.size("l.words") + F.size("r.words")
-    return left.join(right, (F.col("l.pair") == F.col("r.pair")) & (F.col("l.id") < F.col("r.id"))
-                     & (F.col("l.family") != F.col("r.family"))
-                     & (5 * F.least(F.size("l.words"), F.size("r.words")) >= 4 * F.greatest(F.size("l.words"), F.size("r.words")))
-                     & (9 * F.size(F.array_intersect("l.words", "r.words")) >= 4 * both)
-                     ).select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
+    hashed = (sets.where("size(words) >= 8").join(family, "id", "left")
+              .select("id", F.least("id", "family").alias("family"), F.size("words").alias("size"),
+                      F.array_sort(F.transform("words", lambda w: F.xxhash64(w))).alias("hashes"))
+              .withColumn("sketch", F.expr(
+                  "aggregate(hashes, 0L, (bits, x) -> bits ^ shiftleft(1L, cast(shiftright(x, 40) & 63 AS int)))")))
+    row = ["id", "family", "size", "sketch", "key"]
+    filed = _fragments(hashed).select(row)
+    first = "aggregate(slice(hashes, 1, {}), 0L, (sum, x) -> sum ^ x)"
+    smaller = hashed.where(F.col("size") < LONG).withColumn("key", F.expr(f"xxhash64(size, {first.format(5)})"))
+    larger = hashed.where(F.col("size").between(10, LONG + 1)).withColumn("whole", F.expr(first.format(7))).withColumn(
+        "key", F.explode(F.expr("""flatten(transform(slice(hashes, 1, 6), (x, i) -> transform(
+            slice(hashes, i + 2, 6 - i), y -> xxhash64(size - 2, whole ^ x ^ y))))""")))
+    alike = _pairs(filed, filed, "l.id < r.id").unionAll(
+        _pairs(smaller.select(row), larger.select(row), "l.size + 2 = r.size")).distinct()
+    one, other = (sets.select(F.col("id").alias(end), F.col("words").alias(f"words_{end}")) for end in "ab")
+    return (alike.join(one, "a").join(other, "b")
+            .where(9 * F.size(F.array_intersect("words_a", "words_b")) >= 4 * (F.size("words_a") + F.size("words_b")))
+            .select("a", "b"))
 
 
 def near_equal_sets(sets: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) that connect every two nearly equal sets, directly or over others.
 
     ``sets`` has ``id`` (bigint) and ``words``, an array without repeated words;
-    every set occurs once.  All links are true ones.  Sets that share fewer
-    than ``LONG`` words cost time in proportion to their number.  Longer ones
-    are compared where they share two rare words, apart from those that differ
-    from the same set in a word.
+    every set occurs once.  All links are true ones.  Sets that differ by a word
+    or two from a common part link to one of those that hold it; others are
+    compared where they share a key made of several words.
     """
     links = saved(_links_by_parts(sets), "links-by-parts")
-    return links.unionAll(_links_by_rare_words(sets, links))
+    return links.unionAll(_links_by_keys(sets, links))

@@ -39,8 +39,8 @@ def copied_posts(spark: SparkSession, folder: str) -> DataFrame:
     id), posts, accounts, first_seen, last_seen, and the text of that post.
     """
     words = F.array_sort(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))))
-    posts = saved(archived_tweets(table(spark, folder, TWEET_ARCHIVE)).withColumn("words", words)
-                  .where(F.size("words") > 0), "tweets")
+    posts = saved(archived_tweets(table(spark, folder, TWEET_ARCHIVE)).withColumn("words", words),
+                  "tweets").where(F.size("words") > 0)
     sets = saved(posts.groupBy("words").agg(F.min("id").alias("id")), "word-sets")
     groups = components(near_equal_sets(sets), "a", "b").withColumnRenamed("id", "member")
 
