@@ -3,9 +3,10 @@
 A sample proposes the frequent phrases.  One pass over all texts then counts
 these and their negative border: phrases that are not proposed but whose parts
 are.  The border is large and hardly ever frequent, so its phrases are counted
-by their hash alone.  Those that may be frequent join the proposed ones, and
-further passes count them and what lies beyond them, until no new phrase turns
-up.  The sample decides only how many passes are needed.
+by their hash alone.  Those that may be frequent join the proposed ones.  While
+they are many, further passes count them and their border; once they are few,
+one final pass counts them and all that lies beyond them.  The sample decides
+only how many passes are needed.
 """
 
 from __future__ import annotations
@@ -59,13 +60,15 @@ def _chunks(data: bytes) -> Iterator[bytes]:
 
 
 def chunk_counts(data: bytes, lang: str, wanted: np.ndarray, seen: np.ndarray | None,
-                 longest: int) -> Iterator[pa.RecordBatch]:
+                 longest: int, final: bool = False) -> Iterator[pa.RecordBatch]:
     """Count the phrases of ``data`` whose parts, one word shorter, are both in the filter ``wanted``.
 
     Phrases in the filter are counted by name and the others by hash (``place``)
     alone.  What an earlier pass with the filter ``seen`` has counted in the same
     way is left out; without ``seen`` this is the first pass, which also counts
-    all single words and, as a phrase of no words, their number.
+    all single words and, as a phrase of no words, their number.  The ``final``
+    pass does not wait for the counts of new phrases: it takes them all for
+    frequent, counts them by name and goes on to longer ones.
     """
     numbers = defaultdict(count().__next__)
     blank, end = numbers[b""], numbers[b"\n"]
@@ -89,13 +92,13 @@ def chunk_counts(data: bytes, lang: str, wanted: np.ndarray, seen: np.ndarray |
     # ``now`` and ``before`` tell which of them this pass and an earlier pass extend.
     at, texts = ids, words
     hashes = word_hash * np.uint64(0x9E3779B97F4A7C15) + np.uint64(xxhash.xxh64_intdigest(lang))
-    real = old = np.arange(len(numbers)) > end
+    old = np.arange(len(numbers)) > end
+    now = old & _marked(wanted, hashes)
     if seen is None:
         counts = np.bincount(ids, minlength=len(numbers))[end + 1:]
         yield batch(1, words[end + 1:], hashes[end + 1:], counts)
         yield batch(0, pa.array([b""]), np.zeros(1, np.uint64), np.array([counts.sum()]))
     for size in range(2, longest + 1):
-        now = real & _marked(wanted, hashes)
         before = old & _marked(seen, hashes) if seen is not None else np.zeros(len(now), bool)
         open_now = now[at] if size == 2 else (at >= 0) & now[at]
         places = np.flatnonzero(open_now[:-1] & open_now[1:])
@@ -108,10 +111,10 @@ def chunk_counts(data: bytes, lang: str, wanted: np.ndarray, seen: np.ndarray |
         head, last = np.divmod(pairs, len(numbers))
         hashes = (hashes[head] ^ hashes[head] >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) + word_hash[last]
         counts = np.bincount(codes, minlength=len(pairs))
-        named = _marked(wanted, hashes)
+        named = _marked(wanted, hashes) | (~old if final else False)
         border = ~named & ~old
         yield batch(size, None, hashes[border], counts[border])
-        # Only phrases in the filter are extended or reported by name, so only they need their text.
+        # Only these phrases are extended or reported by name, so only they need their text.
         kept = np.flatnonzero(named)
         if not len(kept):
             return
@@ -123,7 +126,7 @@ def chunk_counts(data: bytes, lang: str, wanted: np.ndarray, seen: np.ndarray |
         codes, hashes, old = renamed[codes], hashes[kept], old[kept]
         at = np.full(len(ids), -1)
         at[places] = codes
-        real = np.ones(len(kept), bool)
+        now = np.ones(len(kept), bool)
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +148,8 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["lang", "text"])
 
 
-def _counted(texts: DataFrame, wanted: np.ndarray, seen: np.ndarray | None, longest: int, least: int) -> DataFrame:
+def _counted(texts: DataFrame, wanted: np.ndarray, seen: np.ndarray | None, longest: int, least: int,
+             final: bool) -> DataFrame:
     """What one pass over ``texts`` (lang, text) counts at least ``least`` times; border phrases have no name."""
     given = texts.sparkSession.sparkContext.broadcast((wanted, seen))
 
@@ -157,7 +161,7 @@ def _counted(texts: DataFrame, wanted: np.ndarray, seen: np.ndarray | None, long
             while waiting:
                 lang, parts = waiting.popitem()
                 for data in _chunks(b"\n".join(parts)):
-                    yield from chunk_counts(data, lang, wanted, seen, longest)
+                    yield from chunk_counts(data, lang, wanted, seen, longest, final)
 
         for rows in batches:
             for lang, text in zip(rows.column("lang").to_pylist(), rows.column("text")):
@@ -197,14 +201,17 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int, wanted: np.ndar
     of no words counts all words.
     """
     wanted = np.zeros(FILTER_BITS // 8, np.uint8) if wanted is None else wanted
-    seen, found = None, None
+    seen, found, final = None, None, False
     while True:
-        new = _counted(texts, wanted, seen, longest, least)
+        new = _counted(texts, wanted, seen, longest, least, final)
         named = new.where("phrase IS NOT NULL")
         found = named if found is None else found.unionAll(named)
+        if final:
+            return found
         grown = wanted | _filter(new)
         if (grown == wanted).all():
             return found
+        final = bool(np.bitwise_count(grown ^ wanted).sum() < np.bitwise_count(wanted).sum())
         seen, wanted = wanted, grown
 
 
