copied_posts: shuffle each word set's parts once, find groups by digest

Symptom: copied_posts moved 746 MB through shuffles for a 39 MB archive of 520,000 posts.
Evidence: 264 MB were the parts of word sets, sent once to find the smallest set and again to join it; about 150 MB were whole word lists, sent only to place posts in groups.
Fix: A window finds the smallest set of each part in one shuffle; sets with two words more need 7 keys instead of 21; posts find their set by a digest, and sets that cannot be in a group are left out first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1628 -> 1273 s, shuffle 8.47 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 1.91 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 369 -> 252 MB; at 6 GB of input CPU 7918 -> 6099 s, shuffle 57.82 -> 34.30 GB, spill 7.69 -> 0.00 GB, read 13.17 -> 12.68 GB, longest task 145 -> 53 s, peak JVM execution memory of a task 1141 -> 403 MB; with hot keys, at 1 GB of input CPU 1432 -> 1632 s, shuffle 8.47 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 1.91 GB, longest task 20 -> 36 s, peak JVM execution memory of a task 369 -> 252 MB.

@@ -7,7 +7,7 @@ words that only one of them has number at most a quarter of ``c``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunepulse.session import saved
@@ -33,12 +33,11 @@ def _links_by_parts(sets: DataFrame) -> DataFrame:
         array(struct(size(hashes) AS shared, one, two, 0 AS extra)),
         transform(hashes, x -> struct(size(hashes) - 1 AS shared, one ^ x.one AS one, two ^ x.two AS two, 1 AS extra))))
         """)).where(F.col("extra") <= F.floor(F.col("shared") / 4))
-    part = ["shared", "one", "two"]
-    fewest = parts.groupBy(*part).agg(F.min(F.struct("extra", "id")).alias("least"), F.count(F.lit(1)).alias("sets"))
-    return (parts.join(fewest.where("sets > 1"), part)
-            .where((F.col("id") != F.col("least.id"))
-                   & (F.col("extra") + F.col("least.extra") <= F.floor(F.col("shared") / 4)))
-            .select(F.col("id").alias("a"), F.col("least.id").alias("b")))
+    part = Window.partitionBy("shared", "one", "two").orderBy("extra", "id")
+    return (parts.withColumns({"least": F.first("id").over(part), "least_extra": F.first("extra").over(part)})
+            .where((F.col("id") != F.col("least"))
+                   & (F.col("extra") + F.col("least_extra") <= F.floor(F.col("shared") / 4)))
+            .select(F.col("id").alias("a"), F.col("least").alias("b")))
 
 
 def _fragments(hashed: DataFrame) -> DataFrame:
@@ -69,10 +68,12 @@ def _links_by_keys(sets: DataFrame, links: DataFrame) -> DataFrame:
     """Links between sets that differ by two words or more and have no common neighbour in ``links``.
 
     Sets that share ``LONG`` words have a fragment in common.  Of sets that share
-    8 to ``LONG`` - 1, one may hold the other and two words more: the first five
-    words of the smaller one, in the order of their hashes, are then among the
-    first seven of the larger.  Sets with a common key are compared by a sketch,
-    in which every word flips one of 64 bits, and by their words if that fits.
+    8 to ``LONG`` - 1, one may hold the other and two words more.  In the order of
+    the hashes, either both of these are among its first six words, and all
+    after them are the last ones of the smaller set, or the first six without
+    one word are the first five of the smaller set.  Sets with a common key are
+    compared by a sketch, in which every word flips one of 64 bits, and by their
+    words if that fits.
     """
     family = links.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("family"))
     hashed = (sets.where("size(words) >= 8").join(family, "id", "left")
@@ -82,11 +83,13 @@ def _links_by_keys(sets: DataFrame, links: DataFrame) -> DataFrame:
                   "aggregate(hashes, 0L, (bits, x) -> bits ^ shiftleft(1L, cast(shiftright(x, 40) & 63 AS int)))")))
     row = ["id", "family", "size", "sketch", "key"]
     filed = _fragments(hashed).select(row)
-    first = "aggregate(slice(hashes, 1, {}), 0L, (sum, x) -> sum ^ x)"
-    smaller = hashed.where(F.col("size") < LONG).withColumn("key", F.expr(f"xxhash64(size, {first.format(5)})"))
-    larger = hashed.where(F.col("size").between(10, LONG + 1)).withColumn("whole", F.expr(first.format(7))).withColumn(
-        "key", F.explode(F.expr("""flatten(transform(slice(hashes, 1, 6), (x, i) -> transform(
-            slice(hashes, i + 2, 6 - i), y -> xxhash64(size - 2, whole ^ x ^ y))))""")))
+    part = "aggregate(slice(hashes, {}, {}), 0L, (sum, x) -> sum ^ x)"
+    smaller = hashed.where(F.col("size") < LONG).withColumn("key", F.explode(F.expr(f"""array(
+        xxhash64('first', size, {part.format(1, 5)}), xxhash64('last', size, {part.format(5, "size")}))""")))
+    larger = (hashed.where(F.col("size").between(10, LONG + 1)).withColumn("first", F.expr(part.format(1, 6)))
+              .withColumn("key", F.explode(F.expr(f"""concat(
+                  transform(slice(hashes, 1, 6), x -> xxhash64('first', size - 2, first ^ x)),
+                  array(xxhash64('last', size - 2, {part.format(7, "size")})))"""))))
     alike = _pairs(filed, filed, "l.id < r.id").unionAll(
         _pairs(smaller.select(row), larger.select(row), "l.size + 2 = r.size")).distinct()
     one, other = (sets.select(F.col("id").alias(end), F.col("words").alias(f"words_{end}")) for end in "ab")

@@ -41,16 +41,20 @@ def copied_posts(spark: SparkSession, folder: str) -> DataFrame:
     words = F.array_sort(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))))
     posts = saved(archived_tweets(table(spark, folder, TWEET_ARCHIVE)).withColumn("words", words),
                   "tweets").where(F.size("words") > 0)
-    sets = saved(posts.groupBy("words").agg(F.min("id").alias("id")), "word-sets")
-    groups = components(near_equal_sets(sets), "a", "b").withColumnRenamed("id", "member")
-
-    # Copies are counted per account before they meet their group.
-    accounts = posts.groupBy("words", "user_id").agg(
+    sets = saved(posts.groupBy("words").agg(
+        F.min("id").alias("id"), (F.min("user_id") != F.max("user_id")).alias("several")), "word-sets")
+    groups = components(near_equal_sets(sets.select("id", "words")), "a", "b").select(
+        F.explode(F.array("id", "component")).alias("member"), "component").distinct()
+
+    # A set of one account without a link is in no group.  Posts find their set by a digest, shorter than the words.
+    digest = F.unhex(F.md5(F.array_join("words", " "))).alias("digest")
+    placed = (sets.select("id", "several", digest).join(groups, F.col("id") == F.col("member"), "left")
+              .where("several OR component IS NOT NULL")
+              .select("digest", F.coalesce("component", "id").alias("group_id")))
+    accounts = posts.select("user_id", "time", digest).join(placed, "digest").groupBy("group_id", "user_id").agg(
         F.count(F.lit(1)).alias("posts"), F.min("time").alias("first_seen"), F.max("time").alias("last_seen"))
-    spans = [F.sum("posts").alias("posts"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-    placed = sets.join(groups, F.col("id") == F.col("member"), "left").select(
-        "words", F.coalesce("component", "id").alias("group_id"))
-    found = (accounts.join(placed, "words").groupBy("group_id", "user_id").agg(*spans)
-             .groupBy("group_id").agg(F.count(F.lit(1)).alias("accounts"), *spans).where("accounts > 1"))
+    found = accounts.groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("accounts"), F.sum("posts").alias("posts"), F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen")).where("accounts > 1")
     return found.join(posts.select(F.col("id").alias("group_id"), "text"), "group_id").select(
         "group_id", "posts", "accounts", "first_seen", "last_seen", "text")
