@@ -19,7 +19,7 @@ from tunepulse.operators.store import stored_table
 from tunepulse.plans import analytics_jobs, ingest_jobs, topic_jobs
 from tunepulse.sources.files import read_archive
 from tunepulse.sources.sinks import compact_keyed, keyed_batch_writer, read_current, read_keyed, write_version
-from tunepulse.streaming import keyed_jobs
+from tunepulse.streaming import archive, keyed_jobs
 from tunepulse.streaming.archive import stream_archive_backfill
 from tunepulse.streaming.jobs import stream_mention_counts
 from tunepulse.streaming.runner import run_keyed
@@ -115,6 +115,29 @@ def test_versions_replace_and_compaction_keeps_the_newest_rows(spark, scratch_di
     assert rows_of_spark(read_keyed(spark, f"{scratch_dir}/compact", ["name"])) == [("ash", 7), ("nova", 1)]
 
 
+def test_backfill_reads_its_files_once(spark, scratch_dir, monkeypatch):
+    """Posts and rejects are both written from the lines decoded before."""
+    os.makedirs(f"{scratch_dir}/raw")
+    with open(f"{scratch_dir}/raw/a.json", "w") as f:
+        f.write("\n".join([_tweet("vexa one"), "no tweet", _tweet("vexa two")]) + "\n")
+    sources = []
+
+    def writer(path):
+        def write(rows, batch_id):
+            leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()
+            sources.extend(leaves.apply(i).nodeName() for i in range(leaves.size()))
+            keyed_batch_writer(path)(rows, batch_id)
+
+        return write
+
+    monkeypatch.setattr(archive, "keyed_batch_writer", writer)
+    posts, rejects = f"{scratch_dir}/posts", f"{scratch_dir}/rejects"
+    stream_archive_backfill(spark, f"{scratch_dir}/raw", posts, rejects, f"{scratch_dir}/checkpoint")
+    assert set(sources) == {"InMemoryRelation"}
+    assert sorted(r["line_no"] for r in read_current(spark, posts).collect()) == [1, 3]
+    assert [(r["line_no"], r["reason"]) for r in read_current(spark, rejects).collect()] == [(2, "not_json")]
+
+
 def test_raw_files_keep_blank_lines_and_odd_names(spark, scratch_dir):
     source = f"{scratch_dir}/raw"
     os.makedirs(source)

archive_backfill_files: read and decode each archive file once per batch

Symptom: The backfill of archive files read every file four times and parsed every line twice.
Evidence: Posts and rejects were written from separate plans, and each of them also read the files to count the lines of their blocks; 520,000 lines gave 3.12 million rows read.
Fix: A batch is decoded once, its short rows are kept on disk until both results are written, and lines are numbered after decoding.
Effect: at 1 GB of input CPU 1031 -> 854 s, shuffle 1.82 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 11.07 -> 5.50 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 4462 -> 4063 s, shuffle 11.00 -> 11.00 GB, spill 0.00 -> 0.00 GB, read 66.22 -> 33.05 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 985 -> 910 s, shuffle 1.82 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 11.07 -> 5.61 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -166,8 +166,10 @@ def decode_archive(archive: DataFrame, *members: str) -> DataFrame:
     Columns: source_file, line_no, created_at, text (raw, unfolded), time,
     reason (``not_json``, ``no_created_at``, ``no_text``, ``bad_time`` or
     NULL), and each of the further ``members`` as a VARIANT.  Member order
-    inside the line does not matter.
+    inside the line does not matter.  Lines decoded before stay as they are.
     """
+    if "reason" in archive.columns:
+        return archive
     m = archive.select("source_file", "line_no", "value").withColumn(
         "_obj", parse_members(F.col("value"), ["created_at", "text", *members]))
     o = F.col("_obj")

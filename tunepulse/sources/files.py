@@ -41,18 +41,30 @@ def read_archive(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
     Folders are searched with all their subfolders.
     """
-    return numbered_lines(raw_lines(spark.read.option("recursiveFileLookup", True).text(path)))
+    text = spark.read.option("recursiveFileLookup", True).text(path)
+    return numbered_lines(placed_lines(raw_lines(text))).select("value", "source_file", "line_no")
 
 
 def raw_lines(text: DataFrame) -> DataFrame:
-    """What :func:`numbered_lines` needs of Spark's text source, read as a batch or as a stream."""
+    """What :func:`placed_lines` needs of Spark's text source, read as a batch or as a stream."""
     # The source gives percent-encoded paths; a plus sign stands for itself there.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return text.select("value", path.alias("source_file"), F.col("_metadata.file_block_start").alias("block"))
 
 
+def placed_lines(lines: DataFrame) -> DataFrame:
+    """Lines whose ``line_no`` holds their block of the file and their place among the rows of the reading task.
+
+    It must see the lines as they are read, but as a batch.  They can then be
+    decoded before :func:`numbered_lines` turns the places into line numbers.
+    """
+    # The lower 33 bits count the rows of a task.
+    place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    return lines.select("value", "source_file", F.struct("block", place.alias("place")).alias("line_no"))
+
+
 def numbered_lines(lines: DataFrame) -> DataFrame:
-    """Lines with their 1-based place in their file: columns value, source_file, line_no.
+    """Placed lines with their 1-based ``line_no`` in their file; other columns stay.
 
     Spark's text reader splits large files into blocks.  One task reads all
     lines of a block in order, so a line's place among the lines of its task
@@ -61,10 +73,9 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
     which the planner holds a list anyway.  The lines stay where they are read.
     """
     block = ["source_file", "block"]
-    # The lower 33 bits count the rows of a task.
-    lines = lines.withColumn("place", F.monotonically_increasing_id().bitwiseAND(2**33 - 1))
+    lines = lines.select("*", "line_no.*").drop("line_no")
     before = F.sum("lines").over(Window.partitionBy("source_file").orderBy("block")) - F.col("lines")
     starts = (lines.groupBy(*block).agg(F.count(F.lit(1)).alias("lines"), F.min("place").alias("first"))
               .select(*block, (before - F.col("first") + 1).alias("start")))
-    return lines.join(F.broadcast(starts), block).select(
-        "value", "source_file", (F.col("start") + F.col("place")).cast("bigint").alias("line_no"))
+    return (lines.join(F.broadcast(starts), block)
+            .withColumn("line_no", (F.col("start") + F.col("place")).cast("bigint")).drop("block", "place", "start"))

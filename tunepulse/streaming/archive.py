@@ -2,21 +2,22 @@
 
 Spark's file source records in its checkpoint which files it has handed to
 a micro-batch, so a stopped backfill resumes with the first unfinished file
-and never publishes a finished file twice.  Each micro-batch numbers the
-lines of its files, decodes them exactly as the batch backfill does, and
+and never publishes a finished file twice.  Each micro-batch reads its files
+once, decodes and numbers their lines exactly as the batch backfill does, and
 writes its own part of the published messages and of the rejects; a retried
 batch replaces its part.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunepulse.functions.times import parse_live_time
-from tunepulse.operators.feeds import archive_posts, archive_rejects
+from tunepulse.operators.feeds import archive_posts, archive_rejects, decode_archive
 from tunepulse.plans.ingest_jobs import encode_posts
-from tunepulse.sources.files import numbered_lines, raw_lines
+from tunepulse.sources.files import numbered_lines, placed_lines, raw_lines
 from tunepulse.sources.sinks import keyed_batch_writer, read_current
 from tunepulse.streaming.runner import StreamReport, finish
 
@@ -25,9 +26,14 @@ def _batch_writer(publish_to: str, rejects_to: str):
     publish, reject = keyed_batch_writer(publish_to), keyed_batch_writer(rejects_to)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = numbered_lines(batch)
-        publish(encode_posts(archive_posts(lines)).select("source_file", "line_no", "value"), batch_id)
-        reject(archive_rejects(lines), batch_id)
+        # Posts and rejects share what was decoded; it is far shorter than the lines and stays on disk for this batch.
+        decoded = decode_archive(placed_lines(batch)).drop("created_at").persist(StorageLevel.DISK_ONLY)
+        try:
+            lines = numbered_lines(decoded)
+            publish(encode_posts(archive_posts(lines)).select("source_file", "line_no", "value"), batch_id)
+            reject(archive_rejects(lines), batch_id)
+        finally:
+            decoded.unpersist()
 
     return write
 
