@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -70,14 +69,15 @@ def chunk_counts(data: bytes, lang: str, wanted: np.ndarray, seen: np.ndarray |
     pass does not wait for the counts of new phrases: it takes them all for
     frequent, counts them by name and goes on to longer ones.
     """
-    numbers = defaultdict(count().__next__)
-    blank, end = numbers[b""], numbers[b"\n"]
-    parts = data.replace(b"\n", b" \n ").split(b" ")
-    ids = np.fromiter(map(numbers.__getitem__, parts), np.int64, len(parts))
-    del parts
+    # Arrow splits and numbers the words; as Python objects they would take most of the time and memory.
+    # The blank and the end of a piece come first and so get the numbers 0 and 1.
+    text = pa.array([b" \n " + data.replace(b"\n", b" \n ")], pa.binary())
+    parts = pc.split_pattern(text, b" ").values.dictionary_encode()
+    blank, end = 0, 1
+    ids, words = parts.indices.to_numpy().astype(np.int64), parts.dictionary
+    del text, parts
     ids = ids[ids != blank]
-    words = pa.array(list(numbers), pa.binary())
-    word_hash = np.fromiter((xxhash.xxh64_intdigest(w) for w in numbers), np.uint64, len(numbers))
+    word_hash = np.fromiter(map(xxhash.xxh64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64, len(words))
 
     def batch(size: int, texts: pa.Array | None, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         rows = len(counts)
@@ -92,10 +92,10 @@ def chunk_counts(data: bytes, lang: str, wanted: np.ndarray, seen: np.ndarray |
     # ``now`` and ``before`` tell which of them this pass and an earlier pass extend.
     at, texts = ids, words
     hashes = word_hash * np.uint64(0x9E3779B97F4A7C15) + np.uint64(xxhash.xxh64_intdigest(lang))
-    old = np.arange(len(numbers)) > end
+    old = np.arange(len(words)) > end
     now = old & _marked(wanted, hashes)
     if seen is None:
-        counts = np.bincount(ids, minlength=len(numbers))[end + 1:]
+        counts = np.bincount(ids, minlength=len(words))[end + 1:]
         yield batch(1, words[end + 1:], hashes[end + 1:], counts)
         yield batch(0, pa.array([b""]), np.zeros(1, np.uint64), np.array([counts.sum()]))
     for size in range(2, longest + 1):
@@ -104,11 +104,11 @@ def chunk_counts(data: bytes, lang: str, wanted: np.ndarray, seen: np.ndarray |
         places = np.flatnonzero(open_now[:-1] & open_now[1:])
         if not len(places):
             return
-        codes, pairs = pd.factorize(at[places] * len(numbers) + ids[places + size - 1])
+        codes, pairs = pd.factorize(at[places] * len(words) + ids[places + size - 1])
         first = np.empty(len(pairs), np.int64)
         first[codes[::-1]] = places[::-1]
         old = before[at[first]] & before[at[first + 1]]
-        head, last = np.divmod(pairs, len(numbers))
+        head, last = np.divmod(pairs, len(words))
         hashes = (hashes[head] ^ hashes[head] >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) + word_hash[last]
         counts = np.bincount(codes, minlength=len(pairs))
         named = _marked(wanted, hashes) | (~old if final else False)
